@@ -60,11 +60,15 @@ def latest_version(snapshots: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
 
 
 def in_window(day: str, window_days: int | None) -> Column:
-    """Rows dated from ``window_days`` before ``day`` up to ``day``; all up to ``day`` if None."""
+    """Rows dated from ``window_days`` before ``day`` up to ``day``.
+
+    ``None`` takes every stored day, later ones included, as the historical
+    job did.
+    """
     n = day_number("statis_date")
     upper = F.unix_date(F.to_date(F.lit(check_date(day))))
     if window_days is None:
-        return n <= upper
+        return F.lit(True)
     return n.between(upper - F.lit(window_days), upper)
 
 
@@ -153,9 +157,8 @@ def quality_scores(
 
     Profile and metadata rows of the day are paired by table; a table lacking
     either is left out. Stability uses the table's row counts from
-    ``window_days`` before the day up to the day (``None``: every stored day
-    up to the run day). Use :func:`quality_scores_all_history` for the
-    historical variant that also counts later days.
+    ``window_days`` before the day up to the day; ``None`` uses every stored
+    day, later ones included (see :func:`quality_scores_all_history`).
     """
     history = latest_version(profile.where(in_window(day, window_days)).select(*_PROFILE_COLS))
     per_table = Window.partitionBy(*KEY)
@@ -170,15 +173,7 @@ def quality_scores(
 
 def quality_scores_all_history(profile: DataFrame, metadata: DataFrame, day: str) -> DataFrame:
     """Quality of ``day`` where stability uses every stored day of the table, later ones too."""
-    history = latest_version(profile.select(*_PROFILE_COLS))
-    per_table = Window.partitionBy(*KEY)
-    prof = (
-        history.withColumn("mean", F.avg(F.col("row_cnt").cast("double")).over(per_table))
-        .withColumn("stddev", F.stddev_pop(F.col("row_cnt").cast("double")).over(per_table))
-        .where(F.col("statis_date") == F.lit(check_date(day)))
-    )
-    meta = _day_metadata(metadata.select(*_META_COLS), day)
-    return _score(prof.join(meta, DAY_KEY))
+    return quality_scores(profile, metadata, day, window_days=None)
 
 
 def quality_backfill(
