@@ -86,45 +86,58 @@ def refresh_keep_absent_job(spark: SparkSession, data_dir: str, store: SnapshotS
     return _refresh_job(spark, data_dir, True, store)
 
 
-def last_applied_load_date(store: SnapshotStore) -> str | None:
-    """The newest load day whose master step is stored, from the partition list alone."""
-    store.ensure(MASTER_STEPS)
-    days = [
-        r[0].split("=", 1)[1]
-        for r in store.spark.sql(f"SHOW PARTITIONS {store.qualified(MASTER_STEPS.name)}").collect()
-    ]
-    return max(days) if days else None
-
-
-def apply_load_dates(store: SnapshotStore, staging: DataFrame, initial_master: DataFrame) -> DataFrame:
-    """Apply staging one load day at a time, oldest first, each a partial refresh.
-
-    Each step reads the previous step's stored master (or ``initial_master``
-    before the first step), refreshes it with that day's rows and stores the
-    result as the day's partition before the next step starts. Run again
-    after a stop, it resumes after the newest stored day. The list of load
-    days (one short string per day) is the only thing read back to the driver.
+def last_applied_load_date(store: SnapshotStore, steps: TableSpec = MASTER_STEPS) -> str | None:
+    """The newest stored step, read from the partition list alone."""
+    done = store.partition_values(steps)
+    return done[-1] if done else None
+
+
+def apply_steps(
+    store: SnapshotStore,
+    deliveries: list[tuple[str, DataFrame]],
+    initial_master: DataFrame,
+    steps: TableSpec = MASTER_STEPS,
+) -> DataFrame:
+    """Apply ``(step, rows)`` deliveries in order, each as a partial refresh.
+
+    Step names sort in application order. Each step reads the previous
+    step's stored master (or ``initial_master`` before the first), refreshes
+    it with its rows and stores the result as the step's partition before the
+    next step starts; steps already stored are skipped, so a stopped run
+    resumes with the first missing step.
     """
-    done = last_applied_load_date(store)
-    days = sorted(
-        r[0] for r in staging.select("load_date").distinct().collect() if r[0] is not None
-    )
+    done = last_applied_load_date(store, steps)
     current = (
         initial_master.select(*I.MASTER_COLUMNS)
         if done is None
-        else store.read_partition_files(MASTER_STEPS, done).select(*I.MASTER_COLUMNS)
+        else store.read_partition_files(steps, done).select(*I.MASTER_COLUMNS)
     )
-    for day in days:
-        if done is not None and day <= done:
+    for step, rows in deliveries:
+        if done is not None and step <= done:
             continue
-        check_date(day)
-        step = I.refresh_identities(staging.where(F.col("load_date") == day), current, keep_absent=True)
-        store.write_day(MASTER_STEPS, step, day)
-        current = store.read_partition_files(MASTER_STEPS, day).select(*I.MASTER_COLUMNS)
-        done = day
+        refreshed = I.refresh_identities(rows, current, keep_absent=True)
+        store.write_partition(steps, refreshed, step)
+        current = store.read_partition_files(steps, step).select(*I.MASTER_COLUMNS)
+        done = step
     return current
 
 
+def load_days(staging: DataFrame) -> list[str]:
+    """Distinct load days of an extract, oldest first (one short string per day)."""
+    days = sorted(r[0] for r in staging.select("load_date").distinct().collect() if r[0] is not None)
+    return [check_date(d) for d in days]
+
+
+def apply_load_dates(store: SnapshotStore, staging: DataFrame, initial_master: DataFrame) -> DataFrame:
+    """Apply staging one load day at a time, oldest first, each a partial refresh.
+
+    The stored step of each day is the partition ``applied_load_date = day``,
+    so the newest partition records the last applied day.
+    """
+    deliveries = [(day, staging.where(F.col("load_date") == day)) for day in load_days(staging)]
+    return apply_steps(store, deliveries, initial_master)
+
+
 def refresh_by_load_date_job(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None) -> DataFrame:
     """The master after applying every load day of the extract in order."""
     store = store or default_store(spark)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 _DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+_PARTITION_VALUE = re.compile(r"[A-Za-z0-9_\-]+")
 
 
 def check_date(value: str) -> str:
@@ -163,14 +164,28 @@ class SnapshotStore:
         The static partition clause makes Spark write the new files aside and
         swap the one partition at commit, so a failed run leaves the old day.
         """
+        self.write_partition(spec, df, check_date(day))
+
+    def write_partition(self, spec: TableSpec, df: DataFrame, value: str) -> None:
+        """Replace one partition (``partition_by = value``) and leave the others."""
+        if not _PARTITION_VALUE.fullmatch(value):
+            raise ValueError(f"unsafe partition value: {value!r}")
         table = self.ensure(spec)
         rows = df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns if c != spec.partition_by])
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{spec.partition_by}` = '{check_date(day)}') "
+        # Run through the frame's own session: a micro-batch frame belongs to
+        # a clone of the session that started the stream.
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{spec.partition_by}` = '{value}') "
             "SELECT * FROM {rows}",
             rows=rows,
         )
 
+    def partition_values(self, spec: TableSpec) -> list[str]:
+        """Values of the stored partitions, from the catalog alone."""
+        table = self.ensure(spec)
+        rows = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+        return sorted(r[0].split("=", 1)[1] for r in rows)
+
     def write_days(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace every day present in ``df`` in one job, leaving the other days.
 
@@ -206,7 +221,9 @@ class SnapshotStore:
         """
         cols = [(c, t) for c, t, _ in spec.columns if c != spec.partition_by]
         schema = ", ".join(f"`{c}` {t}" for c, t in cols)
-        folder = f"{self.path(spec.name)}/{spec.partition_by}={check_date(day)}"
+        if not _PARTITION_VALUE.fullmatch(day):
+            raise ValueError(f"unsafe partition value: {day!r}")
+        folder = f"{self.path(spec.name)}/{spec.partition_by}={day}"
         return self.spark.read.schema(schema).parquet(folder)
 
     def replace(self, spec: TableSpec, df: DataFrame) -> DataFrame:
