@@ -145,18 +145,9 @@ def rerun_after_stop_job(
     return store.read(QUALITY)
 
 
-def snapshot_setup_job(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None) -> DataFrame:
-    """Create the four dated snapshot tables if absent; list their columns and comments."""
-    store = store or default_store(spark)
-    rows = []
-    for spec in SNAPSHOT_TABLES:
-        store.ensure(spec)
-        for ordinal, (name, dtype, comment) in enumerate(spec.columns, start=1):
-            rows.append((spec.name, ordinal, name, dtype.lower(), comment, name == spec.partition_by))
-    described = spark.createDataFrame(
-        rows, "table_name string, ordinal int, column_name string, data_type string, comment string, partition boolean"
-    )
-    return described
+def create_snapshot_tables(store: SnapshotStore) -> list[str]:
+    """Create the four dated snapshot tables, with column comments and day partitions, if absent."""
+    return [store.ensure(spec) for spec in SNAPSHOT_TABLES]
 
 
 def history_stats_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
