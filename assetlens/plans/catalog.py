@@ -63,8 +63,8 @@ def line_quarantine_job(spark: SparkSession, data_dir: str, store: SnapshotStore
     """Store rejected catalog lines in the quarantine table and the accepted ones beside it."""
     store = store or default_store(spark)
     lines = catalog_lines(spark, data_dir)
-    store.replace(QUARANTINE, M.catalog_line_quarantine(lines))
-    store.replace(ACCEPTED, M.accepted_lines(lines))
+    store.overwrite(QUARANTINE, M.catalog_line_quarantine(lines))
+    store.overwrite(ACCEPTED, M.accepted_lines(lines))
     return store.read(QUARANTINE)
 
 

@@ -61,7 +61,7 @@ STAGING_ACCEPTED = TableSpec("staging_accepted", _STAGING_COLUMNS, partition_by=
 
 def seed_master(store: SnapshotStore, master: DataFrame) -> DataFrame:
     """Load an existing master (for example an export) into the store's master table."""
-    return store.replace(MASTER, master.select(*I.MASTER_COLUMNS))
+    return store.overwrite(MASTER, master.select(*I.MASTER_COLUMNS))
 
 
 def refresh_master(store: SnapshotStore, staging: DataFrame, keep_absent: bool = False) -> DataFrame:
@@ -163,8 +163,8 @@ def key_validation_job(spark: SparkSession, data_dir: str, store: SnapshotStore
     """Quarantine staging rows with unusable keys in a side table; store valid rows unchanged."""
     store = store or default_store(spark)
     staging = person_staging(spark, data_dir)
-    store.replace(STAGING_QUARANTINE, I.quarantined_staging(staging))
-    store.replace(STAGING_ACCEPTED, I.accepted_staging(staging))
+    store.overwrite(STAGING_QUARANTINE, I.quarantined_staging(staging))
+    store.overwrite(STAGING_ACCEPTED, I.accepted_staging(staging))
     return store.read(STAGING_QUARANTINE)
 
 

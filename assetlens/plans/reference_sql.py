@@ -724,6 +724,36 @@ FROM lineitem l, b
 """
 
 
+COLUMN_VALUE_ENTROPY_SQL = """
+WITH cells AS (
+  SELECT column_name, value FROM person_staging UNPIVOT INCLUDE NULLS (
+    value FOR column_name IN (jmsfzh, sjhm, cysjhm, xm, cyxm, hzhm, jkkh, jkdabh, load_date, src_system))
+),
+c AS (SELECT column_name, value, count(*) AS c FROM cells GROUP BY 1, 2),
+n AS (SELECT column_name, sum(c) AS n, count(*) AS g FROM c GROUP BY 1)
+SELECT c.column_name, count(c.value)::BIGINT AS distinct_values,
+  coalesce(sum(c.c) FILTER (WHERE c.value IS NULL), 0)::BIGINT AS null_rows,
+  CASE WHEN n.g <= 1 THEN 0.0 ELSE -sum((c.c / n.n) * log2(c.c / n.n)) END AS entropy_bits
+FROM c JOIN n USING (column_name) GROUP BY c.column_name, n.n, n.g
+"""
+
+# The tables of the bundled data sets, profiled as one data set.
+DATA_SET_TABLES = (
+    "catalog_lines", "table_files", "profile_history", "metadata_history", "person_master",
+    "person_staging", "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
+    "events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations",
+)
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_cnt FROM {t}" for t in DATA_SET_TABLES
+)
+
+DISTINCT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_cnt"
+    for t in DATA_SET_TABLES
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -776,4 +806,7 @@ def reference_sql() -> dict[str, str]:
         "weighted_terms": WEIGHTED_TERMS_SQL,
         "snapshot_date_keys": SNAPSHOT_DATE_KEYS_SQL,
         "min_max_scaling": MIN_MAX_SCALING_SQL,
+        "column_value_entropy": COLUMN_VALUE_ENTROPY_SQL,
+        "table_row_counts": TABLE_ROW_COUNTS_SQL,
+        "distinct_row_counts": DISTINCT_ROW_COUNTS_SQL,
     }

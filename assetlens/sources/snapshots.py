@@ -226,6 +226,17 @@ class SnapshotStore:
         folder = f"{self.path(spec.name)}/{spec.partition_by}={day}"
         return self.spark.read.schema(schema).parquet(folder)
 
+    def overwrite(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Replace a whole table with ``df``, which must not read the table itself.
+
+        Spark writes the new files aside and swaps them in at commit; it
+        refuses a frame that reads the table, for which :meth:`replace` exists.
+        """
+        table = self.ensure(spec)
+        rows = df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns])
+        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {{rows}}", rows=rows)
+        return self.spark.table(f"{self.database}.{spec.name}")
+
     def replace(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Replace a whole table with ``df``, which may itself read the table.
 

@@ -87,3 +87,10 @@ def test_one_scan_per_table(spark, sf001):
     plan = P.profile_tables(tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_batched_profile_equals_single_plan(spark, sf0001):
+    tables = scan_tables(spark, sf0001)
+    single = sorted(tuple(r) for r in P.profile_snapshot(tables, "default", "2026-12-31").collect())
+    batched = sorted(tuple(r) for r in profiling.profile_in_batches(spark, tables, "default", "2026-12-31", batch=6).collect())
+    assert batched == single
