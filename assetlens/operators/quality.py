@@ -69,7 +69,12 @@ def in_window(day: str, window_days: int | None) -> Column:
     upper = F.unix_date(F.to_date(F.lit(check_date(day))))
     if window_days is None:
         return F.lit(True)
-    return n.between(upper - F.lit(window_days), upper)
+    # Well-formed keys sort like their days, so the plain string bounds are
+    # implied by the parsed ones; unlike them, they reach the Parquet reader
+    # (and partition pruning) as pushed filters.
+    text = F.col("statis_date")
+    pushable = (text >= F.lit(days_before(day, window_days))) & (text <= F.lit(day))
+    return pushable & n.between(upper - F.lit(window_days), upper)
 
 
 def history_stats(profile: DataFrame, day: str, window_days: int | None = DEFAULT_WINDOW_DAYS) -> DataFrame:

@@ -7,6 +7,8 @@ only that day's partition, and other days are never touched.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from assetlens.plans.inputs import (
     profile_history,
     table_files,
 )
-from assetlens.sources.snapshots import METADATA, QUALITY, SNAPSHOT_TABLES, VALUE, SnapshotStore
+from assetlens.plans.profiling import profile_in_batches
+from assetlens.sources.snapshots import METADATA, PROFILE, QUALITY, SNAPSHOT_TABLES, VALUE, SnapshotStore
 
 STEPS = ("quality", "value")
 
@@ -43,6 +46,29 @@ def run_assessment(
         store.write_day(VALUE, V.asset_values(store.read_day(QUALITY, day)), day)
 
 
+def assess_assets(
+    store: SnapshotStore,
+    tables: Mapping[str, DataFrame],
+    lines: DataFrame,
+    files: DataFrame,
+    day: str,
+    project: str = "default",
+) -> DataFrame:
+    """The complete daily run over live tables, each step stored by day.
+
+    Profiles ``tables`` (one scan each) into the day's profile partition,
+    builds the day's metadata snapshot from the catalog description
+    ``lines`` and the storage listing ``files``, scores quality from the
+    store's accumulated profile history, and fits values. Run once a day,
+    the profile table grows the history that stability scores need.
+    """
+    spark = store.spark
+    store.write_day(PROFILE, profile_in_batches(spark, dict(tables), project, day), day)
+    store.write_day(METADATA, M.table_metadata(lines, files, day), day)
+    run_assessment(store.read(PROFILE), store.read_day(METADATA, day), day, store)
+    return store.read_day(VALUE, day)
+
+
 def daily_assessment_job(
     spark: SparkSession, data_dir: str, run_date: str | None = None, store: SnapshotStore | None = None
 ) -> DataFrame:

@@ -1,0 +1,50 @@
+"""A file listing of a warehouse folder, in the shape the storage reports read.
+
+Spark's ``binaryFile`` source lists every file under the folder in parallel;
+only the path, length and modification time are selected, so no file
+content is read. The layout is Hive's: tables of the default project sit
+directly under the warehouse folder, those of project ``p`` under ``p.db/``,
+and partition folders (``key=value``) between a table folder and its files.
+
+Spark's own listing already leaves out names starting with ``_`` or ``.``
+(job markers and unfinished writes), so the result holds data files only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_PROJECT = "default"
+
+
+def storage_listing(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``file_path, project_name, table_name, partition_spec, size_bytes, modified_at`` per file."""
+    root = warehouse.rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    # Paths come back fully qualified (file:/..., hdfs://...); cut at the
+    # warehouse folder's last segment so the relative part is the same
+    # whatever the scheme.
+    marker = "/" + root.rsplit("/", 1)[-1] + "/"
+    relative = F.substring_index(F.col("path"), marker, -1)
+    parts = F.split(relative, "/")
+    in_project_db = F.element_at(parts, 1).endswith(".db")
+    project = F.when(in_project_db, F.regexp_replace(F.element_at(parts, 1), r"\.db$", "")).otherwise(
+        F.lit(DEFAULT_PROJECT)
+    )
+    table_at = F.when(in_project_db, F.lit(2)).otherwise(F.lit(1))
+    table = F.element_at(parts, table_at)
+    middle = F.slice(parts, table_at + 1, F.size(parts) - table_at - 1)
+    return files.select(
+        F.col("path").alias("file_path"),
+        project.alias("project_name"),
+        table.alias("table_name"),
+        F.when(F.size(middle) > 0, F.array_join(middle, "/")).alias("partition_spec"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )

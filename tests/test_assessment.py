@@ -65,3 +65,60 @@ def test_snapshot_setup_creates_commented_partitioned_tables(spark, store):
     comments = {r["col_name"]: r["comment"] for r in described}
     assert comments["null_score"] == "share of missing cells"
     assert any(r["col_name"] == "# Partition Information" for r in described)
+
+
+def test_assess_assets_accumulates_history(spark, store):
+    from datetime import datetime, timezone
+
+    from assetlens.sources.snapshots import PROFILE
+
+    # Made-up warehouse: two tables of project "p", described and listed.
+    tables = {
+        "orders_d": spark.createDataFrame([(1, "a"), (2, None)], "id bigint, name string"),
+        "dim_geo": spark.createDataFrame([("x",), ("x",)], "code string"),
+    }
+    lines = spark.createDataFrame(
+        [
+            (0, 1, "p", "tableName:orders_d"),
+            (0, 2, "p", "columns:struct columns { bigint id, string name}"),
+            (0, 3, "p", "partitionColumns:"),
+            (1, 1, "p", "tableName:dim_geo"),
+            (1, 2, "p", "columns:struct columns { string code}"),
+            (1, 3, "p", "partitionColumns:"),
+        ],
+        "table_seq bigint, line_no int, project_name string, line string",
+    )
+    when = datetime(2024, 1, 2, 6, tzinfo=timezone.utc)
+    files = spark.createDataFrame(
+        [
+            ("/w/p.db/orders_d/part-0.parquet", "p", "orders_d", None, 10, when),
+            ("/w/p.db/dim_geo/part-0.parquet", "p", "dim_geo", None, 20, when),
+            ("/w/p.db/dim_geo/_SUCCESS", "p", "dim_geo", None, 0, when),
+        ],
+        "file_path string, project_name string, table_name string, partition_spec string, size_bytes bigint, modified_at timestamp",
+    )
+    first = assessment.assess_assets(store, tables, lines, files, "2024-01-01", project="p")
+    second = assessment.assess_assets(store, tables, lines, files, "2024-01-02", project="p")
+    assert first.count() == 2 and second.count() == 2
+    assert store.partition_values(PROFILE) == ["2024-01-01", "2024-01-02"]
+    quality = {r["table_name"]: r for r in store.read_day(QUALITY, "2024-01-02").collect()}
+    assert quality["orders_d"]["null_score"] == pytest.approx(0.25)
+    assert quality["dim_geo"]["uniq_score"] == pytest.approx(0.5)
+    assert quality["orders_d"]["time_score"] == pytest.approx(1.0)
+
+
+def test_storage_listing_reads_a_folder(spark, tmp_path):
+    from assetlens.operators.storage import table_storage_stats
+    from assetlens.sources.storage_listing import storage_listing
+
+    root = tmp_path / "warehouse"
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    df.write.parquet(str(root / "sales.db" / "orders_d" / "statis_date=2024-01-01"))
+    df.write.parquet(str(root / "dim_geo"))
+    listing = storage_listing(spark, str(root))
+    rows = listing.collect()
+    assert {(r["project_name"], r["table_name"]) for r in rows} == {("sales", "orders_d"), ("default", "dim_geo")}
+    assert {r["partition_spec"] for r in rows if r["table_name"] == "orders_d"} == {"statis_date=2024-01-01"}
+    assert all(not r["file_path"].rsplit("/", 1)[-1].startswith(("_", ".")) for r in rows)
+    stats = {r["table_name"]: r["total_num_files"] for r in table_storage_stats(listing).collect()}
+    assert stats["orders_d"] == len([r for r in rows if r["table_name"] == "orders_d"])
