@@ -724,6 +724,42 @@ FROM lineitem l, b
 """
 
 
+# The daily run on the capture day: metadata from the catalog and the listing,
+# profile rows from the stored profile history.
+_DAILY_QUALITY = (
+    _METADATA
+    + ","
+    + _DEDUP.split("md AS (")[0].rstrip().rstrip(",")
+    + f""",
+md AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_name, table_name, statis_date
+      ORDER BY owner DESC NULLS LAST, partitioned DESC NULLS LAST, cols_cnt DESC NULLS LAST,
+        total_num_files DESC NULLS LAST, total_file_size DESC NULLS LAST,
+        last_access_time DESC NULLS LAST, last_update_time DESC NULLS LAST) AS rn
+    FROM meta) WHERE rn = 1
+),
+hist AS (
+  SELECT project_name, table_name, avg(row_cnt::DOUBLE) AS mean, stddev_pop(row_cnt::DOUBLE) AS sd
+  FROM pd WHERE TRY_CAST(statis_date AS DATE) BETWEEN DATE '2026-12-31' - 30 AND DATE '2026-12-31'
+  GROUP BY 1, 2
+),
+quality AS (
+  SELECT p.project_name, p.table_name,
+    coalesce(p.null_cnt::DOUBLE / nullif(p.row_cnt::DOUBLE * m.cols_cnt::DOUBLE, 0), 0) AS null_score,
+    coalesce(p.distinct_cnt::DOUBLE / nullif(p.row_cnt::DOUBLE, 0), 0) AS uniq_score,
+    CASE WHEN h.mean IS NULL OR h.mean = 0 THEN 0.0 ELSE 2.0 / (1.0 + exp(h.sd / h.mean)) END AS stab_score,
+    1 - ({_BAND.format(lag='abs(m.last_update_time - epoch(DATE ' + "'2026-12-31'" + ')) / 86400.0')}
+         - {_FREQ.replace('table_name', 'p.table_name')}) / 100.0 AS time_score,
+    p.statis_date
+  FROM pd p JOIN md m USING (project_name, table_name, statis_date)
+  JOIN hist h USING (project_name, table_name)
+  WHERE p.statis_date = '2026-12-31'
+)"""
+)
+
+DAILY_ASSET_ASSESSMENT_SQL = "WITH" + _values(_DAILY_QUALITY, "project_name") + "\nSELECT * FROM vals\n"
+
 COLUMN_VALUE_ENTROPY_SQL = """
 WITH cells AS (
   SELECT column_name, value FROM person_staging UNPIVOT INCLUDE NULLS (
@@ -807,6 +843,7 @@ def reference_sql() -> dict[str, str]:
         "snapshot_date_keys": SNAPSHOT_DATE_KEYS_SQL,
         "min_max_scaling": MIN_MAX_SCALING_SQL,
         "column_value_entropy": COLUMN_VALUE_ENTROPY_SQL,
+        "daily_asset_assessment": DAILY_ASSET_ASSESSMENT_SQL,
         "table_row_counts": TABLE_ROW_COUNTS_SQL,
         "distinct_row_counts": DISTINCT_ROW_COUNTS_SQL,
     }
