@@ -243,3 +243,37 @@ def row_count_day_changes(profile: DataFrame) -> DataFrame:
         (F.col("row_cnt") - F.col("prev_row_cnt")).alias("delta"),
         F.try_divide(F.col("row_cnt").cast("double"), F.col("prev_row_cnt").cast("double")).alias("ratio"),
     )
+
+
+# A score that falls by at least this much from the table's previous scored
+# day is reported as a regression.
+REGRESSION_DROP = 0.1
+SCORES = ("null_score", "uniq_score", "stab_score", "time_score")
+
+
+def quality_regressions(quality: DataFrame, drop: float = REGRESSION_DROP) -> DataFrame:
+    """Scores that fell by at least ``drop`` since the table's previous scored day.
+
+    ``null_score`` is a missing-cell share, so for it a rise is the
+    regression. One row per table, day and regressed score, with the
+    previous day, both values and the change. The window runs over each
+    table's scored days only.
+    """
+    order = Window.partitionBy(*KEY).orderBy(day_number("statis_date"), "statis_date")
+    with_prev = quality.withColumn("prev_date", F.lag("statis_date").over(order))
+    for c in SCORES:
+        with_prev = with_prev.withColumn(f"_prev_{c}", F.lag(c).over(order))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("score"),
+                F.col(f"_prev_{c}").alias("prev_value"),
+                F.col(c).alias("value"),
+                (F.col(c) - F.col(f"_prev_{c}")).alias("delta"),
+            )
+            for c in SCORES
+        ]
+    )
+    rows = with_prev.where(F.col("prev_date").isNotNull()).select(*KEY, "statis_date", "prev_date", F.inline(cells))
+    worse = F.when(F.col("score") == "null_score", F.col("delta") >= F.lit(drop)).otherwise(F.col("delta") <= F.lit(-drop))
+    return rows.where(worse)

@@ -139,3 +139,42 @@ def file_size_quantiles(files: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
             F.col("q")[2].cast("long").alias("p99"),
         )
     )
+
+
+# Days before the capture day whose partitions a daily table should hold.
+PARTITION_GAP_DAYS = 30
+
+
+def partition_gaps(files: DataFrame, capture_day: str, days: int = PARTITION_GAP_DAYS) -> DataFrame:
+    """Missing day partitions of daily tables in the ``days`` days before ``capture_day``.
+
+    A table counts as daily when its name ends with ``_d`` and it has at
+    least one data file under a ``statis_date=yyyy-MM-dd`` partition. Each
+    such table is expected to hold every day from ``capture_day - days`` to
+    the day before the capture day; one row per expected day without a data
+    file. The expected days are generated per table (``days`` rows each), so
+    the work grows with the number of tables, never with their files.
+    """
+    day_key = F.regexp_extract(F.col("partition_spec"), r"(?:^|/)statis_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1)
+    present = (
+        data_files(files)
+        .where(F.col("table_name").endswith("_d"))
+        .withColumn("day", day_key)
+        .where(F.col("day") != "")
+        .select("project_name", "table_name", "day")
+        .distinct()
+    )
+    end = F.date_sub(F.to_date(F.lit(capture_day)), 1)
+    expected = (
+        present.select("project_name", "table_name")
+        .distinct()
+        .select(
+            "project_name",
+            "table_name",
+            F.explode(F.sequence(F.date_sub(F.to_date(F.lit(capture_day)), days), end)).alias("_d"),
+        )
+        .select("project_name", "table_name", F.date_format("_d", "yyyy-MM-dd").alias("day"))
+    )
+    return expected.join(present, ["project_name", "table_name", "day"], "left_anti").withColumnRenamed(
+        "day", "missing_day"
+    )

@@ -241,3 +241,8 @@ def snapshot_date_parse_job(spark: SparkSession, data_dir: str, as_of: str | Non
     """Stored day keys parsed; days after the capture day are flagged as future."""
     day = as_of or capture_day(spark, data_dir)
     return snapshot_days(profile_history(spark, data_dir), metadata_history(spark, data_dir), day)
+
+
+def quality_regressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score drops between each table's consecutive scored days, over the whole history."""
+    return Q.quality_regressions(Q.quality_backfill(profile_history(spark, data_dir), metadata_history(spark, data_dir)))

@@ -123,3 +123,9 @@ def owner_asset_summary_job(spark: SparkSession, data_dir: str, run_date: str |
     day = run_date or capture_day(spark, data_dir)
     snapshot = M.table_metadata(catalog_lines(spark, data_dir), table_files(spark, data_dir), day)
     return owner_asset_summary(snapshot)
+
+
+def partition_gaps_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Missing day partitions of daily tables in the 30 days before the capture day."""
+    day = run_date or capture_day(spark, data_dir)
+    return S.partition_gaps(table_files(spark, data_dir), day)

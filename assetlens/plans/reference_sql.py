@@ -760,6 +760,54 @@ quality AS (
 
 DAILY_ASSET_ASSESSMENT_SQL = "WITH" + _values(_DAILY_QUALITY, "project_name") + "\nSELECT * FROM vals\n"
 
+PARTITION_GAPS_SQL = (
+    "WITH"
+    + _DATA_FILES
+    + """,
+present AS (
+  SELECT DISTINCT project_name, table_name,
+    regexp_extract(partition_spec, '(?:^|/)statis_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1) AS day
+  FROM data_files WHERE suffix(table_name, '_d')
+),
+tabs AS (SELECT DISTINCT project_name, table_name FROM present WHERE day <> ''),
+expected AS (
+  SELECT project_name, table_name, strftime(d, '%Y-%m-%d') AS day
+  FROM tabs, generate_series(DATE '2026-12-31' - 30, DATE '2026-12-31' - 1, INTERVAL 1 DAY) AS g(d)
+)
+SELECT project_name, table_name, day AS missing_day FROM expected e
+WHERE NOT EXISTS (
+  SELECT 1 FROM present p
+  WHERE p.project_name = e.project_name AND p.table_name = e.table_name AND p.day = e.day)
+"""
+)
+
+QUALITY_REGRESSIONS_SQL = (
+    "WITH"
+    + _QUALITY_BACKFILL_CTE
+    + """,
+lagged AS (
+  SELECT *, lag(statis_date) OVER w AS prev_date, lag(null_score) OVER w AS p_null,
+    lag(uniq_score) OVER w AS p_uniq, lag(stab_score) OVER w AS p_stab, lag(time_score) OVER w AS p_time
+  FROM quality WINDOW w AS (PARTITION BY project_name, table_name ORDER BY statis_date)
+),
+cells AS (
+  SELECT project_name, table_name, statis_date, prev_date, 'null_score' AS score, p_null AS prev_value,
+    null_score AS value, null_score - p_null AS delta FROM lagged WHERE prev_date IS NOT NULL
+  UNION ALL
+  SELECT project_name, table_name, statis_date, prev_date, 'uniq_score', p_uniq, uniq_score, uniq_score - p_uniq
+  FROM lagged WHERE prev_date IS NOT NULL
+  UNION ALL
+  SELECT project_name, table_name, statis_date, prev_date, 'stab_score', p_stab, stab_score, stab_score - p_stab
+  FROM lagged WHERE prev_date IS NOT NULL
+  UNION ALL
+  SELECT project_name, table_name, statis_date, prev_date, 'time_score', p_time, time_score, time_score - p_time
+  FROM lagged WHERE prev_date IS NOT NULL
+)
+SELECT * FROM cells
+WHERE (score = 'null_score' AND delta >= 0.1) OR (score <> 'null_score' AND delta <= -0.1)
+"""
+)
+
 COLUMN_VALUE_ENTROPY_SQL = """
 WITH cells AS (
   SELECT column_name, value FROM person_staging UNPIVOT INCLUDE NULLS (
@@ -844,6 +892,8 @@ def reference_sql() -> dict[str, str]:
         "min_max_scaling": MIN_MAX_SCALING_SQL,
         "column_value_entropy": COLUMN_VALUE_ENTROPY_SQL,
         "daily_asset_assessment": DAILY_ASSET_ASSESSMENT_SQL,
+        "partition_gaps": PARTITION_GAPS_SQL,
+        "quality_regressions": QUALITY_REGRESSIONS_SQL,
         "table_row_counts": TABLE_ROW_COUNTS_SQL,
         "distinct_row_counts": DISTINCT_ROW_COUNTS_SQL,
     }

@@ -94,3 +94,10 @@ def test_batched_profile_equals_single_plan(spark, sf0001):
     single = sorted(tuple(r) for r in P.profile_snapshot(tables, "default", "2026-12-31").collect())
     batched = sorted(tuple(r) for r in profiling.profile_in_batches(spark, tables, "default", "2026-12-31", batch=6).collect())
     assert batched == single
+
+
+def test_fingerprint_distinct_equals_exact(spark, odd):
+    tables = scan_tables(spark, odd)
+    exact = {r["table_name"]: r["distinct_cnt"] for r in P.profile_tables(tables).collect()}
+    digest = {r["table_name"]: r["distinct_cnt"] for r in P.profile_tables(tables, distinct="fingerprint").collect()}
+    assert exact == digest
