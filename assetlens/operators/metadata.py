@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.functions.scores import declared_frequency
@@ -178,22 +178,29 @@ def line_problems(lines: DataFrame) -> DataFrame:
     Reasons, first that applies: ``blank``, ``no_key``, ``unknown_key``
     (case-sensitive), ``repeated_key`` (the key is already on a lower line
     of the same table), ``not_integer`` (a numeric key whose value is not an
-    optional minus sign and digits).
+    optional minus sign and digits). The first line of each key comes from a
+    grouped minimum joined back, which Spark combines inside each task, so a
+    key repeated very often in one description stays cheap.
     """
     text = F.col("line")
     kv = split_lines(lines)
-    first_seen = Window.partitionBy("table_seq", "key").orderBy("line_no")
-    return kv.withColumn(
+    first = (
+        kv.where(F.col("key").isNotNull())
+        .groupBy("table_seq", "key")
+        .agg(F.min("line_no").alias("_first_line"))
+    )
+    checked = kv.join(first, ["table_seq", "key"], "left")
+    return checked.withColumn(
         "reason",
         F.when(text.rlike(_BLANK), F.lit("blank"))
         .when(F.instr(text, ":") == 0, F.lit("no_key"))
         .when(~F.col("key").isin(*KNOWN_KEYS), F.lit("unknown_key"))
-        .when(F.row_number().over(first_seen) > 1, F.lit("repeated_key"))
+        .when(F.col("line_no") > F.col("_first_line"), F.lit("repeated_key"))
         .when(
             F.col("key").isin(*NUMERIC_KEYS) & ~F.col("value").rlike(INTEGER_TEXT),
             F.lit("not_integer"),
         ),
-    )
+    ).drop("_first_line")
 
 
 def catalog_line_quarantine(lines: DataFrame) -> DataFrame:
