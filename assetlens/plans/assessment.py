@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.functions.dates import parse_snapshot_date
+from assetlens.functions.scores import declared_frequency
 from assetlens.operators import metadata as M
 from assetlens.operators import quality as Q
 from assetlens.operators import valuation as V
@@ -176,6 +177,49 @@ def create_snapshot_tables(store: SnapshotStore) -> list[str]:
     return [store.ensure(spec) for spec in SNAPSHOT_TABLES]
 
 
+def import_history(store: SnapshotStore, profile: DataFrame, metadata: DataFrame) -> None:
+    """Load exported profile and metadata history into the store's snapshot tables.
+
+    Rows with a malformed day key are left out; each table and day keeps one
+    row (the greatest, as repeated snapshots do), and the metadata gets the
+    rhythm code its name declares. Every imported day replaces only itself.
+    """
+    well_formed = parse_snapshot_date("statis_date").isNotNull()
+    store.write_days(PROFILE, Q.latest_version(profile.where(well_formed).select(*PROFILE.column_names)))
+    meta_cols = [c for c in METADATA.column_names if c != "freq"]
+    meta = Q.latest_version(metadata.where(well_formed).select(*meta_cols))
+    store.write_days(METADATA, meta.withColumn("freq", declared_frequency("table_name")))
+
+
+def stored_days(store: SnapshotStore) -> DataFrame:
+    """Rows and tables held by each day of each snapshot table."""
+    frames = [
+        store.read(spec)
+        .groupBy("statis_date")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.count_distinct("project_name", "table_name").cast("long").alias("tables"),
+        )
+        .select(F.lit(spec.name).alias("snapshot_table"), "statis_date", "rows", "tables")
+        for spec in SNAPSHOT_TABLES
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def snapshot_setup_job(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Set up the four snapshot tables and seed them from the exported history.
+
+    Returns what each stored day now holds, per snapshot table.
+    """
+    store = store or default_store(spark)
+    create_snapshot_tables(store)
+    import_history(store, profile_history(spark, data_dir), metadata_history(spark, data_dir))
+    return stored_days(store)
+
+
 def history_stats_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.history_stats(profile_history(spark, data_dir), day)

@@ -808,6 +808,21 @@ WHERE (score = 'null_score' AND delta >= 0.1) OR (score <> 'null_score' AND delt
 """
 )
 
+SNAPSHOT_TABLE_SETUP_SQL = (
+    "WITH"
+    + _DEDUP
+    + """
+SELECT 'table_profile' AS snapshot_table, statis_date, count(*)::BIGINT AS rows,
+  count(DISTINCT (project_name, table_name))::BIGINT AS tables
+FROM pd WHERE TRY_CAST(try_strptime(statis_date, '%Y-%m-%d') AS DATE) IS NOT NULL
+  AND regexp_full_match(statis_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY statis_date
+UNION ALL
+SELECT 'table_metadata', statis_date, count(*)::BIGINT, count(DISTINCT (project_name, table_name))::BIGINT
+FROM md WHERE TRY_CAST(try_strptime(statis_date, '%Y-%m-%d') AS DATE) IS NOT NULL
+  AND regexp_full_match(statis_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY statis_date
+"""
+)
+
 COLUMN_VALUE_ENTROPY_SQL = """
 WITH cells AS (
   SELECT column_name, value FROM person_staging UNPIVOT INCLUDE NULLS (
@@ -893,6 +908,7 @@ def reference_sql() -> dict[str, str]:
         "column_value_entropy": COLUMN_VALUE_ENTROPY_SQL,
         "daily_asset_assessment": DAILY_ASSET_ASSESSMENT_SQL,
         "partition_gaps": PARTITION_GAPS_SQL,
+        "snapshot_table_setup": SNAPSHOT_TABLE_SETUP_SQL,
         "quality_regressions": QUALITY_REGRESSIONS_SQL,
         "table_row_counts": TABLE_ROW_COUNTS_SQL,
         "distinct_row_counts": DISTINCT_ROW_COUNTS_SQL,

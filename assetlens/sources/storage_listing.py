@@ -33,13 +33,12 @@ def storage_listing(spark: SparkSession, warehouse: str) -> DataFrame:
     marker = "/" + root.rsplit("/", 1)[-1] + "/"
     relative = F.substring_index(F.col("path"), marker, -1)
     parts = F.split(relative, "/")
-    in_project_db = F.element_at(parts, 1).endswith(".db")
-    project = F.when(in_project_db, F.regexp_replace(F.element_at(parts, 1), r"\.db$", "")).otherwise(
-        F.lit(DEFAULT_PROJECT)
-    )
+    first = F.try_element_at(parts, F.lit(1))
+    in_project_db = first.endswith(".db") & (F.size(parts) > 2)
+    project = F.when(in_project_db, F.regexp_replace(first, r"\.db$", "")).otherwise(F.lit(DEFAULT_PROJECT))
     table_at = F.when(in_project_db, F.lit(2)).otherwise(F.lit(1))
-    table = F.element_at(parts, table_at)
-    middle = F.slice(parts, table_at + 1, F.size(parts) - table_at - 1)
+    table = F.try_element_at(parts, table_at)
+    middle = F.slice(parts, table_at + 1, F.greatest(F.size(parts) - table_at - 1, F.lit(0)))
     return files.select(
         F.col("path").alias("file_path"),
         project.alias("project_name"),
