@@ -1,10 +1,9 @@
 """Identity jobs: refresh the person master table from a staging extract.
 
 The master is a catalog table that the refresh both reads and replaces. The
-new master is written in full to a staging folder before the table is
-overwritten from that copy, so a stop at any point leaves either the old or
-the new master, and a rerun after a stop before the replace computes the
-same master again.
+new master is written in full to a new folder before the table is pointed at
+it, so a stop at any point leaves either the old or the new master, and a
+rerun after a stop before the replace computes the same master again.
 
 Applying deliveries one load day at a time keeps every step's master as a
 partition of a step table (``applied_load_date``); the newest partition

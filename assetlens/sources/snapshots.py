@@ -240,15 +240,19 @@ class SnapshotStore:
     def replace(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Replace a whole table with ``df``, which may itself read the table.
 
-        The new contents are first written in full to a staging folder beside
-        the table, so the old contents are never lost before the new ones are
-        stored; only then is the table overwritten from that copy.
+        The new contents are first written in full to a new folder beside the
+        table; only then is the table pointed at that folder, a single catalog
+        change. A stop at any moment leaves either the old or the new
+        contents, never a mix, and the old folder is left as it was. Meant
+        for unpartitioned tables; dated tables replace one day at a time.
         """
-        table = self.ensure(spec)
-        staged = f"{self.path(spec.name)}__staged-{uuid.uuid4().hex[:12]}"
-        df.select(*spec.column_names).write.parquet(staged)
-        copy = self.spark.read.parquet(staged)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {{copy}}", copy=copy)
+        if spec.partition_by:
+            raise ValueError(f"{spec.name} is partitioned; replace its days with write_day")
+        self.ensure(spec)
+        target = f"{self.path(spec.name)}__v-{uuid.uuid4().hex[:12]}"
+        df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns]).write.parquet(target)
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{target}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
         return self.spark.table(f"{self.database}.{spec.name}")
 
 
