@@ -7,6 +7,7 @@ namespace. Each table becomes one asset, named by its table name.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,17 +70,19 @@ def scan_tables(
     source: str,
     names: Iterable[str] | None = None,
     exclude: Iterable[str] = RESULT_TABLES,
+    pattern: str = "*",
 ) -> dict[str, DataFrame]:
     """Open every table of a data set (or the listed ``names``) for a full scan.
 
-    ``exclude`` keeps the library's own result tables out of the set; pass an
-    empty tuple to profile everything.
+    ``pattern`` is a shell-style name filter (``"ods_*"``). ``exclude`` keeps
+    the library's own result tables out of the set; pass an empty tuple to
+    profile everything.
     """
     chosen = list(names) if names is not None else list_tables(spark, source)
     skip = set(exclude)
     tables: dict[str, DataFrame] = {}
     for name in chosen:
-        if name in skip:
+        if name in skip or not fnmatch.fnmatchcase(name, pattern):
             continue
         if _is_path(source):
             path = table_path(source, name)

@@ -104,3 +104,21 @@ def test_day_keys(spark):
 def test_national_id_checks(spark, key, reason):
     # Made-up id numbers for the test; the valid one satisfies the check character rule.
     assert one_column(spark, [key]).select(id_key_problem("v")).first()[0] == reason
+
+
+def test_live_namespace_description(spark):
+    from assetlens.operators.metadata import catalog_line_quarantine, table_schema_info
+    from assetlens.sources.catalog_description import describe_namespace
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS described_ns")
+    spark.sql(
+        "CREATE TABLE IF NOT EXISTS described_ns.sales_d (id BIGINT, amt DECIMAL(18,2), tags MAP<STRING,STRING>, "
+        "statis_date STRING) USING parquet PARTITIONED BY (statis_date)"
+    )
+    spark.sql("CREATE TABLE IF NOT EXISTS described_ns.dim_geo (code STRING) USING parquet")
+    lines = describe_namespace(spark, "described_ns")
+    info = {r["table_name"]: r for r in table_schema_info(lines).collect()}
+    assert info["sales_d"]["cols_cnt"] == 4 and info["sales_d"]["partitioned"] == "true"
+    assert info["dim_geo"]["cols_cnt"] == 1 and info["dim_geo"]["partitioned"] == "false"
+    missing = {r["line"] for r in catalog_line_quarantine(lines).where("reason <> 'missing_key'").collect()}
+    assert missing == set()

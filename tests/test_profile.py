@@ -101,3 +101,8 @@ def test_fingerprint_distinct_equals_exact(spark, odd):
     exact = {r["table_name"]: r["distinct_cnt"] for r in P.profile_tables(tables).collect()}
     digest = {r["table_name"]: r["distinct_cnt"] for r in P.profile_tables(tables, distinct="fingerprint").collect()}
     assert exact == digest
+
+
+def test_scan_tables_pattern_and_exclude(spark, sf0001):
+    assert sorted(scan_tables(spark, sf0001, pattern="person_*")) == ["person_master", "person_staging"]
+    assert "region" not in scan_tables(spark, sf0001, exclude=("region",))
