@@ -89,18 +89,24 @@ def _entropy_bits(counts: Column, total: Column) -> Column:
     return F.greatest(F.lit(0.0), F.log2(total.cast("double")) - counts / total.cast("double"))
 
 
-def class_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+def class_entropy(
+    df: DataFrame, label: str, by: Sequence[str] = (), count_col: str | None = None
+) -> DataFrame:
     """Per group: rows ``n``, distinct classes and the Shannon entropy of the classes in bits.
 
     NULL is a class (and a group) of its own. Class counts are aggregated
     first (combined inside each task), then each group's counts are summed.
+    With ``count_col`` the input is already counted: each row adds that many
+    members to its class; a class whose count is 0 is not counted, and a
+    group whose total is 0 has entropy 0.
     """
-    counts = df.groupBy(*by, label).agg(F.count(F.lit(1)).alias("_c"))
+    members = F.count(F.lit(1)) if count_col is None else F.sum(quoted(count_col))
+    counts = df.groupBy(*by, label).agg(members.cast("long").alias("_c"))
     c = F.col("_c").cast("double")
     per_group = counts.groupBy(*by).agg(
-        F.sum("_c").cast("long").alias("n"),
-        F.count(F.lit(1)).cast("long").alias("classes"),
-        F.sum(c * F.log2(c)).alias("_clogc"),
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"),
+        F.count(F.when(F.col("_c") > 0, F.lit(1))).cast("long").alias("classes"),
+        F.sum(F.when(c > 0, c * F.log2(c))).alias("_clogc"),
     )
     return per_group.select(
         *by,

@@ -82,17 +82,20 @@ def pivot_properties(
     keys: Sequence[str] = KNOWN_KEYS,
     id_col: str = "table_seq",
     carry: Sequence[str] = ("project_name",),
+    key_col: str = "key",
+    value_col: str = "value",
 ) -> DataFrame:
-    """One wide row per ``id_col`` with one string column per key.
+    """One wide row per ``id_col`` with one column per key from long key/value rows.
 
-    A repeated key gives its greatest value (code-point order), an absent key
-    NULL, and keys not listed are dropped. Every id appears, even one whose
-    lines are all unusable. ``carry`` columns are constant per id.
+    A repeated key gives its greatest value, an absent key NULL, and keys not
+    listed are dropped. Every id appears, even one whose lines are all
+    unusable. ``carry`` columns are constant per id. Description lines
+    without ``key_col`` are first split at their first colon.
     """
-    kv = split_lines(lines) if "key" not in lines.columns else lines
+    kv = split_lines(lines) if key_col not in lines.columns else lines
     return kv.groupBy(id_col).agg(
         *[F.max(c).alias(c) for c in carry],
-        *[F.max(F.when(F.col("key") == F.lit(k), F.col("value"))).alias(k) for k in keys],
+        *[F.max(F.when(F.col(key_col) == F.lit(k), F.col(value_col))).alias(k) for k in keys],
     )
 
 

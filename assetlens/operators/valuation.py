@@ -99,20 +99,26 @@ def asset_values(
     group: Sequence[str] = ("project_name", "statis_date"),
     denominator: str = "own",
     keep: Sequence[str] = (),
+    criteria: Sequence[str] = CRITERIA,
+    basic_factors: Sequence[float] = BASIC_FACTORS,
 ) -> DataFrame:
     """Value scores of every quality row, weights fitted per ``group``.
 
     ``ivi_score = sum w x``; ``bvi_score`` weighs the weighted criteria by
-    0.2, 0.4 and 0.4 without renormalising; ``cvi_score`` equals
-    ``ivi_score``. ``keep`` names extra quality columns to carry along.
+    ``basic_factors`` (0.2, 0.4 and 0.4) without renormalising;
+    ``cvi_score`` equals ``ivi_score``. ``keep`` names extra quality columns
+    to carry along. ``criteria`` may name other non-negative columns, for
+    example a completeness column ``1 - null_score`` added by the caller.
     """
-    fitted = weights(criterion_sums(quality, group), CRITERIA, denominator).select(
-        *group, *[f"w_{c}" for c in CRITERIA]
+    if len(basic_factors) != len(criteria):
+        raise ValueError("one basic factor per criterion")
+    fitted = weights(criterion_sums(quality, group, criteria), criteria, denominator).select(
+        *group, *[f"w_{c}" for c in criteria]
     )
     rows = quality.join(fitted, list(group))
-    ivi = sum((F.col(f"w_{c}") * _x(c) for c in CRITERIA), F.lit(0.0))
+    ivi = sum((F.col(f"w_{c}") * _x(c) for c in criteria), F.lit(0.0))
     bvi = sum(
-        (F.lit(f) * F.col(f"w_{c}") * _x(c) for f, c in zip(BASIC_FACTORS, CRITERIA)), F.lit(0.0)
+        (F.lit(f) * F.col(f"w_{c}") * _x(c) for f, c in zip(basic_factors, criteria)), F.lit(0.0)
     )
     return rows.select(
         "project_name",
@@ -125,37 +131,51 @@ def asset_values(
     )
 
 
-def criterion_shares(quality: DataFrame, group: Sequence[str] = ("project_name",)) -> DataFrame:
+def _share_name(c: str) -> str:
+    """``null_score`` -> ``p_null``: the share column of a criterion."""
+    return "p_" + (c[: -len("_score")] if c.endswith("_score") else c)
+
+
+def criterion_shares(
+    quality: DataFrame, group: Sequence[str] = ("project_name",), criteria: Sequence[str] = CRITERIA
+) -> DataFrame:
     """Each row's share of its group's total per criterion; NULL when the total is 0."""
-    sums = criterion_sums(quality, group).select(*group, *[f"S_{c}" for c in CRITERIA])
+    sums = criterion_sums(quality, group, criteria).select(*group, *[f"S_{c}" for c in criteria])
     rows = quality.join(sums, list(group))
-    short = {"null_score": "p_null", "stab_score": "p_stab", "uniq_score": "p_uniq"}
     return rows.select(
         "project_name",
         "table_name",
-        *[F.try_divide(_x(c), F.col(f"S_{c}")).alias(short[c]) for c in CRITERIA],
+        *[F.try_divide(_x(c), F.col(f"S_{c}")).alias(_share_name(c)) for c in criteria],
     )
 
 
-def _long(fitted: DataFrame, group: Sequence[str], prefix: str, name: str) -> DataFrame:
+def _long(fitted: DataFrame, group: Sequence[str], criteria: Sequence[str], prefix: str, name: str) -> DataFrame:
     cells = F.array(
-        *[F.struct(F.lit(c).alias("criterion"), F.col(f"{prefix}_{c}").alias(name)) for c in CRITERIA]
+        *[F.struct(F.lit(c).alias("criterion"), F.col(f"{prefix}_{c}").alias(name)) for c in criteria]
     )
     return fitted.select(*group, F.inline(cells))
 
 
 def criterion_entropy(
-    quality: DataFrame, group: Sequence[str] = ("project_name",), denominator: str = "own"
+    quality: DataFrame,
+    group: Sequence[str] = ("project_name",),
+    denominator: str = "own",
+    criteria: Sequence[str] = CRITERIA,
 ) -> DataFrame:
     """One row per group and criterion with its normalised entropy."""
-    return _long(entropies(criterion_sums(quality, group), CRITERIA, denominator), group, "e", "entropy")
+    fitted = entropies(criterion_sums(quality, group, criteria), criteria, denominator)
+    return _long(fitted, group, criteria, "e", "entropy")
 
 
 def entropy_weights(
-    quality: DataFrame, group: Sequence[str] = ("project_name",), denominator: str = "own"
+    quality: DataFrame,
+    group: Sequence[str] = ("project_name",),
+    denominator: str = "own",
+    criteria: Sequence[str] = CRITERIA,
 ) -> DataFrame:
     """One row per group and criterion with its entropy weight."""
-    return _long(weights(criterion_sums(quality, group), CRITERIA, denominator), group, "w", "weight")
+    fitted = weights(criterion_sums(quality, group, criteria), criteria, denominator)
+    return _long(fitted, group, criteria, "w", "weight")
 
 
 def top_value_assets(values: DataFrame, k: int = TOP_ASSETS) -> DataFrame:

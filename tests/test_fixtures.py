@@ -259,3 +259,26 @@ def test_snapshot_day_replaces_only_its_day(spark, store):
 def test_bad_run_date_is_rejected(spark, store):
     with pytest.raises(ValueError):
         store.read_day(PROFILE, "2024-1-2")
+
+
+def test_class_entropy_from_counts(spark):
+    df = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 1), ("b", "x", 3), ("b", "y", 1), ("c", "x", 0), ("c", "y", 0)],
+        "g string, c string, k long",
+    )
+    got = {r["g"]: r["entropy"] for r in FE.class_entropy(df, "c", by=["g"], count_col="k").collect()}
+    assert got["a"] == pytest.approx(1.0)
+    assert got["b"] == pytest.approx(0.811278, abs=1e-6)
+    assert got["c"] == 0.0
+
+
+def test_values_accept_other_criteria(spark):
+    schema = "project_name string, table_name string, null_score double, stab_score double, uniq_score double, statis_date string"
+    df = spark.createDataFrame(
+        [("p", "a", 0.1, 0.5, 0.7, "d"), ("p", "b", 0.3, 0.9, 0.1, "d"), ("p", "c", 0.05, 0.2, 0.4, "d")], schema
+    ).withColumn("completeness", 1 - F.col("null_score"))
+    criteria = ("completeness", "stab_score", "uniq_score")
+    w = [r["weight"] for r in V.entropy_weights(df, criteria=criteria).collect()]
+    assert sum(w) == pytest.approx(1.0) and all(x >= 0 for x in w)
+    values = V.asset_values(df, criteria=criteria).collect()
+    assert len(values) == 3
