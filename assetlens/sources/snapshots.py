@@ -48,6 +48,7 @@ class TableSpec:
     name: str
     columns: tuple[tuple[str, str, str], ...]
     partition_by: str | None = "statis_date"
+    sub_partition: str | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -55,7 +56,11 @@ class TableSpec:
 
     @property
     def data_columns(self) -> list[str]:
-        return [c for c in self.column_names if c != self.partition_by]
+        return [c for c in self.column_names if c not in (self.partition_by, self.sub_partition)]
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [c for c in (self.partition_by, self.sub_partition) if c]
 
     def ddl_columns(self) -> str:
         parts = []
@@ -149,7 +154,8 @@ class SnapshotStore:
         table = self.qualified(spec.name)
         if self.exists(spec.name):
             return table
-        partition = f" PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
+        cols = ", ".join(f"`{c}`" for c in spec.partition_columns)
+        partition = f" PARTITIONED BY ({cols})" if cols else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl_columns()}) USING parquet"
             f"{partition} LOCATION '{self.path(spec.name)}'"
@@ -186,22 +192,34 @@ class SnapshotStore:
         rows = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
         return sorted(r[0].split("=", 1)[1] for r in rows)
 
-    def write_days(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace every day present in ``df`` in one job, leaving the other days.
+    def write_days(self, spec: TableSpec, df: DataFrame, written: list[tuple] | None = None) -> None:
+        """Replace every partition present in ``df`` in one job, leaving the others.
 
         Uses the writer's dynamic partition overwrite on the table's folder
-        (only the days present are swapped), then registers the days with the
-        catalog.
+        (only the partitions present are swapped), then registers them with
+        the catalog: the ``written`` partition values when the caller knows
+        them (one tuple per partition, well-formed day first), otherwise by
+        recovering every partition on storage.
         """
         table = self.ensure(spec)
         rows = df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns])
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.partition_by)
+            .partitionBy(*spec.partition_columns)
             .parquet(self.path(spec.name))
         )
-        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        if written is None:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        elif written:
+            specs = []
+            for values in written:
+                check_date(values[0])
+                parts = [f"`{spec.partition_by}` = '{values[0]}'"]
+                if spec.sub_partition:
+                    parts.append(f"`{spec.sub_partition}` = {int(values[1])}")
+                specs.append("PARTITION (" + ", ".join(parts) + ")")
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs))
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
 
     def read(self, spec: TableSpec) -> DataFrame:

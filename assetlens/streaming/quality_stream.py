@@ -1,8 +1,9 @@
 """Quality scores kept current while profile and metadata snapshot rows stream in.
 
 Both inputs are read as streams and unioned into one tagged stream. Each
-micro-batch first lands its raw rows in two landing tables, stored under the
-batch id so a replayed batch replaces its own rows. It then works out which
+micro-batch first lands its raw rows in two landing tables partitioned by day
+and batch id, so a replayed batch replaces only its own rows and a window of
+days is read by partition pruning. It then works out which
 days the new rows can change: a metadata row changes its own day, and a
 profile row changes its day and the ``window_days`` days after it (their
 stability windows include it). Only those days are rescored from the landed
@@ -18,8 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assetlens.functions.dates import day_number, parse_snapshot_date
 from assetlens.operators import quality as Q
-from assetlens.sources.snapshots import QUALITY, SnapshotStore
-from assetlens.streaming.sinks import batch_versions, version_path
+from assetlens.sources.snapshots import METADATA, PROFILE, QUALITY, SnapshotStore, TableSpec
 
 PROFILE_SCHEMA = (
     "project_name string, table_name string, row_cnt bigint, distinct_cnt bigint, null_cnt bigint, statis_date string"
@@ -42,12 +42,27 @@ def tagged_union(profile: DataFrame, metadata: DataFrame) -> DataFrame:
     return p.unionByName(m, allowMissingColumns=True)
 
 
-def _landed(store: SnapshotStore, name: str, schema: str) -> DataFrame:
-    spark = store.spark
-    root = store.path(name)
-    if not batch_versions(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch_id bigint").parquet(root).drop("batch_id")
+_BATCH = (("batch_id", "BIGINT", "micro-batch that delivered the row"),)
+# Landed rows, partitioned by day and then by delivering micro-batch: a
+# replayed batch replaces only its own partitions, and rescoring a window of
+# days reads only those days' partitions.
+LANDED_PROFILE = TableSpec(
+    "landed_profile", PROFILE.columns[:-1] + _BATCH + PROFILE.columns[-1:], "statis_date", "batch_id"
+)
+LANDED_METADATA = TableSpec(
+    "landed_metadata",
+    tuple(c for c in METADATA.columns if c[0] not in ("freq", "statis_date")) + _BATCH + METADATA.columns[-1:],
+    "statis_date",
+    "batch_id",
+)
+
+
+def _land(store: SnapshotStore, spec: TableSpec, rows: DataFrame, batch_id: int) -> None:
+    """Store one batch's rows of well-formed days under ``(day, batch_id)`` partitions."""
+    kept = rows.where(parse_snapshot_date("statis_date").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+    days = sorted(r[0] for r in kept.select("statis_date").distinct().collect())
+    if days:
+        store.write_days(spec, kept, written=[(d, batch_id) for d in days])
 
 
 def affected_days(batch: DataFrame, window_days: int) -> DataFrame:
@@ -76,28 +91,24 @@ def start_quality_stream(
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            batch.where(F.col("kind") == "profile").select(*_columns(PROFILE_SCHEMA)).write.mode(
-                "overwrite"
-            ).parquet(version_path(store.path("landed_profile"), batch_id))
-            batch.where(F.col("kind") == "metadata").select(*_columns(METADATA_SCHEMA)).write.mode(
-                "overwrite"
-            ).parquet(version_path(store.path("landed_metadata"), batch_id))
+            _land(store, LANDED_PROFILE, batch.where(F.col("kind") == "profile").select(*_columns(PROFILE_SCHEMA)), batch_id)
+            _land(store, LANDED_METADATA, batch.where(F.col("kind") == "metadata").select(*_columns(METADATA_SCHEMA)), batch_id)
             days = [r[0] for r in affected_days(batch, window_days).collect()]
         finally:
             batch.unpersist()
         if not days:
             return
-        landed_profile = _landed(store, "landed_profile", PROFILE_SCHEMA)
-        landed_metadata = _landed(store, "landed_metadata", METADATA_SCHEMA)
         touched = spark.createDataFrame([(d,) for d in days], "statis_date string")
         lo = Q.days_before(min(days), window_days)
         hi = max(days)
-        history = landed_profile.where(
-            day_number("statis_date").between(
-                F.unix_date(F.to_date(F.lit(lo))), F.unix_date(F.to_date(F.lit(hi)))
-            )
+        in_range = (F.col("statis_date") >= F.lit(lo)) & (F.col("statis_date") <= F.lit(hi))
+        history = store.read(LANDED_PROFILE).where(in_range).select(*_columns(PROFILE_SCHEMA))
+        meta = (
+            store.read(LANDED_METADATA)
+            .where(in_range)
+            .select(*_columns(METADATA_SCHEMA))
+            .join(F.broadcast(touched), "statis_date", "left_semi")
         )
-        meta = landed_metadata.join(F.broadcast(touched), "statis_date", "left_semi")
         scores = Q.quality_backfill(history, meta, window_days)
         # Days whose metadata disappeared cannot exist (landing only adds rows),
         # so replacing the touched days that have scores is complete.

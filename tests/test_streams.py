@@ -41,3 +41,27 @@ def test_identity_stream_restart(spark, sf0001):
         identity_stream.start_identity_upserts(staging, store, master, checkpoint).awaitTermination()
     again = keyed(identity_stream.current_master(spark, store))
     assert again == keyed(streams.identity_upsert_stream_job(spark, sf0001))
+
+
+def test_quality_stream_with_late_rows(spark, sf0001, tmp_path):
+    import time
+
+    from assetlens.plans import assessment
+    from assetlens.plans.inputs import metadata_history, profile_history
+
+    # Deliver the history in several files, the older days last, so late rows
+    # must revise days that were already scored.
+    profile, metadata = profile_history(spark, sf0001), metadata_history(spark, sf0001)
+    pdir, mdir = tmp_path / "profile", tmp_path / "metadata"
+    for i, cond in enumerate(["statis_date >= '2026-12-15'", "statis_date < '2026-12-15'"]):
+        metadata.where(cond).coalesce(1).write.mode("append").parquet(str(mdir))
+        time.sleep(1.1)
+        profile.where(cond).coalesce(1).write.mode("append").parquet(str(pdir))
+        time.sleep(1.1)
+    store, checkpoint = default_store(spark), scratch_path(spark, "cp")
+    pstream = spark.readStream.schema(quality_stream.PROFILE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(pdir))
+    mstream = spark.readStream.schema(quality_stream.METADATA_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(mdir))
+    query = quality_stream.start_quality_stream(pstream, mstream, store, checkpoint)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 2
+    assert keyed(quality_stream.scored_days(spark, store)) == keyed(assessment.quality_backfill_job(spark, sf0001))
