@@ -55,3 +55,9 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+
+
+def remove_version(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Delete one stored version folder (only for versions the caller itself wrote)."""
+    hpath, fs = _fs(spark, version_path(root, batch_id))
+    fs.delete(hpath, True)

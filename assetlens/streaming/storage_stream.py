@@ -5,7 +5,8 @@ newest data-file time in Spark's checkpointed state store, so a restart
 resumes from the last committed batch without losing or re-adding rows. Each
 micro-batch emits only the tables it changed (update mode); the sink merges
 them into the previous version of the output and stores the result under the
-batch id, which makes a replayed batch harmless.
+batch id, which makes a replayed batch harmless. Versions this run wrote
+are pruned to the newest two as it goes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assetlens.operators.storage import classify_files
-from assetlens.streaming.sinks import latest_before, read_latest, version_path, write_version
+from assetlens.streaming.sinks import latest_before, read_latest, remove_version, version_path, write_version
+
+# Versions kept while the stream runs: the newest and the one before it, from
+# which a replayed batch is merged again.
+KEEP_VERSIONS = 2
 
 KEY = ["project_name", "table_name"]
 STATS_SCHEMA = (
@@ -41,6 +46,7 @@ def running_storage_totals(files: DataFrame) -> DataFrame:
 def start_storage_stats(files: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; ``output`` receives one merged version per micro-batch."""
     spark = files.sparkSession
+    written: list[int] = []
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         previous = latest_before(spark, output, batch_id)
@@ -51,6 +57,10 @@ def start_storage_stats(files: DataFrame, output: str, checkpoint: str, availabl
             old = spark.read.schema(STATS_SCHEMA).parquet(version_path(output, previous))
             merged = old.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
         write_version(merged, output, batch_id)
+        written.append(batch_id)
+        # Older versions written by this run are no longer needed.
+        while len(written) > KEEP_VERSIONS:
+            remove_version(spark, output, written.pop(0))
 
     writer = (
         running_storage_totals(files)

@@ -65,3 +65,24 @@ def test_quality_stream_with_late_rows(spark, sf0001, tmp_path):
     query.awaitTermination()
     assert len(query.recentProgress) >= 2
     assert keyed(quality_stream.scored_days(spark, store)) == keyed(assessment.quality_backfill_job(spark, sf0001))
+
+
+def test_storage_stream_many_batches(spark, sf0001, tmp_path):
+    import time
+
+    from assetlens.plans import catalog
+    from assetlens.streaming.sinks import batch_versions
+
+    # Deliver the listing in four files, one per micro-batch.
+    files = spark.read.parquet(f"{sf0001}/table_files.parquet")
+    folder = tmp_path / "listing"
+    for i in range(4):
+        files.where(f"pmod(hash(file_path), 4) = {i}").coalesce(1).write.mode("append").parquet(str(folder))
+        time.sleep(1.1)
+    output, checkpoint = scratch_path(spark, "out"), scratch_path(spark, "cp")
+    stream = spark.readStream.schema(streams.FILES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(folder))
+    storage_stream.start_storage_stats(stream, output, checkpoint).awaitTermination()
+    assert len(batch_versions(spark, output)) == storage_stream.KEEP_VERSIONS
+    assert keyed(storage_stream.current_storage_stats(spark, output)) == keyed(
+        catalog.table_storage_stats_job(spark, sf0001)
+    )
