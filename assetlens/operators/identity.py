@@ -94,8 +94,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], start_after: int, id_col
     partition are fixed before positions are read; a retried task then
     recomputes the same ids.
     """
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = materialize(df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    ranged = materialize(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
