@@ -27,6 +27,9 @@ from assetlens.plans.inputs import (
     table_files,
 )
 from assetlens.plans.profiling import profile_in_batches
+from assetlens.sources.catalog_description import describe_namespace
+from assetlens.sources.datasets import scan_tables
+from assetlens.sources.storage_listing import storage_listing
 from assetlens.sources.snapshots import METADATA, PROFILE, QUALITY, SNAPSHOT_TABLES, VALUE, SnapshotStore
 
 STEPS = ("quality", "value")
@@ -70,6 +73,19 @@ def assess_assets(
     return store.read_day(VALUE, day)
 
 
+def assess_namespace(
+    spark: SparkSession, database: str, warehouse: str, store: SnapshotStore, day: str
+) -> DataFrame:
+    """The daily run over a live catalog namespace whose tables sit under ``warehouse``.
+
+    Describes the namespace's tables, lists their files, profiles them and
+    runs :func:`assess_assets`; the namespace is the project.
+    """
+    tables = scan_tables(spark, database)
+    files = storage_listing(spark, warehouse).where(F.col("project_name") == F.lit(database))
+    return assess_assets(store, tables, describe_namespace(spark, database), files, day, project=database)
+
+
 def daily_assessment_job(
     spark: SparkSession, data_dir: str, run_date: str | None = None, store: SnapshotStore | None = None
 ) -> DataFrame:

@@ -122,3 +122,17 @@ def test_storage_listing_reads_a_folder(spark, tmp_path):
     assert all(not r["file_path"].rsplit("/", 1)[-1].startswith(("_", ".")) for r in rows)
     stats = {r["table_name"]: r["total_num_files"] for r in table_storage_stats(listing).collect()}
     assert stats["orders_d"] == len([r for r in rows if r["table_name"] == "orders_d"])
+
+
+def test_assess_a_live_namespace(spark, store):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.sql("CREATE DATABASE IF NOT EXISTS live_ns")
+    spark.sql("CREATE TABLE IF NOT EXISTS live_ns.orders_d (id BIGINT, name STRING) USING parquet")
+    spark.sql("CREATE TABLE IF NOT EXISTS live_ns.dim_geo (code STRING) USING parquet")
+    spark.sql("INSERT OVERWRITE TABLE live_ns.orders_d VALUES (1, 'a'), (2, NULL), (2, NULL)")
+    spark.sql("INSERT OVERWRITE TABLE live_ns.dim_geo VALUES ('x'), ('y')")
+    values = assessment.assess_namespace(spark, "live_ns", warehouse, store, "2024-01-01")
+    assert sorted(r["table_name"] for r in values.collect()) == ["dim_geo", "orders_d"]
+    quality = {r["table_name"]: r for r in store.read_day(QUALITY, "2024-01-01").collect()}
+    assert quality["orders_d"]["null_score"] == pytest.approx(2 / 6)
+    assert quality["orders_d"]["uniq_score"] == pytest.approx(2 / 3)
