@@ -86,34 +86,51 @@ def id_order(key: str = KEY, attrs: Sequence[str] = ATTRIBUTES) -> list[Column]:
     return [F.col(key).isNull().asc(), F.col(key).asc(), *[F.col(a).asc_nulls_last() for a in attrs]]
 
 
+def _numbered(
+    df: DataFrame, order: Sequence[Column], start_after: int, id_col: str, flag: Column
+) -> tuple[DataFrame, int, int]:
+    """Rows numbered in ``order`` after ``start_after``, with how many rows and how many flagged."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    ranged = materialize(
+        df.withColumn("_flag", flag).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    )
+    placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    # One short row per partition comes back to the driver: its size and how
+    # many of its rows are flagged.
+    sizes = {
+        r["_part"]: (r["_size"], r["_flagged"])
+        for r in placed.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_size"), F.count(F.when(F.col("_flag"), F.lit(1))).alias("_flagged"))
+        .collect()
+    }
+    width = max(sizes, default=-1) + 1
+    offsets, running = [], 0
+    for part in range(width):
+        offsets.append(running)
+        running += sizes.get(part, (0, 0))[0]
+    flagged = sum(f for _, f in sizes.values())
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1) if offsets else F.lit(0)
+    rank = offset + F.col("_pos") + F.lit(1)
+    numbered = placed.withColumn(
+        id_col, (F.lit(start_after).cast("decimal(38,0)") + rank).cast("decimal(38,0)").cast("string")
+    ).drop("_part", "_pos", "_flag")
+    return numbered, running, flagged
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], start_after: int, id_col: str = ID) -> DataFrame:
     """Add ``id_col`` = ``start_after`` + 1-based rank in ``order``, as a decimal string.
 
     The rows are range-partitioned on ``order`` and checkpointed once, so
     the partition bounds (which come from sampling) and the order inside each
     partition are fixed before positions are read; a retried task then
-    recomputes the same ids.
+    recomputes the same ids. Each partition's offset is the size of the
+    partitions before it, looked up from a literal array of one entry per
+    partition.
     """
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
-    ranged = materialize(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # At most one row per partition, so this window and the broadcast are bounded.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    numbered = placed.join(F.broadcast(offsets), "_part")
-    rank = F.col("_offset") + F.col("_pos") + F.lit(1)
-    return numbered.withColumn(
-        id_col, (F.lit(start_after).cast("decimal(38,0)") + rank).cast("decimal(38,0)").cast("string")
-    ).drop("_part", "_pos", "_offset")
+    return _numbered(df, order, start_after, id_col, F.lit(False))[0]
 
 
 def assign_ids(
@@ -127,6 +144,54 @@ def assign_ids(
     return number_rows(new_rows, id_order(key, attrs), start_after, id_col).select(key, *attrs, id_col)
 
 
+def assign_ids_counted(
+    new_rows: DataFrame,
+    start_after: int,
+    key: str = KEY,
+    attrs: Sequence[str] = ATTRIBUTES,
+    id_col: str = ID,
+) -> tuple[DataFrame, int, int]:
+    """:func:`assign_ids`, also returning how many ids were given and how many to non-NULL keys."""
+    numbered, total, keyed = _numbered(new_rows, id_order(key, attrs), start_after, id_col, F.col(key).isNotNull())
+    return numbered.select(key, *attrs, id_col), total, keyed
+
+
+def id_bounds(master: DataFrame, key: str = KEY, id_col: str = ID) -> tuple[int, int]:
+    """Largest id of all rows and of rows with a key, compared as numbers (0 when none)."""
+    number = F.col(id_col).try_cast("decimal(38,0)")
+    row = master.agg(
+        F.max(number).alias("all"), F.max(F.when(F.col(key).isNotNull(), number)).alias("keyed")
+    ).first()
+    return int(row["all"] or 0), int(row["keyed"] or 0)
+
+
+def refresh_step(
+    staging: DataFrame,
+    master: DataFrame,
+    bounds: tuple[int, int],
+    key: str = KEY,
+    attrs: Sequence[str] = ATTRIBUTES,
+    id_col: str = ID,
+) -> tuple[DataFrame, tuple[int, int]]:
+    """One partial refresh (absent people kept) given the master's id bounds; returns the next bounds.
+
+    ``bounds`` are the master's largest id over all rows and over rows with
+    a key. New ids run up from the first bound, those of new keys first, and
+    the next master holds the new rows plus every keyed row of this one, so
+    its bounds follow from the two counts without scanning it: over all rows,
+    the last id given, or the keyed bound when none was given; over keyed
+    rows, the last id given to a new key, or the keyed bound.
+    """
+    top, keyed_top = bounds
+    staged = stage_entities(staging, key, attrs)
+    known = merge_known_entities(staged, master, key, attrs, id_col)
+    fresh, given, keyed = assign_ids_counted(new_entities(staged, staging, master, key, attrs), top, key, attrs, id_col)
+    absent = master.where(F.col(key).isNotNull()).join(staged.select(key), key, "left_anti")
+    out = fresh.unionByName(known).unionByName(absent.select(key, *attrs, id_col))
+    next_bounds = (top + given if given else keyed_top, top + keyed if keyed else keyed_top)
+    return out, next_bounds
+
+
 def refresh_identities(
     staging: DataFrame,
     master: DataFrame,

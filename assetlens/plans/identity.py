@@ -111,10 +111,13 @@ def apply_steps(
         if done is None
         else store.read_partition_files(steps, done).select(*I.MASTER_COLUMNS)
     )
+    # The id bounds are read from the starting master once, then carried
+    # from step to step.
+    bounds = I.id_bounds(current)
     for step, rows in deliveries:
         if done is not None and step <= done:
             continue
-        refreshed = I.refresh_identities(rows, current, keep_absent=True)
+        refreshed, bounds = I.refresh_step(rows, current, bounds)
         store.write_partition(steps, refreshed, step)
         current = store.read_partition_files(steps, step).select(*I.MASTER_COLUMNS)
         done = step
