@@ -60,6 +60,7 @@ LANDED_METADATA = TableSpec(
 def _land(store: SnapshotStore, spec: TableSpec, rows: DataFrame, batch_id: int) -> None:
     """Store one batch's rows of well-formed days under ``(day, batch_id)`` partitions."""
     kept = rows.where(parse_snapshot_date("statis_date").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+    # One short key per day present in the batch.
     days = sorted(r[0] for r in kept.select("statis_date").distinct().collect())
     if days:
         store.write_days(spec, kept, written=[(d, batch_id) for d in days])
@@ -93,6 +94,7 @@ def start_quality_stream(
         try:
             _land(store, LANDED_PROFILE, batch.where(F.col("kind") == "profile").select(*_columns(PROFILE_SCHEMA)), batch_id)
             _land(store, LANDED_METADATA, batch.where(F.col("kind") == "metadata").select(*_columns(METADATA_SCHEMA)), batch_id)
+            # At most window_days + 1 keys per day in the batch.
             days = [r[0] for r in affected_days(batch, window_days).collect()]
         finally:
             batch.unpersist()
