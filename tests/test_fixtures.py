@@ -282,3 +282,11 @@ def test_values_accept_other_criteria(spark):
     assert sum(w) == pytest.approx(1.0) and all(x >= 0 for x in w)
     values = V.asset_values(df, criteria=criteria).collect()
     assert len(values) == 3
+
+
+def test_profile_survives_awkward_column_names(spark):
+    df = spark.sql("SELECT * FROM VALUES (1, '', 'x'), (1, '', 'x'), (NULL, 'b', NULL) AS t(`a.b`, `c``d`, `e f`)")
+    row = P.profile_tables({"t": df}).first()
+    assert (row["row_cnt"], row["distinct_cnt"], row["null_cnt"]) == (3, 2, 4)
+    names = [r["column_name"] for r in P.missing_counts({"t": df}).orderBy("ordinal").collect()]
+    assert names == ["a.b", "c`d", "e f"]
