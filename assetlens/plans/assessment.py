@@ -237,56 +237,68 @@ def snapshot_setup_job(spark: SparkSession, data_dir: str, store: SnapshotStore
 
 
 def history_stats_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Row-count mean and population deviation per table over the 30 days up to the run day."""
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.history_stats(profile_history(spark, data_dir), day)
 
 
 def stability_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Row-count stability per table over the 30 days up to the run day."""
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.stability_scores(profile_history(spark, data_dir), day)
 
 
 def timeliness_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Update lag and timeliness score per table on the run day."""
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.timeliness_scores(metadata_history(spark, data_dir), day)
 
 
 def stale_tables_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Tables updated later than their declared rhythm allows on the run day, with owner."""
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.stale_tables(metadata_history(spark, data_dir), day)
 
 
 def completeness_uniqueness_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Missing-cell rate and distinct-row rate per table on the run day."""
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.completeness_uniqueness_scores(profile_history(spark, data_dir), metadata_history(spark, data_dir), day)
 
 
 def unpaired_tables_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Tables with a profile but no metadata on the run day, or the reverse."""
     day = run_date or latest_metadata_day(spark, data_dir)
     return Q.unpaired_snapshot_tables(profile_history(spark, data_dir), metadata_history(spark, data_dir), day)
 
 
 def rerun_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table days stored more than once in the profile history."""
     return Q.snapshot_rerun_conflicts(profile_history(spark, data_dir))
 
 
 def day_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's row count against its previous stored day."""
     return Q.row_count_day_changes(profile_history(spark, data_dir))
 
 
 def criterion_shares_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Each table's share of its project's criterion totals on the run day."""
     return V.criterion_shares(_quality_of_day(spark, data_dir, run_date))
 
 
 def criterion_entropy_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Normalised entropy of each criterion per project on the run day."""
     return V.criterion_entropy(_quality_of_day(spark, data_dir, run_date))
 
 
 def entropy_weights_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Entropy weight of each criterion per project on the run day."""
     return V.entropy_weights(_quality_of_day(spark, data_dir, run_date))
 
 
 def top_value_assets_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """The ten most valuable tables of each project on the run day."""
     return V.top_value_assets(V.asset_values(_quality_of_day(spark, data_dir, run_date)))
 
 

@@ -48,14 +48,17 @@ def metadata_snapshot_job(
 
 
 def schema_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner, partitioning, column count and last access of every described table."""
     return M.table_schema_info(catalog_lines(spark, data_dir))
 
 
 def properties_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The description lines as one wide row of properties per table."""
     return M.catalog_properties_wide(catalog_lines(spark, data_dir))
 
 
 def declared_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared refresh rhythm of every described table name."""
     return M.declared_frequencies(catalog_lines(spark, data_dir))
 
 
@@ -69,14 +72,17 @@ def line_quarantine_job(spark: SparkSession, data_dir: str, store: SnapshotStore
 
 
 def storage_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables whose catalog file statistics disagree with the storage listing."""
     return M.catalog_storage_drift(catalog_lines(spark, data_dir), table_files(spark, data_dir))
 
 
 def orphan_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage folders of tables the catalog no longer describes."""
     return M.orphan_storage_files(catalog_lines(spark, data_dir), table_files(spark, data_dir))
 
 
 def cold_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Never-read catalogued tables with the files and bytes they hold."""
     return M.cold_tables(catalog_lines(spark, data_dir), table_files(spark, data_dir))
 
 
@@ -89,22 +95,27 @@ def empty_tables_job(spark: SparkSession, data_dir: str, run_date: str | None =
 
 
 def table_storage_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files, bytes and newest update per table folder of the listing."""
     return S.table_storage_stats(table_files(spark, data_dir))
 
 
 def storage_by_project_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data and hidden files and bytes per project."""
     return S.storage_by_project(table_files(spark, data_dir))
 
 
 def partition_storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and newest modification per table partition."""
     return S.partition_storage_stats(table_files(spark, data_dir))
 
 
 def small_file_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables split into many small data files."""
     return S.small_file_tables(table_files(spark, data_dir))
 
 
 def file_size_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate data-file size percentiles per project."""
     return S.file_size_quantiles(table_files(spark, data_dir))
 
 

@@ -147,15 +147,18 @@ def refresh_by_load_date_job(spark: SparkSession, data_dir: str, store: Snapshot
 
 
 def staged_identities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging extract reduced to one row per national id."""
     return I.stage_entities(person_staging(spark, data_dir))
 
 
 def known_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows of staged people, updated from staging, ids kept."""
     staged = I.stage_entities(person_staging(spark, data_dir))
     return I.merge_known_entities(staged, person_master(spark, data_dir))
 
 
 def new_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged people the master lacks, with new ids after its largest."""
     staging, master = person_staging(spark, data_dir), person_master(spark, data_dir)
     staged = I.stage_entities(staging)
     return I.assign_ids(I.new_entities(staged, staging, master), I.largest_id(master))
@@ -171,12 +174,15 @@ def key_validation_job(spark: SparkSession, data_dir: str, store: SnapshotStore
 
 
 def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National ids delivered more than once, with versions and sources."""
     return I.duplicate_staging_keys(person_staging(spark, data_dir))
 
 
 def attribute_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contested attribute values per staged person."""
     return I.identity_attribute_conflicts(person_staging(spark, data_dir))
 
 
 def change_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute changes a refresh makes to known people."""
     return I.identity_change_audit(person_staging(spark, data_dir), person_master(spark, data_dir))

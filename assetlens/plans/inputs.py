@@ -19,26 +19,32 @@ PERSON_STAGING = "person_staging"
 
 
 def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's description lines."""
     return read_table(spark, data_dir, CATALOG_LINES)
 
 
 def table_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage listing, one row per file."""
     return read_table(spark, data_dir, TABLE_FILES)
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily profile snapshots."""
     return read_table(spark, data_dir, PROFILE_HISTORY)
 
 
 def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily metadata snapshots."""
     return read_table(spark, data_dir, METADATA_HISTORY)
 
 
 def person_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person master before a refresh."""
     return read_table(spark, data_dir, PERSON_MASTER)
 
 
 def person_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incoming person extract."""
     return read_table(spark, data_dir, PERSON_STAGING)
 
 

@@ -35,6 +35,7 @@ def batch_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def version_path(root: str, batch_id: int) -> str:
+    """Folder of the version stored for ``batch_id``."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
