@@ -49,3 +49,23 @@ def test_scores_do_not_depend_on_partitioning(spark, odd):
     a = Q.quality_backfill(profile.repartition(1), metadata.repartition(1))
     b = Q.quality_backfill(profile.repartition(7, "table_name"), metadata.repartition(5))
     assert rows_key([tuple(r) for r in a.collect()]) == rows_key([tuple(r) for r in b.collect()])
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from assetlens.plans import assessment, catalog
+
+    def run():
+        return (
+            rows_key([tuple(r) for r in catalog.table_storage_stats_job(spark, sf0001).collect()]),
+            rows_key([tuple(r) for r in assessment.daily_assessment_job(spark, sf0001).collect()]),
+        )
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = run()
+        spark.conf.set(key, "Pacific/Kiritimati")
+        assert run() == utc
+    finally:
+        spark.conf.set(key, before)
