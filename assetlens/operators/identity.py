@@ -92,8 +92,15 @@ def _numbered(
     """Rows numbered in ``order`` after ``start_after``, with how many rows and how many flagged."""
     setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    # Identical rows may take their consecutive ids in any order, so a unique
+    # tie-breaker lets range partitioning split a large group of identical
+    # rows across tasks; the checkpoint then fixes the order once.
+    full_order = [*order, F.col("_tie").asc()]
     ranged = materialize(
-        df.withColumn("_flag", flag).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        df.withColumn("_flag", flag)
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *full_order)
+        .sortWithinPartitions(*full_order)
     )
     placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
@@ -116,7 +123,7 @@ def _numbered(
     rank = offset + F.col("_pos") + F.lit(1)
     numbered = placed.withColumn(
         id_col, (F.lit(start_after).cast("decimal(38,0)") + rank).cast("decimal(38,0)").cast("string")
-    ).drop("_part", "_pos", "_flag")
+    ).drop("_part", "_pos", "_flag", "_tie")
     return numbered, running, flagged
 
 

@@ -62,3 +62,23 @@ def test_one_row_repeated_a_third_of_the_time(spark, sf0001):
     _, exact = duck_rows("SELECT count(*) FROM (SELECT DISTINCT * FROM customer)", sf0001)
     assert row["distinct_cnt"] == exact[0][0]
     assert row["row_cnt"] == customers.count() + customers.count() // 2
+
+
+def test_identical_rows_spread_when_numbered(spark):
+    from assetlens.operators.identity import assign_ids
+
+    # Made-up people: a third of the new rows are one identical NULL-key row.
+    schema = "jmsfzh string, sjhm string, cysjhm string, xm string, cyxm string, hzhm string, jkkh string, jkdabh string"
+    distinct = spark.range(2000).selectExpr(
+        "CAST(NULL AS STRING)", "CAST(id AS STRING)", "NULL", "NULL", "NULL", "NULL", "NULL", "NULL"
+    ).toDF(*[c.split()[0] for c in schema.split(", ")])
+    same = spark.range(1000).selectExpr(
+        "CAST(NULL AS STRING)", "'same'", "NULL", "NULL", "NULL", "NULL", "NULL", "NULL"
+    ).toDF(*distinct.columns)
+    numbered = assign_ids(distinct.unionByName(same), 100)
+    ids = sorted(int(r["oneid"]) for r in numbered.collect())
+    assert ids == list(range(101, 3101))
+    same_ids = sorted(int(r["oneid"]) for r in numbered.where("sjhm = 'same'").collect())
+    assert same_ids == list(range(same_ids[0], same_ids[0] + 1000))
+    parts = numbered.where("sjhm = 'same'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
