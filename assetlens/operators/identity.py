@@ -68,8 +68,12 @@ def new_entities(
     key: str = KEY,
     attrs: Sequence[str] = ATTRIBUTES,
 ) -> DataFrame:
-    """Staged keys the master lacks, then every staging row with a NULL key (not deduplicated)."""
-    known = master.where(F.col(key).isNotNull()).select(key)
+    """Staged keys the master lacks, then every staging row with a NULL key (not deduplicated).
+
+    The master's keys are deduplicated (inside each task first) before the
+    anti-join, so a key repeated many times in the master adds no skew.
+    """
+    known = master.where(F.col(key).isNotNull()).select(key).distinct()
     fresh = staged.join(known, key, "left_anti").select(key, *attrs)
     nameless = staging.where(F.col(key).isNull()).select(key, *attrs)
     return fresh.unionByName(nameless)
