@@ -172,7 +172,8 @@ def quality_scores(
         .withColumn("stddev", F.stddev_pop(F.col("row_cnt").cast("double")).over(per_table))
         .where(F.col("statis_date") == F.lit(day))
     )
-    meta = _day_metadata(metadata.select(*_META_COLS), day)
+    # Copies are compared as whole rows before the scored columns are taken.
+    meta = _day_metadata(metadata, day).select(*_META_COLS)
     return _score(prof.join(meta, DAY_KEY))
 
 
@@ -196,7 +197,7 @@ def quality_backfill(
     prof = history.withColumn("mean", F.avg(F.col("row_cnt").cast("double")).over(trailing)).withColumn(
         "stddev", F.stddev_pop(F.col("row_cnt").cast("double")).over(trailing)
     )
-    meta = latest_version(metadata.select(*_META_COLS))
+    meta = latest_version(metadata).select(*_META_COLS)
     return _score(prof.join(meta, DAY_KEY))
 
 

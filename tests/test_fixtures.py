@@ -290,3 +290,19 @@ def test_profile_survives_awkward_column_names(spark):
     assert (row["row_cnt"], row["distinct_cnt"], row["null_cnt"]) == (3, 2, 4)
     names = [r["column_name"] for r in P.missing_counts({"t": df}).orderBy("ordinal").collect()]
     assert names == ["a.b", "c`d", "e f"]
+
+
+def test_differing_copies_keep_the_greatest_whole_row(spark):
+    profile = spark.createDataFrame([("p", "t_x", 10, 10, 5, DAY)], PROFILE.column_names)
+    metadata = spark.createDataFrame(
+        [
+            ("p", "t_x", "b_owner", "false", 1, 0, 0, 0, MIDNIGHT, DAY),
+            ("p", "t_x", "a_owner", "false", 10, 0, 0, 0, MIDNIGHT, DAY),
+        ],
+        "project_name string, table_name string, owner string, partitioned string, cols_cnt int, "
+        "total_num_files bigint, total_file_size bigint, last_access_time bigint, last_update_time bigint, "
+        "statis_date string",
+    )
+    # The owner column comes first, so the copy with owner 'b_owner' (1 column) wins.
+    for scored in (Q.quality_scores(profile, metadata, DAY), Q.quality_backfill(profile, metadata)):
+        assert scored.first()["null_score"] == pytest.approx(0.5)
