@@ -306,3 +306,16 @@ def test_differing_copies_keep_the_greatest_whole_row(spark):
     # The owner column comes first, so the copy with owner 'b_owner' (1 column) wins.
     for scored in (Q.quality_scores(profile, metadata, DAY), Q.quality_backfill(profile, metadata)):
         assert scored.first()["null_score"] == pytest.approx(0.5)
+
+
+def test_differing_profile_copies_keep_the_greatest(spark):
+    profile = spark.createDataFrame(
+        [("p", "t_x", 10, 5, 9, DAY), ("p", "t_x", 10, 7, 0, DAY), ("p", "t_x", 9, 9, 9, DAY)],
+        PROFILE.column_names,
+    )
+    metadata = spark.createDataFrame(
+        [("p", "t_x", 1, MIDNIGHT, DAY)],
+        "project_name string, table_name string, cols_cnt int, last_update_time bigint, statis_date string",
+    )
+    row = Q.quality_scores(profile, metadata, DAY).first()
+    assert (row["uniq_score"], row["null_score"]) == (pytest.approx(0.7), pytest.approx(0.0))
