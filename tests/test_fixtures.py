@@ -319,3 +319,11 @@ def test_differing_profile_copies_keep_the_greatest(spark):
     )
     row = Q.quality_scores(profile, metadata, DAY).first()
     assert (row["uniq_score"], row["null_score"]) == (pytest.approx(0.7), pytest.approx(0.0))
+
+
+def test_distinct_rows_nan_equals_nan(spark):
+    df = spark.createDataFrame(
+        [(float("nan"), [1.0, float("nan")]), (float("nan"), [1.0, float("nan")]), (1.0, None)],
+        "x double, a array<double>",
+    )
+    assert P.distinct_row_counts({"t": df}).first()["distinct_cnt"] == 2
