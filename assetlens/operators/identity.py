@@ -126,7 +126,7 @@ def _numbered(
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1) if offsets else F.lit(0)
     rank = offset + F.col("_pos") + F.lit(1)
     numbered = placed.withColumn(
-        id_col, (F.lit(start_after).cast("decimal(38,0)") + rank).cast("decimal(38,0)").cast("string")
+        id_col, (F.lit(str(start_after)).cast("decimal(38,0)") + rank).cast("decimal(38,0)").cast("string")
     ).drop("_part", "_pos", "_flag", "_tie")
     return numbered, running, flagged
 

@@ -327,3 +327,11 @@ def test_distinct_rows_nan_equals_nan(spark):
         "x double, a array<double>",
     )
     assert P.distinct_row_counts({"t": df}).first()["distinct_cnt"] == 2
+
+
+def test_ids_beyond_64_bits(spark):
+    big = str(2**70)
+    master = spark.createDataFrame([person("a", oneid=big)], PEOPLE + ", oneid string")
+    staging = spark.createDataFrame([person("b")], PEOPLE)
+    out = {r["jmsfzh"]: r["oneid"] for r in I.refresh_identities(staging, master).collect()}
+    assert out == {"b": str(2**70 + 1)}
