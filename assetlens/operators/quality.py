@@ -278,3 +278,26 @@ def quality_regressions(quality: DataFrame, drop: float = REGRESSION_DROP) -> Da
     rows = with_prev.where(F.col("prev_date").isNotNull()).select(*KEY, "statis_date", "prev_date", F.inline(cells))
     worse = F.when(F.col("score") == "null_score", F.col("delta") >= F.lit(drop)).otherwise(F.col("delta") <= F.lit(-drop))
     return rows.where(worse)
+
+
+def owner_quality_summary(profile: DataFrame, metadata: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Per owner and day: scored tables and their mean quality scores.
+
+    Scores are the backfill's; each table's owner is the one of its
+    deduplicated metadata row that day. NULL and '' owners are groups of
+    their own. The owner join is on the day key, one row per table and day
+    on both sides.
+    """
+    scores = quality_backfill(profile, metadata, window_days)
+    owners = latest_version(metadata).select(*DAY_KEY, "owner")
+    return (
+        scores.join(owners, DAY_KEY)
+        .groupBy("owner", "statis_date")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("tables"),
+            F.avg("null_score").alias("avg_null_score"),
+            F.avg("uniq_score").alias("avg_uniq_score"),
+            F.avg("stab_score").alias("avg_stab_score"),
+            F.avg("time_score").alias("avg_time_score"),
+        )
+    )

@@ -318,3 +318,8 @@ def snapshot_date_parse_job(spark: SparkSession, data_dir: str, as_of: str | Non
 def quality_regressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score drops between each table's consecutive scored days, over the whole history."""
     return Q.quality_regressions(Q.quality_backfill(profile_history(spark, data_dir), metadata_history(spark, data_dir)))
+
+
+def owner_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean quality scores per table owner and day, over the whole stored history."""
+    return Q.owner_quality_summary(profile_history(spark, data_dir), metadata_history(spark, data_dir))

@@ -823,6 +823,17 @@ FROM md WHERE TRY_CAST(try_strptime(statis_date, '%Y-%m-%d') AS DATE) IS NOT NUL
 """
 )
 
+OWNER_QUALITY_SUMMARY_SQL = (
+    "WITH"
+    + _QUALITY_BACKFILL_CTE
+    + """
+SELECT m.owner, q.statis_date, count(*)::BIGINT AS tables, avg(q.null_score) AS avg_null_score,
+  avg(q.uniq_score) AS avg_uniq_score, avg(q.stab_score) AS avg_stab_score, avg(q.time_score) AS avg_time_score
+FROM quality q JOIN md m USING (project_name, table_name, statis_date)
+GROUP BY m.owner, q.statis_date
+"""
+)
+
 COLUMN_VALUE_ENTROPY_SQL = """
 WITH cells AS (
   SELECT column_name, value FROM person_staging UNPIVOT INCLUDE NULLS (
@@ -910,6 +921,7 @@ def reference_sql() -> dict[str, str]:
         "partition_gaps": PARTITION_GAPS_SQL,
         "snapshot_table_setup": SNAPSHOT_TABLE_SETUP_SQL,
         "quality_regressions": QUALITY_REGRESSIONS_SQL,
+        "owner_quality_summary": OWNER_QUALITY_SUMMARY_SQL,
         "table_row_counts": TABLE_ROW_COUNTS_SQL,
         "distinct_row_counts": DISTINCT_ROW_COUNTS_SQL,
     }
