@@ -137,15 +137,28 @@ def _share_name(c: str) -> str:
 
 
 def criterion_shares(
-    quality: DataFrame, group: Sequence[str] = ("project_name",), criteria: Sequence[str] = CRITERIA
+    quality: DataFrame,
+    group: Sequence[str] = ("project_name",),
+    criteria: Sequence[str] = CRITERIA,
+    denominator: str = "own",
 ) -> DataFrame:
-    """Each row's share of its group's total per criterion; NULL when the total is 0."""
+    """Each row's share of its group's total per criterion; NULL when the total is 0.
+
+    ``denominator="first"`` divides every criterion by the first one's total,
+    the historical mode.
+    """
+    if denominator not in ("own", "first"):
+        raise ValueError("denominator must be 'own' or 'first'")
     sums = criterion_sums(quality, group, criteria).select(*group, *[f"S_{c}" for c in criteria])
     rows = quality.join(sums, list(group))
+
+    def total(c: str) -> Column:
+        return F.col(f"S_{c}") if denominator == "own" else F.col(f"S_{criteria[0]}")
+
     return rows.select(
         "project_name",
         "table_name",
-        *[F.try_divide(_x(c), F.col(f"S_{c}")).alias(_share_name(c)) for c in criteria],
+        *[F.try_divide(_x(c), total(c)).alias(_share_name(c)) for c in criteria],
     )
 
 

@@ -335,3 +335,13 @@ def test_ids_beyond_64_bits(spark):
     staging = spark.createDataFrame([person("b")], PEOPLE)
     out = {r["jmsfzh"]: r["oneid"] for r in I.refresh_identities(staging, master).collect()}
     assert out == {"b": str(2**70 + 1)}
+
+
+def test_shares_in_both_modes(spark):
+    schema = "project_name string, table_name string, null_score double, stab_score double, uniq_score double, statis_date string"
+    df = spark.createDataFrame([("p", "a", 1.0, 2.0, 3.0, "d"), ("p", "b", 3.0, 4.0, 1.0, "d")], schema)
+    own = {r["table_name"]: r for r in V.criterion_shares(df).collect()}
+    first = {r["table_name"]: r for r in V.criterion_shares(df, denominator="first").collect()}
+    assert (own["a"]["p_null"], own["a"]["p_stab"], own["a"]["p_uniq"]) == pytest.approx((0.25, 1 / 3, 0.75))
+    assert (first["a"]["p_null"], first["a"]["p_stab"], first["a"]["p_uniq"]) == pytest.approx((0.25, 0.5, 0.75))
+    assert (first["b"]["p_null"], first["b"]["p_stab"], first["b"]["p_uniq"]) == pytest.approx((0.75, 1.0, 0.25))

@@ -25,6 +25,9 @@ READ_ONLY_JOBS = [
     assessment.top_value_assets_job,
     assessment.project_summary_job,
     assessment.day_changes_job,
+    assessment.quality_regressions_job,
+    assessment.owner_quality_job,
+    assessment.value_first_denominator_job,
     identity.known_merge_job,
     identity.duplicate_keys_job,
     identity.attribute_conflicts_job,
