@@ -13,6 +13,7 @@ the history rather than one job per day.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.dates import day_number
 from assetlens.functions.scores import (
+    DEFAULT_SUFFIX_CODES,
     declared_frequency,
     null_score,
     stability_score,
@@ -98,26 +100,32 @@ def _day_metadata(metadata: DataFrame, day: str) -> DataFrame:
     return latest_version(metadata.where(F.col("statis_date") == F.lit(check_date(day))))
 
 
-def _with_timeliness(metadata: DataFrame) -> DataFrame:
+def _with_timeliness(metadata: DataFrame, suffixes: Mapping[str, int] = DEFAULT_SUFFIX_CODES) -> DataFrame:
     lag = update_lag_days("last_update_time", F.col("statis_date"))
     return (
-        metadata.withColumn("freq", declared_frequency("table_name"))
+        metadata.withColumn("freq", declared_frequency("table_name", suffixes))
         .withColumn("act_freq", lag)
         .withColumn("band", timeliness_band("act_freq"))
         .withColumn("time_score", timeliness_score("band", "freq"))
     )
 
 
-def timeliness_scores(metadata: DataFrame, day: str) -> DataFrame:
-    """``project_name, table_name, freq, act_freq, time_score`` for the day's metadata rows."""
-    return _with_timeliness(_day_metadata(metadata, day)).select(
+def timeliness_scores(
+    metadata: DataFrame, day: str, suffixes: Mapping[str, int] = DEFAULT_SUFFIX_CODES
+) -> DataFrame:
+    """``project_name, table_name, freq, act_freq, time_score`` for the day's metadata rows.
+
+    ``suffixes`` maps name endings to rhythm codes (add ``{"_q": 50}`` for
+    quarterly tables); other names are code 80.
+    """
+    return _with_timeliness(_day_metadata(metadata, day), suffixes).select(
         *KEY, "freq", "act_freq", "time_score"
     )
 
 
-def stale_tables(metadata: DataFrame, day: str) -> DataFrame:
+def stale_tables(metadata: DataFrame, day: str, suffixes: Mapping[str, int] = DEFAULT_SUFFIX_CODES) -> DataFrame:
     """Tables whose update lag falls in a later band than their declared rhythm."""
-    scored = _with_timeliness(_day_metadata(metadata, day))
+    scored = _with_timeliness(_day_metadata(metadata, day), suffixes)
     return scored.where(F.col("band") > F.col("freq")).select(
         *KEY, "owner", "freq", "band", "act_freq"
     )
@@ -134,7 +142,7 @@ def completeness_uniqueness_scores(profile: DataFrame, metadata: DataFrame, day:
     )
 
 
-def _score(paired: DataFrame) -> DataFrame:
+def _score(paired: DataFrame, suffixes: Mapping[str, int] = DEFAULT_SUFFIX_CODES) -> DataFrame:
     """Quality columns from paired rows carrying history ``mean`` and ``stddev``."""
     lag = update_lag_days("last_update_time", F.col("statis_date"))
     band = timeliness_band(lag)
@@ -143,7 +151,7 @@ def _score(paired: DataFrame) -> DataFrame:
         null_score("null_cnt", "row_cnt", "cols_cnt").alias("null_score"),
         uniqueness_score("distinct_cnt", "row_cnt").alias("uniq_score"),
         stability_score("stddev", "mean").alias("stab_score"),
-        timeliness_score(band, declared_frequency("table_name")).alias("time_score"),
+        timeliness_score(band, declared_frequency("table_name", suffixes)).alias("time_score"),
         "statis_date",
     )
 
@@ -157,6 +165,7 @@ def quality_scores(
     metadata: DataFrame,
     day: str,
     window_days: int | None = DEFAULT_WINDOW_DAYS,
+    suffixes: Mapping[str, int] = DEFAULT_SUFFIX_CODES,
 ) -> DataFrame:
     """The quality snapshot of ``day``.
 
@@ -174,7 +183,7 @@ def quality_scores(
     )
     # Copies are compared as whole rows before the scored columns are taken.
     meta = _day_metadata(metadata, day).select(*_META_COLS)
-    return _score(prof.join(meta, DAY_KEY))
+    return _score(prof.join(meta, DAY_KEY), suffixes)
 
 
 def quality_scores_all_history(profile: DataFrame, metadata: DataFrame, day: str) -> DataFrame:
@@ -183,7 +192,10 @@ def quality_scores_all_history(profile: DataFrame, metadata: DataFrame, day: str
 
 
 def quality_backfill(
-    profile: DataFrame, metadata: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
+    profile: DataFrame,
+    metadata: DataFrame,
+    window_days: int = DEFAULT_WINDOW_DAYS,
+    suffixes: Mapping[str, int] = DEFAULT_SUFFIX_CODES,
 ) -> DataFrame:
     """Quality scores of every day that has metadata, each with its own trailing window.
 
@@ -198,7 +210,7 @@ def quality_backfill(
         "stddev", F.stddev_pop(F.col("row_cnt").cast("double")).over(trailing)
     )
     meta = latest_version(metadata).select(*_META_COLS)
-    return _score(prof.join(meta, DAY_KEY))
+    return _score(prof.join(meta, DAY_KEY), suffixes)
 
 
 def unpaired_snapshot_tables(profile: DataFrame, metadata: DataFrame, day: str) -> DataFrame:

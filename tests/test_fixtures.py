@@ -345,3 +345,14 @@ def test_shares_in_both_modes(spark):
     assert (own["a"]["p_null"], own["a"]["p_stab"], own["a"]["p_uniq"]) == pytest.approx((0.25, 1 / 3, 0.75))
     assert (first["a"]["p_null"], first["a"]["p_stab"], first["a"]["p_uniq"]) == pytest.approx((0.25, 0.5, 0.75))
     assert (first["b"]["p_null"], first["b"]["p_stab"], first["b"]["p_uniq"]) == pytest.approx((0.75, 1.0, 0.25))
+
+
+def test_callers_may_add_rhythm_suffixes(spark):
+    metadata = spark.createDataFrame(
+        [("p", "sales_q", 1, MIDNIGHT - 60 * 86400, DAY)],
+        "project_name string, table_name string, cols_cnt int, last_update_time bigint, statis_date string",
+    )
+    default = Q.timeliness_scores(metadata, DAY).first()
+    quarterly = Q.timeliness_scores(metadata, DAY, suffixes={"_d": 10, "_w": 20, "_m": 30, "_q": 50}).first()
+    assert (default["freq"], default["time_score"]) == (80, pytest.approx(1.3))
+    assert (quarterly["freq"], quarterly["time_score"]) == (50, pytest.approx(1.0))
