@@ -94,16 +94,16 @@ def _numbered(
     df: DataFrame, order: Sequence[Column], start_after: int, id_col: str, flag: Column
 ) -> tuple[DataFrame, int, int]:
     """Rows numbered in ``order`` after ``start_after``, with how many rows and how many flagged."""
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     # Identical rows may take their consecutive ids in any order, so a unique
     # tie-breaker lets range partitioning split a large group of identical
-    # rows across tasks; the checkpoint then fixes the order once.
+    # rows across tasks; the checkpoint then fixes the order once. No range
+    # count is given, so adaptive execution may merge neighbouring small
+    # ranges, which keeps them in order.
     full_order = [*order, F.col("_tie").asc()]
     ranged = materialize(
         df.withColumn("_flag", flag)
         .withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(parts, *full_order)
+        .repartitionByRange(*full_order)
         .sortWithinPartitions(*full_order)
     )
     placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(

@@ -75,10 +75,18 @@ def test_identical_rows_spread_when_numbered(spark):
     same = spark.range(1000).selectExpr(
         "CAST(NULL AS STRING)", "'same'", "NULL", "NULL", "NULL", "NULL", "NULL", "NULL"
     ).toDF(*distinct.columns)
-    numbered = assign_ids(distinct.unionByName(same), 100)
-    ids = sorted(int(r["oneid"]) for r in numbered.collect())
-    assert ids == list(range(101, 3101))
-    same_ids = sorted(int(r["oneid"]) for r in numbered.where("sjhm = 'same'").collect())
-    assert same_ids == list(range(same_ids[0], same_ids[0] + 1000))
-    parts = numbered.where("sjhm = 'same'").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert parts > 1
+    # Small ranges are normally merged by adaptive execution; keep them apart
+    # here so the split of the identical group is visible.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        numbered = assign_ids(distinct.unionByName(same), 100)
+        ids = sorted(int(r["oneid"]) for r in numbered.collect())
+        assert ids == list(range(101, 3101))
+        same_ids = sorted(int(r["oneid"]) for r in numbered.where("sjhm = 'same'").collect())
+        assert same_ids == list(range(same_ids[0], same_ids[0] + 1000))
+        parts = numbered.where("sjhm = 'same'").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert parts > 1
+    finally:
+        spark.conf.set(key, before)
