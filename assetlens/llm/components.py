@@ -1,0 +1,38 @@
+"""Connected components of a graph kept as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assetlens.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, from edges ``a``, ``b``.
+
+    Alternating large-star and small-star steps hang every node under smaller
+    ones until only stars remain. Each step is a minimum per node, combined
+    before the shuffle, and a join; no task ever holds a whole neighbourhood.
+    A node whose only edge is a loop is its own root.
+    """
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    edges = materialize(
+        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    )
+    seen = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        large = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = materialize(large.filter("a != b").distinct())
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        edges = materialize(small.filter("a != b").distinct())
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen:
+            break
+        seen = state
+    return nodes.join(edges.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root")
+    )

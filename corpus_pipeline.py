@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assetlens.llm import packing, quality_rules
+from assetlens.llm import decontamination, packing, pseudonyms, quality_rules, similarity
 from assetlens.session import scratch_path
 
 
@@ -21,6 +21,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_rules.keep_good_documents(docs)
 
 
+def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of similar ones."""
+    return similarity.keep_one_of_each_group(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that copy no item of the ``benchmark`` table."""
+    return decontamination.drop_leaking_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents with pseudonyms for personal data.
+
+    The key comes from the session setting ``spark.assetlens.pseudonym.key``.
+    """
+    return pseudonyms.pseudonymize_documents(docs, spark.conf.get("spark.assetlens.pseudonym.key", "assetlens"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of all documents with their places in training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -28,6 +46,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good),
+    ("similar documents", keep_distinct),
+    ("benchmark leaks", drop_leaks),
+    ("private data", hide_private_data),
     ("packing", pack),
 ]
 
