@@ -92,7 +92,7 @@ def text_measures(docs: DataFrame, keep: list[Column], text: str = "text") -> Da
     hashed = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
     kept = [c for c in split.columns if c not in ("_body", "_words", "_lines")]
     body = F.col("_body")
-    return split.select(
+    measured = split.select(
         *kept,
         F.size(words).cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -101,7 +101,13 @@ def text_measures(docs: DataFrame, keep: list[Column], text: str = "text") -> Da
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         hashed.alias("_windows"),
-    ).withColumn("n_repeat_words", _repeated_words(F.col("_windows")).cast("long")).drop("_windows")
+    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines"]
+    repeats = _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words")
+    # a generated row keeps later filters from being moved below and evaluating the measures many times
+    return measured.select(
+        *kept, F.explode_outer(F.array(F.struct(*counts, repeats))).alias("_measures")
+    ).select(*kept, "_measures.*")
 
 
 def base_failed() -> Column:
