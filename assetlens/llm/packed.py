@@ -17,12 +17,14 @@ from assetlens.llm.hashing import mix
 
 #: Entries sorted by one task.
 ENTRIES_PER_TASK = 4_000_000
+#: Pieces that make up an average part.
+CUTS = 8
 SCHEMA = "part int, entries binary"
 
 
 def deal(key: np.ndarray, values: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One binary row per part with the entries ``(key, *values)`` that belong there."""
-    part = (mix(key.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    """A few binary rows with the entries ``(key, *values)``, cut finer than ``parts`` so that parts come out even."""
+    part = (mix(key.view(np.uint64)) % np.uint64(parts * CUTS)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     entries = np.stack([key.view(np.int64), *values], 1).astype(np.int64)[order]
     found, starts = np.unique(part[order], return_index=True)

@@ -28,6 +28,12 @@ LENGTH = 400
 FIRST = 100
 #: Starts ranked at once; bounds memory for texts of any length.
 SEGMENT = 1 << 19
+RANKED = ["text_hash", "rank", "whole", "low", "high", "n"]
+REPEATED = ["text_hash", "whole", "low", "high", "times", "kinds", "sample"]
+#: Low bits of a stretch's name give way to the offset of a start within it.
+OFFSET_BITS = 9
+#: Bits of the map that tells which texts may be concerned; 2 MB at any size of the corpus.
+MAP_BITS = 1 << 24
 #: Low bits of a rank that hold its place, so that ties go to the first.
 PLACE_BITS = np.uint64(20)
 
@@ -61,7 +67,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
         high = np.append(low[1:], len(chosen)) - 1
         position = chosen[low]
         whole = part_hashes(part, low, high + LENGTH)
-        whole = mix(whole + (position - low).astype(np.uint64))
+        whole = mix(whole + (position - low).astype(np.uint64)) >> np.uint64(OFFSET_BITS) << np.uint64(OFFSET_BITS)
         found.append((ranks[position].view(np.int64), whole.view(np.int64), low + at, high + at))
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
 
@@ -73,16 +79,43 @@ def _bytes_of(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in text_groups(batches):
-        columns, texts = [], []
-        for i, data in enumerate(_bytes_of(group.column("text"))):
-            columns.append(stretches(data))
-            texts.append(np.full(len(columns[-1][0]), i))
-        rank, whole, low, high = (np.concatenate(c) for c in zip(*columns))
-        text = group.column("text_hash").take(pa.array(np.concatenate(texts).astype(np.int64)))
-        yield pa.RecordBatch.from_arrays(
-            [text, pa.array(rank), pa.array(whole), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
-            names=["text_hash", "rank", "whole", "low", "high"],
-        )
+        # copies of a text give equal rows, so each is ranked once and counted
+        hashes, first, copies = np.unique(group.column("text_hash").to_numpy(), return_index=True, return_counts=True)
+        found = [stretches(data) for data in _bytes_of(group.column("text").take(pa.array(first)))]
+        sizes = [len(f[0]) for f in found]
+        columns = [np.repeat(hashes, sizes), *[np.concatenate(c) for c in zip(*found)], np.repeat(copies, sizes)]
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=RANKED)
+
+
+def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a sorted table begins another combination of values."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for c in columns:
+        changed[1:] |= c[1:] != c[:-1]
+    return changed
+
+
+def _repeated_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches whose rank is not alone, out of all rows of some ranks.
+
+    ``times`` counts the equal stretches, ``kinds`` the different ones of the
+    same rank, and ``sample`` marks one of each kind.
+    """
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    text, rank, whole, low, high, n = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
+    order = np.lexsort((low, text, whole, rank))
+    text, rank, whole, low, high, n = (c[order] for c in (text, rank, whole, low, high, n))
+    new_rank = _first_of_runs(rank)
+    sample = _first_of_runs(rank, whole)
+    spread = lambda values, starts: np.repeat(np.add.reduceat(values, np.flatnonzero(starts)), np.diff(np.append(np.flatnonzero(starts), len(starts))))
+    times, kinds = spread(n, sample), spread(sample.astype(np.int64), new_rank)
+    kept = (spread(n, new_rank) > 1) & _first_of_runs(rank, whole, text, low)
+    columns = [c[kept] for c in (text, whole, low, high, times, kinds, sample)]
+    table = pa.table([pa.array(c) for c in columns], names=REPEATED)
+    yield from table.to_batches(max_chunksize=100_000)
 
 
 def _starts(parts: int):
@@ -90,15 +123,16 @@ def _starts(parts: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in text_groups(batches, limit=1 << 20):
-            ranks, wholes, offsets = [], [], []
+            ranks, names = [], []
+            # the join has put copies of a text side by side
+            group = group.take(pa.array(np.unique(group.column("text_hash").to_numpy(), return_index=True)[1]))
             for data, runs in zip(_bytes_of(group.column("text")), group.column("runs").to_pylist()):
                 for run in runs:
                     part = data[run["low"] : run["high"] + LENGTH]
                     starts = np.arange(run["high"] - run["low"] + 1)
                     ranks.append(part_hashes(part, starts, starts + LENGTH))
-                    wholes.append(np.full(len(starts), run["whole"]))
-                    offsets.append(starts)
-            yield deal(np.concatenate(ranks), [np.concatenate(wholes), np.concatenate(offsets)], parts)
+                    names.append(run["whole"] | starts)
+            yield deal(np.concatenate(ranks), [np.concatenate(names)], parts)
 
     return run
 
@@ -134,39 +168,55 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    long_enough = docs.filter(F.octet_length("text") >= LENGTH)
-    ranked = long_enough.select("text", "text_hash").mapInArrow(
-        _stretches, "text_hash long, rank long, whole long, low int, high int"
+    ranked = docs.filter(F.octet_length("text") >= LENGTH).select("text", "text_hash").mapInArrow(
+        _stretches, ", ".join(f"{name} long" for name in RANKED)
     )
-    # copies of a text give equal rows, which are counted and kept once
-    ranked = materialize(ranked.groupBy("text_hash", "rank", "whole", "low", "high").agg(F.count("*").alias("n")))
-    by_stretch = ranked.groupBy("rank", "whole").agg(
-        F.sum("n").alias("n"), F.min(F.struct("text_hash", "low", "high")).alias("at")
-    )
-    by_stretch = materialize(by_stretch.join(by_stretch.groupBy("rank").agg(F.count("*").alias("kinds")), "rank").filter("n > 1 or kinds > 1"))
+    repeated = materialize(ranked.repartition("rank").mapInArrow(
+        _repeated_stretches, ", ".join(f"{name} long" for name in REPEATED[:-1]) + ", sample boolean"
+    ))
 
-    unclear = by_stretch.filter("kinds > 1").select("whole", "at.*")
+    unclear = repeated.filter("kinds > 1 and sample")
     total = unclear.agg(F.sum(F.col("high") - F.col("low") + 1)).first()[0] or 0
     parts = max(1, -(-total // ENTRIES_PER_TASK))
     runs = unclear.groupBy("text_hash").agg(F.collect_list(F.struct("whole", "low", "high")).alias("runs"))
-    one_copy = docs.groupBy("text_hash").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id")["doc_id"]).alias("id"))
-    one_copy = runs.join(one_copy, "text_hash").select(F.col("text_hash").alias("hash"), "id", "runs")
-    same = (docs["text_hash"] == one_copy["hash"]) & docs["doc_id"].eqNullSafe(one_copy["id"])
-    starts = docs.join(one_copy, same).select("text", "runs").mapInArrow(_starts(parts), SCHEMA)
-    again = repeated_keys(starts, parts, ["rank", "whole", "offset"])
-    partly = again.groupBy("whole").agg(F.sort_array(F.collect_set(F.col("offset").cast("int"))).alias("offsets"))
-
-    entirely = by_stretch.filter("n > 1").select("whole").distinct().withColumn("entirely", F.lit(True))
-    verdicts = entirely.join(partly, "whole", "full").select(
-        "whole", F.when(F.col("entirely").isNull(), F.col("offsets")).alias("offsets")
+    # a copy that is ranked again gives equal entries, which count once
+    starts = _concerned(docs, runs, True).join(runs, "text_hash").select("text", "text_hash", "runs").mapInArrow(
+        _starts(parts), SCHEMA
+    )
+    again = repeated_keys(starts, parts, ["rank", "name"])
+    offset = (1 << OFFSET_BITS) - 1
+    partly = again.groupBy(F.col("name").bitwiseAND(~offset).alias("whole")).agg(
+        F.sort_array(F.collect_set(F.col("name").bitwiseAND(offset).cast("int"))).alias("offsets")
     )
-    removed = ranked.join(verdicts, "whole").groupBy("text_hash").agg(
-        F.collect_list(F.struct("low", "high", "offsets")).alias("runs")
+    runs = lambda df: df.select("text_hash", F.struct("low", "high", "offsets").alias("run"))
+    removed = runs(repeated.filter("times > 1").withColumn("offsets", F.lit(None).cast("array<int>"))).unionByName(
+        runs(repeated.filter("times = 1").join(partly, "whole"))
+    )
+    removed = materialize(removed.groupBy("text_hash").agg(F.collect_list("run").alias("runs")))
+    none = F.lit(None).cast(removed.schema["runs"].dataType)
+    columns = ["doc_id", "text", "runs"]
+    marked = _concerned(docs, removed, True).join(removed, "text_hash", "left").select(columns).unionByName(
+        _concerned(docs, removed, False).withColumn("runs", none).select(columns)
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(removed, "text_hash", "left").select("doc_id", "text", "runs").mapInArrow(
-        _remove, f"doc_id {kind}, kept binary, n_removed long, n_spans long"
+    return marked.mapInArrow(_remove, f"doc_id {kind}, kept binary, n_removed long, n_spans long")
+
+
+def _concerned(docs: DataFrame, texts: DataFrame, wanted: bool) -> DataFrame:
+    """The documents whose text may be among ``texts``, or the others, without moving any text.
+
+    A bitmap of fixed size tells them apart. Some documents are taken for
+    concerned though they are not; the join that follows decides.
+    """
+    place = F.pmod("text_hash", F.lit(MAP_BITS))
+    maps = texts.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1, F.lit(False))
+    joined = docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "bucket", "left")
+    return joined.filter(is_set if wanted else ~is_set).select(docs.columns)
 
 
 def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
