@@ -60,7 +60,11 @@ def _entropy(c: str, denominator: str, first: str) -> Column:
         defined = s0 > 0
     else:
         raise ValueError("denominator must be 'own' or 'first'")
-    return F.when(defined & (n > 1), -plogp / F.log(n)).otherwise(F.lit(1.0))
+    entropy = -plogp / F.log(n)
+    if denominator == "own":
+        # shares of one total: rounding alone can lead out of [0, 1]
+        entropy = F.greatest(F.lit(0.0), F.least(F.lit(1.0), entropy))
+    return F.when(defined & (n > 1), entropy).otherwise(F.lit(1.0))
 
 
 def entropies(

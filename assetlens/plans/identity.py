@@ -71,7 +71,8 @@ def refresh_master(store: SnapshotStore, staging: DataFrame, keep_absent: bool =
 
 def _refresh_job(spark: SparkSession, data_dir: str, keep_absent: bool, store: SnapshotStore | None) -> DataFrame:
     store = store or default_store(spark)
-    seed_master(store, person_master(spark, data_dir))
+    if store.read(MASTER).isEmpty():  # later runs go on from the stored master and its ids
+        seed_master(store, person_master(spark, data_dir))
     return refresh_master(store, person_staging(spark, data_dir), keep_absent=keep_absent)
 
 

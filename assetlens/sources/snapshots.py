@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.session import scratch_path
+
 _DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _PARTITION_VALUE = re.compile(r"[A-Za-z0-9_\-]+")
@@ -167,8 +169,8 @@ class SnapshotStore:
     def write_day(self, spec: TableSpec, df: DataFrame, day: str) -> None:
         """Replace the rows of ``day`` and leave every other day as it was.
 
-        The static partition clause makes Spark write the new files aside and
-        swap the one partition at commit, so a failed run leaves the old day.
+        The new rows are first computed and stored aside, so a run that fails
+        while computing them leaves the old day.
         """
         self.write_partition(spec, df, check_date(day))
 
@@ -180,12 +182,23 @@ class SnapshotStore:
         rows = df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns if c != spec.partition_by])
         # Run through the frame's own session: a micro-batch frame belongs to
         # a clone of the session that started the stream.
+        rows = self._stored_aside(rows, spec.name)
         rows.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (`{spec.partition_by}` = '{value}') "
             "SELECT * FROM {rows}",
             rows=rows,
         )
 
+    def _stored_aside(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` read back from a complete copy.
+
+        An overwrite deletes the old files before it runs the query behind the
+        new ones; from a finished copy that query only moves stored rows.
+        """
+        path = scratch_path(self.spark, f"{name}-new")
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def partition_values(self, spec: TableSpec) -> list[str]:
         """Values of the stored partitions, from the catalog alone."""
         table = self.ensure(spec)
@@ -247,11 +260,13 @@ class SnapshotStore:
     def overwrite(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Replace a whole table with ``df``, which must not read the table itself.
 
-        Spark writes the new files aside and swaps them in at commit; it
-        refuses a frame that reads the table, for which :meth:`replace` exists.
+        The new rows are first computed and stored aside, so a run that fails
+        while computing them leaves the old contents. For a frame that reads
+        the table itself, :meth:`replace` exists.
         """
         table = self.ensure(spec)
         rows = df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns])
+        rows = self._stored_aside(rows, spec.name)
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {{rows}}", rows=rows)
         return self.spark.table(f"{self.database}.{spec.name}")
 

@@ -22,7 +22,7 @@ def duck(data_dir):
 
 def test_lists_every_table(spark, sf001):
     names = list_tables(spark, sf001)
-    assert len(names) == 20 and "catalog_lines" in names and "conversations" in names
+    assert len(names) == len([n for n in os.listdir(sf001) if n.endswith(".parquet")]) and "catalog_lines" in names and "conversations" in names
 
 
 def test_profile_snapshot_counts(spark, sf001, store):
@@ -104,5 +104,18 @@ def test_fingerprint_distinct_equals_exact(spark, odd):
 
 
 def test_scan_tables_pattern_and_exclude(spark, sf0001):
-    assert sorted(scan_tables(spark, sf0001, pattern="person_*")) == ["person_master", "person_staging"]
+    assert sorted(scan_tables(spark, sf0001, pattern="person_*")) == ["person_bulk_load", "person_master", "person_staging"]
     assert "region" not in scan_tables(spark, sf0001, exclude=("region",))
+
+
+def test_estimates_tell_nulls_and_empty_texts_apart(spark):
+    from assetlens.operators.profile import approx_column_distincts, approx_distinct_rows, profile_table
+
+    texts = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "t string")
+    assert round(approx_column_distincts({"x": texts}).first()["approx_distinct"]) == 3
+    swapped = spark.createDataFrame(
+        [("a", None, [1, 2], [3]), (None, "a", [1, 2], [3]), ("a", None, [1], [2, 3]), ("a", None, None, [3])],
+        "a string, b string, c array<int>, d array<int>",
+    )
+    assert round(approx_distinct_rows({"x": swapped}).first()["approx_distinct"]) == 4
+    assert profile_table(swapped, "x", distinct="fingerprint").first()["distinct_cnt"] == 4

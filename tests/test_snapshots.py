@@ -51,3 +51,17 @@ def test_new_stores_do_not_share_folders(spark):
     a, b = new_store(spark, root), new_store(spark, root)
     assert a.database != b.database and a.location != b.location
     assert os.path.basename(a.location) == a.database
+
+
+def test_failed_writes_keep_the_old_rows(spark, store):
+    store.write_day(PROFILE, rows(spark, 3), "2024-03-01")
+    store.overwrite(PEOPLE, spark.createDataFrame([("a", 1)], "k string, v long"))
+    failing = rows(spark, 4).selectExpr("project_name", "table_name", "bigint(raise_error('stopped')) AS row_cnt", "distinct_cnt", "null_cnt")
+    with pytest.raises(Exception, match="stopped"):
+        store.write_day(PROFILE, failing, "2024-03-01")
+    with pytest.raises(Exception, match="stopped"):
+        store.overwrite(PEOPLE, failing.selectExpr("table_name AS k", "row_cnt AS v"))
+    assert [r["row_cnt"] for r in store.read_day(PROFILE, "2024-03-01").collect()] == [3]
+    assert [tuple(r) for r in store.read(PEOPLE).collect()] == [("a", 1)]
+    store.write_day(PROFILE, rows(spark, 4).filter("false"), "2024-03-01")
+    assert store.read_day(PROFILE, "2024-03-01").count() == 0
