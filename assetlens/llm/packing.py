@@ -134,9 +134,13 @@ def _pack_partitions(pieces: DataFrame, capacity: int, first_id: int, last: bool
         lengths = table.column("length").to_numpy().astype(np.int64)
         sequence, offset, opened = best_fit_decreasing(lengths, capacity)
         settled = np.ones(opened, bool)
-        if not last and opened > fewest_sequences(lengths, capacity):
+        if not last:
             free = capacity - np.bincount(sequence, lengths, minlength=opened)
-            settled = free <= capacity * WELL_FILLED
+            if opened > fewest_sequences(lengths, capacity):
+                settled = free <= capacity * WELL_FILLED
+            else:
+                # no fewer sequences hold this partition, but the rest of its emptiest one may serve others
+                settled[np.argmax(free)] = free.max() <= capacity * WELL_FILLED
         ids = first_id + (TaskContext.get().partitionId() << 32) + sequence
         for name, values in (("sequence_id", ids), ("offset", offset), ("settled", settled[sequence])):
             table = table.append_column(name, pa.array(values))
