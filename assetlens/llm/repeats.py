@@ -29,7 +29,6 @@ FIRST = 100
 #: Starts ranked at once; bounds memory for texts of any length.
 SEGMENT = 1 << 19
 RANKED = ["text_hash", "rank", "whole", "low", "high", "n"]
-REPEATED = ["text_hash", "whole", "low", "high", "times", "kinds", "sample"]
 #: Low bits of a stretch's name give way to the offset of a start within it.
 OFFSET_BITS = 9
 #: Bits of the map that tells which texts may be concerned; 2 MB at any size of the corpus.
@@ -87,35 +86,21 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=RANKED)
 
 
-def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
-    """Where a sorted table begins another combination of values."""
-    changed = np.zeros(len(columns[0]), bool)
-    changed[:1] = True
-    for c in columns:
-        changed[1:] |= c[1:] != c[:-1]
-    return changed
+def repeated_stretches(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches whose rank is not alone, and the different stretches of each rank that has several.
 
-
-def _repeated_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches whose rank is not alone, out of all rows of some ranks.
-
-    ``times`` counts the equal stretches, ``kinds`` the different ones of the
-    same rank, and ``sample`` marks one of each kind.
+    The first result has one row per place, with ``mixed`` for ranks of several
+    stretches; the second has one place of each such stretch, with ``times``,
+    how often it occurs. Counts are combined before each shuffle, and the joins
+    need no two rows of a rank together, so a very common passage can be split.
     """
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    text, rank, whole, low, high, n = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
-    order = np.lexsort((low, text, whole, rank))
-    text, rank, whole, low, high, n = (c[order] for c in (text, rank, whole, low, high, n))
-    new_rank = _first_of_runs(rank)
-    sample = _first_of_runs(rank, whole)
-    spread = lambda values, starts: np.repeat(np.add.reduceat(values, np.flatnonzero(starts)), np.diff(np.append(np.flatnonzero(starts), len(starts))))
-    times, kinds = spread(n, sample), spread(sample.astype(np.int64), new_rank)
-    kept = (spread(n, new_rank) > 1) & _first_of_runs(rank, whole, text, low)
-    columns = [c[kept] for c in (text, whole, low, high, times, kinds, sample)]
-    table = pa.table([pa.array(c) for c in columns], names=REPEATED)
-    yield from table.to_batches(max_chunksize=100_000)
+    ranks = ranked.groupBy("rank").agg(F.sum("n").alias("total"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    ranks = ranks.filter("total > 1").select("rank", "mixed")
+    places = materialize(ranked.join(ranks, "rank").select("text_hash", "whole", "low", "high", "n", "mixed"))
+    kinds = places.filter("mixed").groupBy("whole").agg(
+        F.sum("n").alias("times"), F.min(F.struct("text_hash", "low", "high")).alias("place")
+    )
+    return places, materialize(kinds.select("whole", "times", "place.*"))
 
 
 def _starts(parts: int):
@@ -171,11 +156,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranked = docs.filter(F.octet_length("text") >= LENGTH).select("text", "text_hash").mapInArrow(
         _stretches, ", ".join(f"{name} long" for name in RANKED)
     )
-    repeated = materialize(ranked.repartition("rank").mapInArrow(
-        _repeated_stretches, ", ".join(f"{name} long" for name in REPEATED[:-1]) + ", sample boolean"
-    ))
-
-    unclear = repeated.filter("kinds > 1 and sample")
+    places, unclear = repeated_stretches(materialize(ranked))
     total = unclear.agg(F.sum(F.col("high") - F.col("low") + 1)).first()[0] or 0
     parts = max(1, -(-total // ENTRIES_PER_TASK))
     runs = unclear.groupBy("text_hash").agg(F.collect_list(F.struct("whole", "low", "high")).alias("runs"))
@@ -188,11 +169,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     partly = again.groupBy(F.col("name").bitwiseAND(~offset).alias("whole")).agg(
         F.sort_array(F.collect_set(F.col("name").bitwiseAND(offset).cast("int"))).alias("offsets")
     )
-    runs = lambda df: df.select("text_hash", F.struct("low", "high", "offsets").alias("run"))
-    removed = runs(repeated.filter("times > 1").withColumn("offsets", F.lit(None).cast("array<int>"))).unionByName(
-        runs(repeated.filter("times = 1").join(partly, "whole"))
+    whole = F.lit(None).cast("array<int>").alias("offsets")
+    known = unclear.filter("times > 1").select("whole", whole).unionByName(
+        partly.join(unclear.filter("times = 1").select("whole"), "whole")
+    )
+    stretch = ["text_hash", "low", "high", "offsets"]
+    removed = places.filter("not mixed").select("text_hash", "low", "high", whole).unionByName(
+        places.filter("mixed").join(known, "whole").select(stretch)
     )
-    removed = materialize(removed.groupBy("text_hash").agg(F.collect_list("run").alias("runs")))
+    # copies of a text have brought equal rows
+    removed = removed.dropDuplicates(["text_hash", "low", "high"])
+    removed = materialize(removed.groupBy("text_hash").agg(F.collect_list(F.struct(stretch[1:])).alias("runs")))
     none = F.lit(None).cast(removed.schema["runs"].dataType)
     columns = ["doc_id", "text", "runs"]
     marked = _concerned(docs, removed, True).join(removed, "text_hash", "left").select(columns).unionByName(
