@@ -95,7 +95,7 @@ def repeated_stretches(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
     need no two rows of a rank together, so a very common passage can be split.
     """
     ranks = ranked.groupBy("rank").agg(F.sum("n").alias("total"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    ranks = ranks.filter("total > 1").select("rank", "mixed")
+    ranks = materialize(ranks.filter("total > 1").select("rank", "mixed"))
     places = materialize(ranked.join(ranks, "rank").select("text_hash", "whole", "low", "high", "n", "mixed"))
     kinds = places.filter("mixed").groupBy("whole").agg(
         F.sum("n").alias("times"), F.min(F.struct("text_hash", "low", "high")).alias("place")
