@@ -176,6 +176,31 @@ def id_bounds(master: DataFrame, key: str = KEY, id_col: str = ID) -> tuple[int,
     return int(row["all"] or 0), int(row["keyed"] or 0)
 
 
+def _joined_people(
+    staging: DataFrame, master: DataFrame, keep_absent: bool, key: str, attrs: Sequence[str], id_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """People in need of an id, and master rows with their new values and old ids.
+
+    Staging is aggregated once and the master joined once; the stored result
+    is then split, since the ids of new people depend on how many there are.
+    """
+    staged = stage_entities(staging, key, attrs)
+    staged = staged.select(F.col(key).alias("_staged"), *[F.col(a).alias(f"_new_{a}") for a in attrs])
+    keyed = master.where(F.col(key).isNotNull())
+    joined = keyed.join(staged, keyed[key] == staged["_staged"], "full" if keep_absent else "right")
+    people = materialize(
+        joined.select(
+            F.coalesce(keyed[key], "_staged").alias(key),
+            *[F.coalesce(F.col(f"_new_{a}"), keyed[a]).alias(a) for a in attrs],
+            keyed[id_col],
+            keyed[key].isNull().alias("_unknown"),
+        )
+    )
+    nameless = staging.where(F.col(key).isNull()).select(key, *attrs)
+    fresh = people.where("_unknown").select(key, *attrs).unionByName(nameless)
+    return fresh, people.where("not _unknown").select(key, *attrs, id_col)
+
+
 def refresh_step(
     staging: DataFrame,
     master: DataFrame,
@@ -194,13 +219,10 @@ def refresh_step(
     rows, the last id given to a new key, or the keyed bound.
     """
     top, keyed_top = bounds
-    staged = stage_entities(staging, key, attrs)
-    known = merge_known_entities(staged, master, key, attrs, id_col)
-    fresh, given, keyed = assign_ids_counted(new_entities(staged, staging, master, key, attrs), top, key, attrs, id_col)
-    absent = master.where(F.col(key).isNotNull()).join(staged.select(key), key, "left_anti")
-    out = fresh.unionByName(known).unionByName(absent.select(key, *attrs, id_col))
+    fresh, known = _joined_people(staging, master, True, key, attrs, id_col)
+    fresh, given, keyed = assign_ids_counted(fresh, top, key, attrs, id_col)
     next_bounds = (top + given if given else keyed_top, top + keyed if keyed else keyed_top)
-    return out, next_bounds
+    return fresh.unionByName(known), next_bounds
 
 
 def refresh_identities(
@@ -219,15 +241,9 @@ def refresh_identities(
     ``keep_absent=True`` (a partial extract). ``start_after`` overrides the
     largest id (to keep retired ids from returning).
     """
-    staged = stage_entities(staging, key, attrs)
-    known = merge_known_entities(staged, master, key, attrs, id_col)
+    fresh, known = _joined_people(staging, master, keep_absent, key, attrs, id_col)
     first = largest_id(master, id_col) if start_after is None else start_after
-    fresh = assign_ids(new_entities(staged, staging, master, key, attrs), first, key, attrs, id_col)
-    out = fresh.unionByName(known)
-    if keep_absent:
-        absent = master.where(F.col(key).isNotNull()).join(staged.select(key), key, "left_anti")
-        out = out.unionByName(absent.select(key, *attrs, id_col))
-    return out
+    return assign_ids(fresh, first, key, attrs, id_col).unionByName(known)
 
 
 def _unpivot(df: DataFrame, keep: Sequence[str], attrs: Sequence[str], value: str = "value") -> DataFrame:

@@ -126,9 +126,14 @@ def apply_steps(
 
 
 def load_days(staging: DataFrame) -> list[str]:
-    """Distinct load days of an extract, oldest first (one short string per day)."""
-    days = sorted(r[0] for r in staging.select("load_date").distinct().collect() if r[0] is not None)
-    return [check_date(d) for d in days]
+    """Distinct load days of an extract, oldest first (one short string per day).
+
+    Rows without a load day have no place in the order and raise an error.
+    """
+    days = [r[0] for r in staging.select("load_date").distinct().collect()]
+    if None in days:
+        raise ValueError("staging holds rows without a load_date, which cannot be applied in order")
+    return [check_date(d) for d in sorted(days)]
 
 
 def apply_load_dates(store: SnapshotStore, staging: DataFrame, initial_master: DataFrame) -> DataFrame:

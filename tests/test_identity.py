@@ -73,3 +73,16 @@ def test_ids_do_not_depend_on_partitioning(spark, sf0001):
     a = as_rows(I.refresh_identities(staging.repartition(1), master))
     b = as_rows(I.refresh_identities(staging.repartition(7), master.repartition(3)))
     assert a == b
+
+
+def test_second_refresh_keeps_the_ids_of_the_first(spark, sf0001, store):
+    first = J.refresh_job(spark, sf0001, store=store).where("jmsfzh is not null").select("jmsfzh", "oneid")
+    first = sorted(map(tuple, first.collect()))
+    second = J.refresh_job(spark, sf0001, store=store).where("jmsfzh is not null").select("jmsfzh", "oneid")
+    assert sorted(map(tuple, second.collect())) == first
+
+
+def test_rows_without_a_load_day_are_refused(spark):
+    staging = spark.createDataFrame([("2026-01-01",), (None,)], "load_date string")
+    with pytest.raises(ValueError, match="without a load_date"):
+        J.load_days(staging)
