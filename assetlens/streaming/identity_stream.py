@@ -8,6 +8,10 @@ before the next; a batch replayed after a restart skips the steps already
 stored, so rows are never applied twice, and the stream's checkpoint makes
 sure no batch is skipped. After each batch the master table is replaced by
 the newest step.
+
+Newer values must not be overwritten by older ones, so a batch with a load day
+before the newest day of earlier batches stops the stream with an error and
+leaves the master as it was. Apply all days anew from the initial master then.
 """
 
 from __future__ import annotations
@@ -31,6 +35,14 @@ def step_name(batch_id: int, day: str) -> str:
     return f"{batch_id:012d}_{day}"
 
 
+def check_in_order(store: SnapshotStore, batch_id: int, days: list[str]) -> None:
+    """Raise an error if a day of this batch is older than a day that an earlier batch applied."""
+    earlier = [s.split("_", 1)[1] for s in store.partition_values(STREAM_STEPS) if s < step_name(batch_id, "")]
+    late = [day for day in days if day < max(earlier, default="")]
+    if late:
+        raise ValueError(f"load days {', '.join(late)} arrived after {max(earlier)} had been applied")
+
+
 def start_identity_upserts(
     staging: DataFrame,
     store: SnapshotStore,
@@ -43,9 +55,9 @@ def start_identity_upserts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            deliveries = [
-                (step_name(batch_id, day), batch.where(F.col("load_date") == day)) for day in load_days(batch)
-            ]
+            days = load_days(batch)
+            check_in_order(store, batch_id, days)
+            deliveries = [(step_name(batch_id, day), batch.where(F.col("load_date") == day)) for day in days]
             if deliveries:
                 newest = apply_steps(store, deliveries, initial_master, STREAM_STEPS)
                 store.replace(MASTER, newest)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from assetlens.operators.identity import MASTER_COLUMNS
 from assetlens.plans import streams
 from assetlens.plans.inputs import default_store, person_master
 from assetlens.session import scratch_path
@@ -43,6 +47,23 @@ def test_identity_stream_restart(spark, sf0001):
     assert again == keyed(streams.identity_upsert_stream_job(spark, sf0001))
 
 
+def test_identity_stream_stops_at_an_older_day(spark, tmp_path):
+    store, checkpoint, folder = default_store(spark), scratch_path(spark, "cp"), str(tmp_path / "staging")
+    master = spark.createDataFrame([], ", ".join(f"{c} string" for c in MASTER_COLUMNS))
+
+    def deliver(day, name):
+        row = ("k", None, None, name, None, None, None, None, day, "s")
+        spark.createDataFrame([row], streams.STAGING_SCHEMA).write.mode("append").parquet(folder)
+        staging = spark.readStream.schema(streams.STAGING_SCHEMA).parquet(folder)
+        identity_stream.start_identity_upserts(staging, store, master, checkpoint).awaitTermination()
+
+    deliver("2026-01-02", "b")
+    deliver("2026-01-03", "newer")
+    with pytest.raises(StreamingQueryException, match="2026-01-01 arrived after 2026-01-03"):
+        deliver("2026-01-01", "older")
+    assert [(r["xm"], r["oneid"]) for r in identity_stream.current_master(spark, store).collect()] == [("newer", "1")]
+
+
 def test_quality_stream_with_late_rows(spark, sf0001, tmp_path):
     import time
 
