@@ -1,9 +1,10 @@
 """Finding test items that leaked into a training corpus, edited copies included.
 
-Runs of three words of each item serve as seeds. Where a document holds a rare
-seed of an item, the passage around it is aligned with the item word by word
-(Smith-Waterman), and the score of the best alignment decides. Words are
-compared without case and punctuation.
+Runs of three words of each item serve as seeds. Where a document holds a seed
+and enough of the item's words around it, the passage is aligned with the item
+word by word (Smith-Waterman), and the score of the best alignment decides.
+Words are compared without case and punctuation. What is found in one document
+does not depend on the others; a copy without three words in a row is not found.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ SEED_WORDS = 3
 EQUAL, OTHER, SKIPPED = 2, -1, -1
 #: Share of the score of an exact copy from which a passage counts as a leak.
 LEAK = 0.6
-#: A seed found this often is common, unless the item's other seeds are as frequent.
-COMMON = 20
 #: Items searched in one pass over the corpus, by number and by bytes.
 ITEMS_PER_PASS, BYTES_PER_PASS = 20_000, 32 << 20
 
@@ -51,11 +50,11 @@ class Seeds:
     """The seeds of some items: ``found[first[i]:first[i + 1]]`` are the places of seed ``i``."""
 
     words: list[np.ndarray]
+    sizes: np.ndarray
     values: np.ndarray
     first: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    rare: np.ndarray
 
     @staticmethod
     def of(texts: list[str]) -> Seeds:
@@ -67,17 +66,7 @@ class Seeds:
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(r)) for r in runs]])
         order = np.argsort(every, kind="stable")
         values, starts = np.unique(every[order], return_index=True)
-        return Seeds(words, values, np.append(starts, len(every)), item[order], place[order], np.ones(len(values), bool))
-
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Mark as common what is frequent both as such and among the seeds of its item."""
-        per_place = np.repeat(counts, np.diff(self.first))
-        rare = np.zeros(len(per_place), bool)
-        order = np.argsort(self.item, kind="stable")
-        for places in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            if len(places):
-                rare[places] = per_place[places] <= max(COMMON, 4 * np.median(per_place[places]))
-        self.rare = np.logical_or.reduceat(rare, self.first[:-1]) if len(self.values) else self.rare
+        return Seeds(words, np.diff(first), values, np.append(starts, len(every)), item[order], place[order])
 
     def hits(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, word index and seed of every seed in texts whose words are ``hashes``."""
@@ -91,24 +80,26 @@ class Seeds:
         return text[inside], at[inside], seed[at[inside]]
 
 
-def _passages(seeds: Seeds, at: np.ndarray, seed: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Item, first and last word of each passage of one text that may copy the item."""
-    found: dict[int, list[tuple[int, int, bool]]] = {}
-    for word, s in zip(at.tolist(), seed.tolist()):
-        for k in range(seeds.first[s], seeds.first[s + 1]):
-            found.setdefault(int(seeds.item[k]), []).append((word - int(seeds.place[k]), word, bool(seeds.rare[s])))
-    for item, places in found.items():
-        size = len(seeds.words[item])
-        needed, margin = (2 if size >= 12 else 1), size // 4 + 2
-        places.sort()
-        run = [places[0]]
-        for place in [*places[1:], None]:
-            if place and place[0] - run[-1][0] <= margin:
-                run.append(place)
-                continue
-            if len({word for _, word, _ in run}) >= needed and any(rare for *_, rare in run):
-                yield item, run[0][0] - margin, run[-1][0] + size + margin
-            run = [place]
+def _passages(seeds: Seeds, words: np.ndarray, at: np.ndarray, seed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Item and words of each passage of the text ``words`` that may score ``LEAK``.
+
+    Each skipped word costs as much as half an equal word gains, which limits how
+    far a copy can reach around its seed, and a copy needs a share ``LEAK`` of the
+    item's words. So no passage left out here could reach the score.
+    """
+    times = seeds.first[seed + 1] - seeds.first[seed]
+    k = np.repeat(seeds.first[seed + 1] - np.cumsum(times), times) + np.arange(times.sum())
+    item, start = seeds.item[k], np.repeat(at, times) - seeds.place[k]
+    order = np.lexsort((start, item))
+    item, start = item[order], start[order]
+    margin = np.ceil(seeds.sizes[item] * (1 - LEAK) * EQUAL / -SKIPPED).astype(np.int64)
+    new = np.flatnonzero((np.diff(item) != 0) | (np.diff(start) > margin[1:])) + 1
+    firsts, lasts = np.append(0, new), np.append(new, len(item)) - 1
+    for i, low, high, m in zip(item[firsts].tolist(), start[firsts].tolist(), start[lasts].tolist(), margin[firsts].tolist()):
+        copied = seeds.words[i]
+        passage = words[max(0, low - m) : high + len(copied) + m]
+        if np.isin(copied, passage).sum() >= LEAK * len(copied):
+            yield i, passage
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -136,19 +127,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, keys: tuple[str, ...] = ("doc_
 def _leaks_of(docs: DataFrame, ids: list, texts: list[str], keys: tuple[str, ...], schema: T.StructType) -> DataFrame:
     seeds = Seeds.of(texts)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.values), np.int64)
-        for group in text_groups(batches):
-            hashes, first = texts_words([t.lower() for t in group.column("text").to_pylist()], ALPHANUMERIC)
-            total += np.bincount(seeds.hits(hashes, first)[2], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counts = np.zeros(len(seeds.values), np.int64)
-    for row in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        counts[row["seed"]] = row["n"]
-    seeds.keep_rare(counts)
-
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids = pa.array(ids)
         for group in text_groups(batches):
@@ -159,8 +137,7 @@ def _leaks_of(docs: DataFrame, ids: list, texts: list[str], keys: tuple[str, ...
                 if not len(places):
                     continue
                 t = int(text[places[0]])
-                for item, start, end in _passages(seeds, at[places], seed[places]):
-                    passage = hashes[max(first[t], start) : min(first[t + 1], end)]
+                for item, passage in _passages(seeds, hashes[first[t] : first[t + 1]], at[places] - first[t], seed[places]):
                     score = alignment_score(seeds.words[item], passage)
                     if score >= LEAK:
                         best[t, item] = max(score, best.get((t, item), 0.0))

@@ -227,6 +227,17 @@ def test_leaks_are_found_when_edited_and_common_words_are_not(spark):
     assert decontamination.find_leaks(docs, items.filter("false")).count() == 0
 
 
+def test_leaks_are_found_however_often_they_are_copied(spark):
+    words = [f"w{i}" for i in range(40)]
+    edited = ["other" if i % 5 == 4 else w for i, w in enumerate(words)]
+    widened = words[:20] + [f"x{i}" for i in range(20)] + words[20:]
+    texts = [edited] * 30 + [words, widened]
+    docs = spark.createDataFrame([(i, " ".join(["before", *t, "after"])) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {**dict.fromkeys(range(30), 0.7125), 30: 1.0, 31: 0.75}
+
+
 def test_alignment_matches_the_full_table():
     rng = random.Random(1)
     for _ in range(30):
