@@ -18,17 +18,28 @@ FIRST_DAY = "1900-01-01"
 #: Both halves of a day number; their product is the number of days covered (to August 2099).
 DAY_HALF = 270
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}"
+#: The domain gives back a full stop that ends the sentence; names have at most 127 labels.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}"
 SECRET = (
     r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,64})(?![0-9A-Za-z])"
 )
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 PHONE = r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+SPACED = r"[2-9]\d\d [2-9]\d\d[ -]\d{4}"
+#: National numbers: ten digits as 3-3-4 with an area code from 2 on, an area code in brackets, or a leading zero.
+#: With spaces alone, 3-3-4 counts only outside longer rows of other numbers.
+NATIONAL = (
+    r"(?<!\w|\w-|\d\.)(?:(?:1[ .-]?)?\([2-9]\d\d\)[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?:1-)?[2-9]\d\d-\d{3}-\d{4}|(?:1\.)?[2-9]\d\d\.\d{3}\.\d{4}"
+    rf"|(?:(?<!\d )|(?<={SPACED} ))(?:1 )?{SPACED}(?! (?!{SPACED})\d)"
+    r"|\(0\d{1,4}\)[ -]?\d{3,4}[ -]?\d{3,5}|0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,5}"
+    r"|0[1-9](?: \d\d){4}|0[1-9](?:\.\d\d){4}|0[1-9](?:-\d\d){4})(?!\w|[.-]\d)"
+)
 CARD = r"(?<![\w.,+-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d|[01]\d/[0-3]\d/(?:19|20)\d\d)(?![\w-])"
 #: Longest and most specific forms first. The card pattern's back reference is the only group.
-ANY = "|".join((EMAIL, SECRET, IP, PHONE, SSN, DATE, CARD))
+ANY = "|".join((EMAIL, SECRET, IP, PHONE, SSN, DATE, NATIONAL, CARD))
 
 
 def _noise(key: str, *parts: Column) -> Column:
@@ -100,9 +111,12 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays: what follows ``+`` up to the last ten digits, one digit at least."""
+    """The country code or leading zero stays: what comes before the last ten digits, one digit at least.
+
+    A national number without either changes as a whole, as it does behind a country code.
+    """
     digits = _digits(value)
-    kept = F.greatest(F.lit(1), F.length(digits) - 10)
+    kept = F.greatest((value.startswith("+") | digits.startswith("0")).cast("int"), F.length(digits) - 10)
     return _refill(value, F.concat(digits.substr(F.lit(1), kept), permute_digits(digits.substr(kept + 1, F.length(digits)), key)))
 
 
@@ -139,7 +153,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(F.contains(value, F.lit("@")), email)
         .when(whole(SECRET), F.concat(digest(value), digest(F.concat(value, value))).substr(F.lit(1), F.length(value)))
         .when(whole(IP), _ip(value, key))
-        .when(value.startswith("+"), _phone(value, key))
+        .when(value.startswith("+") | whole(NATIONAL), _phone(value, key))
         .when(whole(SSN), _refill(value, permute_digits(_digits(value), key)))
         .when(whole(DATE), _date(value, key))
         .otherwise(_card(value, key))

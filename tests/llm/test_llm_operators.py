@@ -205,6 +205,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[5:] == [None, "", "plain $1"]
 
 
+def test_pseudonyms_at_the_end_of_a_sentence_and_for_national_numbers(spark):
+    # made-up personal data
+    mails = ["Write to joe@example.com.", "Or joe@mail.example.com... now", "joe@example.com.5 more"]
+    numbers = [
+        "(555) 123-4567", "555-123-4567", "555.123.4567", "555 223 4567", "1-800-555-0199", "020 7946 0958", "(020) 7946 0958",
+        "01632 960001", "0171/1234567", "06 12 34 56 78", "555 223 4567 555 223 4568", "555-123-4567,555-123-4568 555-123-4569",
+    ]
+    plain = ["on 05-12-2024 10:30", "rows 200 300 4000 500", "id 0123-4567-8901-2345", "in 1200-1300", "at 05.12.20241", "0123.4567890", "INV-555-123-4567"]
+    texts = mails + [f"Call {n}." for n in [*numbers, "+1 555 123 4567"]] + plain
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    out = [r[1] for r in df.select("i", pseudonyms.pseudonymize(F.col("t"), "k")).orderBy("i").collect()]
+    mail = r"u[0-9a-f]{10}@d[0-9a-f]{10}\.example"
+    for got, form in zip(out, [rf"Write to {mail}\.", rf"Or {mail}\.\.\. now", rf"{mail}\.5 more"]):
+        assert re.fullmatch(form, got)
+    calls = slice(len(mails), len(texts) - len(plain))
+    for before, after in zip(texts[calls], out[calls]):
+        assert re.sub(r"\d", "0", after) == re.sub(r"\d", "0", before)
+        assert not set(re.findall(r"\d\d{3}\b", before)) & set(re.findall(r"\d\d{3}\b", after))
+    digits = [re.sub(r"\D", "", t) for t in out[calls]]
+    assert digits[0] == digits[1] == digits[2] == digits[-1][1:] and digits[5] == digits[6]
+    assert out[len(texts) - len(plain) :] == plain
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     images = [r[0] for r in numbers.select(pseudonyms.permute_digits(F.col("d"), "k")).collect()]
