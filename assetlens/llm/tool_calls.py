@@ -30,25 +30,25 @@ def _same(left: DataFrame, right: DataFrame, on: dict[str, str]):
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``step``: 0 for calls that need no other, else one more than the latest needed.
+    """``row`` and ``step``: 0 for calls that need no other, else one more than the latest needed.
 
-    ``calls`` has the key columns and ``needs``, an array of call ids. Calls in
-    a circle, or behind one, have no row. References to unknown ids count as met.
+    ``calls`` has a unique ``row``, the key columns, ``needs``, an array of call
+    ids, and ``first``, true for the call that its id stands for. Calls in a
+    circle, or behind one, have no row. References to unknown ids count as met.
     """
-    ids = calls.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"))
-    needs = calls.select(*KEY, F.explode(F.array_distinct("needs")).alias("needed"))
+    named = lambda rows: rows.filter("first").select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"))
+    ids, nodes = named(calls), ["row", *KEY, "first"]
+    needs = calls.select(*nodes, F.explode(F.array_distinct("needs")).alias("needed"))
     waiting = materialize(needs.join(ids, _same(needs, ids, {"conv_id": "c", "needed": "i"}), "left_semi"))
-    blocked = waiting.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i")).distinct()
-    ready = materialize(calls.select(*KEY).join(blocked, _same(calls, blocked, {"conv_id": "c", "call_id": "i"}), "left_anti"))
-    done, step = ready.withColumn("step", F.lit(0)), 0
+    ready = materialize(calls.select(*nodes).join(waiting.select("row").distinct(), "row", "left_anti"))
+    done, step = ready.select("row", F.lit(0).alias("step")), 0
     while not waiting.isEmpty() and not ready.isEmpty():
         step += 1
-        met = ready.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"))
+        met = named(ready)
         still = materialize(waiting.join(met, _same(waiting, met, {"conv_id": "c", "needed": "i"}), "left_anti"))
-        blocked = still.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i")).distinct()
-        freed = waiting.select(*KEY).distinct()
-        ready = materialize(freed.join(blocked, _same(freed, blocked, {"conv_id": "c", "call_id": "i"}), "left_anti"))
-        done, waiting = done.unionByName(ready.withColumn("step", F.lit(step))), still
+        freed = waiting.select(*nodes).distinct()
+        ready = materialize(freed.join(still.select("row").distinct(), "row", "left_anti"))
+        done, waiting = done.unionByName(ready.select("row", F.lit(step).alias("step"))), still
     return done
 
 
@@ -75,17 +75,18 @@ def _faults(arguments, parameters):
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call, and per result without a call, with its status and canonical JSON.
+    """One row per call, and per result that belongs to no call, with its status and canonical JSON.
 
     ``tools`` has ``name``, ``parameter``, ``type`` (a JSON type name) and
     ``required``; a tool without parameters has one row with a null parameter.
     Exactly repeated messages count once. If an id names several calls of a
-    conversation, the first by turn and position is linked and all are reported
-    as ``repeated id``; of several results the first counts. Other faults:
-    ``no id``, ``unknown tool``, ``bad arguments``, ``no result``, ``no call``,
-    ``circle`` (it needs its own result). ``turn``, ``step`` and ``position``
-    put a conversation's calls in an order that can be replayed. Unreadable JSON
-    in ``tool_calls`` counts as no calls.
+    conversation, the first by turn and position gets the result and all are
+    reported as ``repeated id``; of several results the first counts and the
+    others are rows of their own, ``repeated result``. Other faults: ``no id``,
+    ``unknown tool``, ``bad arguments``, ``no result``, ``no call``, ``circle``
+    (it needs its own result). ``turn``, ``step`` and ``position`` put a
+    conversation's calls in an order that can be replayed. Unreadable JSON in
+    ``tool_calls`` counts as no calls.
     """
     rows = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id").distinct()
     made = F.from_json(F.to_json(F.try_parse_json("tool_calls")), CALLS)
@@ -94,45 +95,57 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .select("conv_id", "turn", F.posexplode(made).alias("position", "call"))
         .select("conv_id", F.col("call.id").alias("call_id"), "turn", "position", "call.name", "call.arguments")
         .withColumn("arguments", F.to_json("arguments"))
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    first = F.min(F.struct("turn", "position", "name", "arguments")).alias("first")
-    calls = calls.groupBy(*KEY).agg(first, F.count("*").alias("uses")).select(*KEY, "first.*", "uses")
     needs = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), F.lit(1))
     calls = materialize(calls.withColumn("needs", needs))
-    steps = call_steps(calls).select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"), "step")
-    results = (
-        rows.filter("role = 'tool'")
-        .groupBy(F.col("conv_id").alias("rc"), F.col("tool_call_id").alias("ri"))
-        .agg(F.min(F.struct(F.col("turn").alias("result_turn"), F.col("text").alias("result"))).alias("r"))
-        .select("rc", "ri", "r.*", F.lit(True).alias("answered"))
+    uses = (
+        calls.filter("call_id is not null")
+        .groupBy(F.col("conv_id").alias("c"), F.col("call_id").alias("i"))
+        .agg(F.min(F.struct("turn", "position", "name", "arguments", "row"))["row"].alias("first_row"), F.count("*").alias("uses"))
     )
+    calls = calls.join(uses, _same(calls, uses, {"conv_id": "c", "call_id": "i"}), "left").drop("c", "i")
+    calls = materialize(calls.withColumn("first", F.coalesce(F.col("row") == F.col("first_row"), F.lit(False))))
+    calls = calls.join(call_steps(calls), "row", "left")
+    answers = rows.filter("role = 'tool'").select(
+        F.col("conv_id").alias("rc"), F.col("tool_call_id").alias("ri"),
+        F.struct(F.col("turn").alias("result_turn"), F.col("text").alias("result"), "tool_calls").alias("r"),
+    )
+    results = answers.filter("ri is not null").groupBy("rc", "ri").agg(F.min("r").alias("r"), F.count("*").alias("answers"))
+    several = results.filter("answers > 1").select(F.col("rc").alias("c"), F.col("ri").alias("i"), F.col("r").alias("used"))
+    surplus = answers.join(several, _same(answers, several, {"rc": "c", "ri": "i"}) & (answers["r"] != several["used"]))
+    alone = surplus.select("rc", "ri", "r").unionByName(answers.filter("ri is null"))
+    # only one call of each id meets the results, so that no key has many rows in the full join
+    linked = calls.filter("first")
+    linked = linked.join(results, _same(linked, results, {"conv_id": "rc", "call_id": "ri"}), "full")
+    linked = linked.unionByName(calls.filter("not first"), allowMissingColumns=True)
+    linked = linked.unionByName(alone.withColumn("surplus", F.col("ri").isNotNull()), allowMissingColumns=True)
     entry = F.when(F.col("parameter").isNotNull(), F.struct("parameter", F.struct("type", "required")))
     schemas = tools.distinct().groupBy(F.col("name").alias("tool")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("parameters")
     )
-    linked = calls.join(steps, _same(calls, steps, {"conv_id": "c", "call_id": "i"}), "left").drop("c", "i")
     linked = linked.join(schemas, linked["name"] == schemas["tool"], "left")
-    linked = linked.join(results, _same(linked, results, {"conv_id": "rc", "call_id": "ri"}), "full")
     checked = linked.withColumn(
         "faults", F.when(F.col("tool").isNotNull(), _faults(F.try_parse_json("arguments"), F.col("parameters")))
     )
     status = (
-        F.when(F.col("uses").isNull(), "no call")
+        F.when(F.col("surplus"), "repeated result")
+        .when(F.col("row").isNull(), "no call")
         .when(F.col("call_id").isNull(), "no id")
         .when(F.col("uses") > 1, "repeated id")
         .when(F.col("tool").isNull(), "unknown tool")
         .when(F.size("faults") > 0, "bad arguments")
         .when(F.col("step").isNull(), "circle")
-        .when(F.col("answered").isNull(), "no result")
+        .when(F.col("r").isNull(), "no result")
         .otherwise("ok")
     )
-    call_id = F.when(F.col("uses").isNull(), F.col("ri")).otherwise(F.col("call_id"))
+    call_id = F.when(F.col("row").isNull(), F.col("ri")).otherwise(F.col("call_id"))
     record = F.struct(
-        F.try_parse_json("arguments").alias("arguments"), call_id.alias("id"), F.col("name"), F.col("result")
+        F.try_parse_json("arguments").alias("arguments"), call_id.alias("id"), F.col("name"), F.col("r.result")
     )
     return checked.select(
-        F.when(F.col("uses").isNull(), F.col("rc")).otherwise(F.col("conv_id")).alias("conv_id"),
-        F.coalesce("turn", "result_turn").alias("turn"), "step", "position", call_id.alias("call_id"), "name",
+        F.when(F.col("row").isNull(), F.col("rc")).otherwise(F.col("conv_id")).alias("conv_id"),
+        F.coalesce("turn", "r.result_turn").alias("turn"), "step", "position", call_id.alias("call_id"), "name",
         status.alias("status"), F.coalesce("faults", F.array().cast("array<string>")).alias("faults"),
         # parsed objects keep their keys in sorted order, so equal calls give equal text
         F.to_json(F.to_variant_object(record)).alias("json"),

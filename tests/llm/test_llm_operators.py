@@ -330,3 +330,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     }
     assert rows[2, "a"]["faults"] == ["missing key", "type of n"]
     assert rows[1, "a"]["json"] == '{"arguments":{"key":"k","n":1},"id":"a","name":"get","result":"5"}'
+
+
+def test_tool_calls_without_an_id_of_their_own_all_stay(spark):
+    # made-up chat turns
+    call = lambda i, x: {"id": i, "name": "sum", "arguments": {"x": x}}
+    turns = [
+        (1, 0, "assistant", "", json.dumps([call("call_0", 1), call(None, 2), call(None, 2)]), None),
+        (1, 1, "tool", "5", None, "call_0"), (1, 2, "tool", "6", None, "call_0"), (1, 2, "tool", "7", None, None),
+        (1, 2, "tool", "8", None, None), (1, 3, "assistant", "", json.dumps([call("call_0", "${call_0}")]), None),
+        (1, 3, "assistant", "again", json.dumps([call("call_0", "${call_0}")]), None),
+    ]
+    schema = "conv_id long, turn int, role string, text string, tool_calls string, tool_call_id string"
+    tools = spark.createDataFrame([("sum", "x", "number", True)], "name string, parameter string, type string, required boolean")
+    rows = tool_calls.link_tool_calls(spark.createDataFrame(turns, schema), tools).collect()
+    parts = [(r, json.loads(r["json"])) for r in rows]
+    got = Counter((r["turn"], r["status"], r["step"], (j.get("arguments") or {}).get("x"), j.get("result")) for r, j in parts)
+    assert got == Counter({
+        (0, "repeated id", 0, 1, "5"): 1, (0, "no id", 0, 2, None): 2, (3, "repeated id", 1, "${call_0}", None): 2,
+        (2, "repeated result", None, None, "6"): 1, (2, "no call", None, None, "7"): 1, (2, "no call", None, None, "8"): 1,
+    })
