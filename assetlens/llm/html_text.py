@@ -4,12 +4,15 @@ A page is cut into blocks at its block-level tags. The first pass decides each
 block by what surrounds it (an article, a menu, an advert), by its share of
 link text, its length and its share of stop words. Short or unclear blocks stay
 open; the second pass gives them the label of the nearest decided neighbour.
+Class and id names are only hints: an element named like page furniture is kept
+if it holds long prose, and so is long prose outside an element named as content.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +28,7 @@ TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""",
     re.S,
 )
-NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LETTERS = re.compile(r"[a-z]+")
 
 #: Elements whose content is never text to read.
@@ -43,6 +46,13 @@ FURNITURE_NAMES = {
     "replies", "reply", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "warning", "widget",
 }
+#: Those that name lists of other texts, whose articles are not the page's own.
+OTHER_TEXTS = {
+    "ad", "ads", "comment", "comments", "discussion", "disqus", "promo", "recommended", "related", "replies", "reply", "respond",
+    "sponsored",
+}
+#: Elements whose ids are made from their own words, as targets of links.
+ID_FROM_TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "blockquote", "pre", "figure", "table"}
 #: Words in such names that mark the main text.
 MAIN_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 BLOCK = {
@@ -66,37 +76,60 @@ STOP_SHARE = 0.1
 
 @dataclass
 class Block:
-    """Text between two block borders. ``good`` is None while undecided."""
+    """Text between two block borders. ``good`` is None while undecided.
+
+    ``hint`` is the number of the closest element around it that is named like
+    page furniture, 0 for none. A button or named word within a line does not
+    speak for the whole line.
+    """
 
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
+    started: bool = False
     furniture: bool = False
+    hint: int = 0
     main: bool = False
     good: bool | None = None
     text: str = ""
 
 
-def _role(tag: str, attributes: str, furniture: bool, main: bool) -> tuple[bool, bool]:
-    """Whether an element is furniture and whether it belongs to the main text."""
+@dataclass
+class Element:
+    """An open element: its tag and what it says about the text in it."""
+
+    tag: str = ""
+    furniture: bool = False
+    hint: int = 0
+    others: bool = False
+    main: bool = False
+
+
+def _inside(parent: Element, tag: str, attributes: str, number: int, in_form: bool) -> Element:
+    """The element ``tag`` in ``parent``; ``number`` tells it from others, ``in_form`` if only a form makes it furniture."""
+    if tag in ("html", "body"):
+        return Element(tag)
     names = set()
     for match in NAMED.finditer(attributes):
-        names.update(LETTERS.findall((match[1] or match[2] or match[3] or "").lower()))
-    if tag in ("html", "body"):
-        return False, False
-    named = bool(names & FURNITURE_NAMES)
+        if match[1].lower() != "id" or tag not in ID_FROM_TEXT:
+            names.update(LETTERS.findall((match[2] or match[3] or match[4] or "").lower()))
+    own = bool(names & FURNITURE_NAMES)
+    others = parent.others or bool(names & OTHER_TEXTS)
     if tag in ("article", "main"):
-        return furniture or (named and not names & MAIN_NAMES), True
+        # some pages wrap everything in one form, or in an element whose names tell of a sidebar
+        named = own and not names & MAIN_NAMES
+        hint = number if named else parent.hint if others else 0
+        return Element(tag, parent.furniture and not in_form, hint, others, True)
     if names & MAIN_NAMES and tag in ("div", "section", "td"):
-        named = bool(names & FURNITURE_NAMES & {"comment", "comments", "related", "ad", "ads", "footer", "header", "sidebar"})
-        return furniture or named, True
-    plain_header = tag == "header" and not main
-    return furniture or named or plain_header or tag in FURNITURE, main
+        own = bool(names & FURNITURE_NAMES & {"comment", "comments", "related", "ad", "ads", "footer", "header", "sidebar"})
+        return Element(tag, parent.furniture, number if own else parent.hint, others, True)
+    furniture = parent.furniture or tag in FURNITURE or (tag == "header" and not parent.main)
+    return Element(tag, furniture, number if own else parent.hint, others, parent.main)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, undecided."""
     blocks, block = [], Block()
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[Element] = []
     at = breaks = links = 0
 
     def end_block() -> None:
@@ -111,7 +144,13 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal breaks
         if not piece.isspace():
             breaks = 0
-            _, block.furniture, block.main = stack[-1] if stack else ("", False, False)
+            around = stack[-1] if stack else Element()
+            if block.started:
+                # elements further out have lower numbers
+                block.furniture, block.hint = block.furniture and around.furniture, min(block.hint, around.hint)
+                block.main = block.main or around.main
+            else:
+                block.started, block.furniture, block.hint, block.main = True, around.furniture, around.hint, around.main
             if links:
                 block.linked += len(piece)
         block.pieces.append(piece)
@@ -140,16 +179,15 @@ def blocks_of(page: str) -> list[Block]:
             links = 0 if closing else 1
         if closing:
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
         elif tag not in VOID and not attributes.endswith("/"):
-            while stack and (stack[-1][0] in CLOSED_BY.get(tag, ()) or stack[-1][0] == "p" and tag in BLOCK):
+            while stack and (stack[-1].tag in CLOSED_BY.get(tag, ()) or stack[-1].tag == "p" and tag in BLOCK):
                 stack.pop()
-            top, furniture, main = stack[-1] if stack else ("", False, False)
-            if tag in ("article", "main") and all(name == "form" for name, bad, _ in stack if bad):
-                furniture = False  # some pages wrap everything in one form
-            stack.append((tag, *_role(tag, attributes, furniture, main)))
+            parent = stack[-1] if stack else Element()
+            in_form = tag in ("article", "main") and all(e.tag == "form" or e.tag not in FURNITURE | {"header"} for e in stack)
+            stack.append(_inside(parent, tag, attributes, at, in_form))
     if at < len(page):
         add(page[at:])
     end_block()
@@ -159,12 +197,17 @@ def blocks_of(page: str) -> list[Block]:
 def main_text(page: str) -> str:
     """The blocks of the main text, one a line; empty for a page without any."""
     blocks = blocks_of(page)
-    has_main = any(b.main and not b.furniture for b in blocks)
+    shares = []
+    prose: Counter[int] = Counter()
     for b in blocks:
         words = b.text.split(" ")
         link_share = b.linked / max(1, sum(map(len, b.pieces)))
         stop_share = sum(w.lower().strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if b.furniture or (has_main and not b.main):
+        shares.append((link_share, stop_share))
+        if len(b.text) >= SHORT_CHARS and stop_share >= STOP_SHARE and link_share <= MANY_LINKS:
+            prose[b.hint] += len(b.text)
+    for b, (link_share, stop_share) in zip(blocks, shares):
+        if b.furniture or (b.hint and prose[b.hint] < LONG_CHARS):
             b.good = False
         elif link_share > MANY_LINKS:
             b.good = False if not b.main or len(b.text) < SHORT_CHARS else None

@@ -285,6 +285,20 @@ def test_page_text_leaves_furniture_out():
     assert html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_names_in_a_page_are_only_hints():
+    # made-up pages
+    prose = "This is the story of a dog that went to the town and came back in the evening with a bone. " * 3
+    prose = prose.strip()
+    text = html_text.main_text
+    assert text('<div class="page has-sidebar"><nav>Home</nav><article><h1>Dog</h1><p>It ran.</p></article></div>') == "Dog\nIt ran."
+    assert text(f'<article><h2 id="related-work">Work</h2><p id="search">It ran.</p><p>{prose}</p></article>') == f"Work\nIt ran.\n{prose}"
+    assert text(f'<div class="with-sidebar"><h1>Dog</h1><p>{prose}</p><div class="sidebar">More</div></div>') == f"Dog\n{prose}"
+    assert text(f'<h1>Dog</h1><p>{prose}</p><div class="content">A note.</div><p>{prose}</p>') == f"Dog\n{prose}\nA note.\n{prose}"
+    assert text("<article><p>It ran <span class=share>home</span></p><p class=share>Share</p></article>") == "It ran home"
+    links = "<a href=/>The story of a dog that went to the town and came back</a> " * 5
+    assert text(f'<article><p>{prose}</p></article><div class="related"><article>Cat</article>{links}</div>') == prose
+
+
 def test_page_text_handles_null_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<article>x</article>")], "page_id long, url string, html string")
     assert {tuple(r) for r in html_text.extract_main_text(pages).collect()} == {(1, "u", ""), (None, None, "x")}
