@@ -3,13 +3,14 @@
 Every row becomes a leaf. The leaves of a group, in order of their keys, form a
 binary tree; the roots of all groups, in order of the groups, form one more.
 Built levels are stored as node rows that know their parents, so that a
-recursive query can climb from each leaf to the root and fold its hash with the
-siblings on the way.
+recursive query can climb to the root and append the siblings on the way. Each
+row's hash is then folded with the siblings of its climb.
 
 A stored row covers eight levels at once: it names the node's ancestor there and
-holds the siblings up to it. A climb over a billion rows thus takes five steps.
-Near the root all climbs meet in a few nodes, so a node is stored once for every
-256 leaves below it, and each climb takes the lane that its place tells.
+holds the siblings up to it. The 256 leaves below such an ancestor share all
+that lies above, so they share one climb, and a billion rows need four steps.
+Near the root all climbs meet in a few nodes; a node is therefore stored once
+for every 256 climbs, and each climb takes the lane that its hash tells.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assetlens.session import materialize
 
@@ -29,36 +31,35 @@ COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 SPAN = 8
 #: Name of the tree above all groups; the tree of a group is named '' or begins with '='.
 TOP = "top"
-_PATH = "array<struct<hash: binary, left: boolean>>"
-_NODES = f"node string, hash binary, below long, up string, up_lanes long, siblings {_PATH}"
 #: The row limit of recursive queries guards against endless ones; a climb ends at the root.
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 _CLIMB = """
-WITH RECURSIVE climb(key, copy, place, node, lane, folded, leaf, subroot, proof) AS (
-  SELECT key, copy, place, node, 0L, found, CAST(NULL AS BINARY), CAST(NULL AS BINARY), X'' FROM {start}
+WITH RECURSIVE climb(start, node, lane, subroot, siblings) AS (
+  SELECT up, up, 0L, CAST(NULL AS STRING), slice(siblings, 1, 0) FROM {starts}
   UNION ALL
-  SELECT c.key, c.copy, c.place, n.up, pmod(c.place, n.up_lanes),
-    aggregate(n.siblings, c.folded, (h, s) -> sha2(CASE
-      WHEN s.hash IS NULL THEN h
-      WHEN s.left THEN concat(lower(hex(s.hash)), h)
-      ELSE concat(h, lower(hex(s.hash))) END, 256)),
-    coalesce(c.leaf, n.hash),
-    coalesce(c.subroot, if(startswith(n.node, 'top/'), n.hash, NULL)),
-    aggregate(n.siblings, c.proof, (p, s) -> concat(p, coalesce(s.hash, X'')))
+  SELECT c.start, n.up, pmod(xxhash64(c.start), n.up_lanes),
+    coalesce(c.subroot, if(startswith(n.node, 'top/'), n.hash, NULL)), concat(c.siblings, n.siblings)
   FROM climb c JOIN {nodes} n ON c.node = n.node AND c.lane = n.lane
 )
-SELECT key, copy, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, proof, folded FROM climb WHERE node IS NULL
+SELECT start, subroot, siblings FROM climb WHERE node IS NULL
 """
+_FOLD = """
+aggregate(concat(leaf_siblings, siblings), found, (h, s) -> sha2(CASE
+  WHEN s.hash IS NULL THEN h
+  WHEN s.left THEN concat(lower(hex(s.hash)), h)
+  ELSE concat(h, lower(hex(s.hash))) END, 256))
+"""
+_PROOF = "transform(filter(concat(leaf_siblings, siblings), s -> s.hash IS NOT NULL), s -> s.hash)"
 
 
 @dataclass(frozen=True)
 class Manifest:
     """The stored trees of a data set.
 
-    ``leaves`` names the first node of every row by its ``key`` and ``copy``,
-    which tells rows with the same key apart; ``nodes`` holds the node rows of
-    all levels. ``root`` is the hash over everything, None for an empty table.
+    ``leaves`` has a row for every row of the data, found by its ``key`` and
+    ``copy``, which tells rows with the same key apart; ``nodes`` holds the node
+    rows above. ``root`` is the hash over everything, None for an empty table.
     """
 
     leaves: DataFrame
@@ -96,68 +97,54 @@ def _ranked(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     return placed.join(counts, ["tree", "part"]).withColumn("place", F.col("place") + F.col("shift")).drop("part", "shift")
 
 
-def climb_block(row: list[str], levels: int) -> tuple[list[list[dict]], str]:
-    """The siblings of each hash over some levels, and the hash above them all."""
-    paths: list[list[dict]] = [[] for _ in row]
+def climb_block(row: list[str], levels: int) -> tuple[list[list[tuple]], str]:
+    """The siblings of each hash over some levels, with their side, and the hash above them all."""
+    paths: list[list[tuple]] = [[] for _ in row]
     for level in range(levels):
         for i, path in enumerate(paths):
             other = i >> level ^ 1
-            path.append({"hash": bytes.fromhex(row[other]) if other < len(row) else None, "left": other < i >> level})
+            path.append((bytes.fromhex(row[other]) if other < len(row) else None, other < i >> level))
         row = [hashlib.sha256("".join(row[k : k + 2]).encode()).hexdigest() for k in range(0, len(row), 2)]
     return paths, row[0]
 
 
-def _lanes(below: int) -> int:
-    return -(-below // (1 << SPAN))
-
-
-def _link(base: int):
-    """Node rows of the blocks of one level; a block's first row also has the hash above it."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path_type = pa.list_(pa.struct([("hash", pa.binary()), ("left", pa.bool_())]))
-        above_type = pa.struct([
-            ("tree", pa.string()), ("place", pa.int64()), ("levels", pa.int32()), ("node", pa.string()),
-            ("hash", pa.string()), ("below", pa.int64()), ("ends", pa.bool_()),
-        ])
-        for batch in batches:
-            for tree, block, levels, nodes in zip(*(column.to_pylist() for column in batch.columns)):
-                span = min(SPAN, levels - base)
-                paths, top = climb_block([v["hash"] for v in nodes], span)
-                ends = base + span == levels
-                up = (None if tree == TOP else f"{TOP}/{tree}") if ends else f"{base + span}/{block}/{tree}"
-                n, below = len(nodes), sum(v["below"] for v in nodes)
-                columns = {
-                    "node": pa.array([v["node"] for v in nodes]),
-                    "hash": pa.array([bytes.fromhex(v["hash"]) for v in nodes]),
-                    "below": pa.array([v["below"] for v in nodes]),
-                    "up": pa.array([up] * n, pa.string()),
-                    "up_lanes": pa.array([_lanes(below)] * n),
-                    "siblings": pa.array(paths, path_type),
-                    "above": pa.array([(tree, block, levels, up, top, below, ends)] + [None] * (n - 1), above_type),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return run
-
-
-_ABOVE = "struct<tree: string, place: long, levels: int, node: string, hash: string, below: long, ends: boolean>"
+def _climb_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.list_(pa.struct([("hash", pa.binary()), ("left", pa.bool_())])))
+    for batch in batches:
+        found = [climb_block(*b) for b in zip(batch.column("hashes").to_pylist(), batch.column("span").to_pylist())]
+        columns = [*batch.columns, pa.array([paths for paths, _ in found], kind), pa.array([top for _, top in found], pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "paths", "top"])
 
 
 def _linked(level: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Stored node rows of every level of the ranked trees, and the root of each tree."""
-    stored, base = [], 0
+    """Node rows of every level of the ranked trees, from the leaves up, and the root of each tree.
+
+    ``level`` has ``tree``, ``place``, ``levels``, ``hash`` and a struct ``row``,
+    which the node rows keep.
+    """
+    stored, roots, base = [], [], 0
     while True:
         blocks = level.groupBy("tree", F.shiftright("place", SPAN).alias("block"), "levels").agg(
-            F.sort_array(F.collect_list(F.struct("place", "node", "hash", "below"))).alias("nodes")
+            F.sort_array(F.collect_list(F.struct("place", "hash", "row"))).alias("nodes"), F.sum("row.climbs").alias("climbs")
         )
-        stored.append(materialize(blocks.mapInArrow(_link(base), f"{_NODES}, above {_ABOVE}")))
-        above = stored[-1].filter("above is not null").select("above.*")
-        level, base = above.filter("not ends").drop("ends"), base + SPAN
+        ends = F.col("levels") <= base + SPAN
+        above = F.when(~ends, F.concat_ws("/", F.lit(base + SPAN), "block", "tree"))
+        blocks = blocks.select(
+            "tree", "block", "levels", "nodes", F.greatest("climbs", F.lit(1)).alias("climbs"), ends.alias("ends"),
+            above.when(F.col("tree") != TOP, F.concat(F.lit(f"{TOP}/"), "tree")).alias("up"),
+            F.col("nodes.hash").alias("hashes"), F.least(F.lit(SPAN), F.col("levels") - base).alias("span"),
+        )
+        paths = T.ArrayType(T.ArrayType(T.StructType().add("hash", "binary").add("left", "boolean")))
+        schema = T.StructType([*blocks.schema.fields]).add("paths", paths).add("top", "string")
+        linked = materialize(blocks.mapInArrow(_climb_blocks, schema).drop("hashes", "span"))
+        up_lanes = F.ceil(F.col("climbs") / (1 << SPAN)).alias("up_lanes")
+        rows = linked.select("up", up_lanes, F.inline(F.arrays_zip("nodes", "paths")))
+        stored.append(rows.select("nodes.row.*", "nodes.hash", "up", "up_lanes", F.col("paths").alias("siblings")))
+        tops = linked.select("tree", F.col("block").alias("place"), "levels", F.col("top").alias("hash"), F.struct(F.col("up").alias("node"), "climbs").alias("row"), "ends")
+        roots.append(tops.filter("ends").select("tree", "hash", "row"))
+        level, base = tops.filter("not ends"), base + SPAN
         if level.isEmpty():
-            break
-    roots = [s.filter("above.ends").select("above.tree", "above.node", "above.hash", "above.below") for s in stored]
-    return stored, _union(roots)
+            return stored, _union(roots)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -178,15 +165,16 @@ def build_manifest(
     is left over is hashed alone. A group of one row has its leaf for a root.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
-    leaves = _ranked(_hashed(docs, key, columns, tree), ["key", "copy"])
-    leaves = leaves.withColumn("node", F.concat_ws("/", F.lit("0"), "place", "tree"))
-    stored, subroots = _linked(leaves.select("tree", "place", "levels", "node", F.col("found").alias("hash"), F.lit(1).cast("long").alias("below")))
-    top = _ranked(subroots.withColumn("tree", F.lit(TOP)), ["node"])
-    above, roots = _linked(top)
-    nodes = _union([s.drop("above") for s in stored + above])
-    lanes = F.sequence(F.lit(0).cast("long"), F.floor((F.col("below") - 1) / (1 << SPAN)))
+    ranked = _ranked(_hashed(docs, key, columns, tree), ["key", "copy"])
+    climbs = F.lit(0).cast("long").alias("climbs")
+    (leaves, *inner), subroots = _linked(
+        ranked.select("tree", "place", "levels", F.col("found").alias("hash"), F.struct("key", "copy", climbs).alias("row"))
+    )
+    above, roots = _linked(_ranked(subroots.withColumn("tree", F.lit(TOP)), ["row.node"]))
+    nodes = _union(inner + above)
+    lanes = F.sequence(F.lit(0).cast("long"), F.floor((F.col("climbs") - 1) / (1 << SPAN)))
     root = roots.select("hash").first()
-    return Manifest(leaves.select("key", "copy", "place", "node"), nodes.withColumn("lane", F.explode(lanes)), root and root[0])
+    return Manifest(leaves.drop("climbs", "up_lanes"), nodes.withColumn("lane", F.explode(lanes)), root and root[0])
 
 
 def prove_rows(
@@ -195,24 +183,24 @@ def prove_rows(
     """Climb from every row of ``docs``, as it is found now, to the root of ``manifest``.
 
     Returns ``key`` with the stored ``leaf`` and ``subroot``, the ``proof`` (the
-    siblings' 32-byte hashes, one after the other), the ``folded_root`` that the
-    row leads to and whether it is the stored root. A changed row leads
-    elsewhere. A row whose key the manifest lacks has nulls and is not verified.
+    hashes of the siblings on the way up), the ``folded_root`` that the row
+    leads to and whether it is the stored root. A changed row leads elsewhere.
+    A row whose key the manifest lacks has nulls and is not verified.
     """
     spark = docs.sparkSession
-    found = _hashed(docs, key, columns).alias("d")
-    start = found.join(manifest.leaves.alias("m"), F.expr("d.key <=> m.key and d.copy = m.copy"), "left").select(
-        "d.key", "d.copy", "d.found", "m.place", "m.node"
-    )
     before = spark.conf.get(_ROW_LIMIT, None)
     spark.conf.set(_ROW_LIMIT, "-1")
     try:
-        climbed = materialize(spark.sql(_CLIMB, start=start, nodes=manifest.nodes))
+        starts = manifest.leaves.groupBy("up").agg(F.first("siblings").alias("siblings"))
+        climbed = materialize(spark.sql(_CLIMB, starts=starts, nodes=manifest.nodes))
     finally:
         spark.conf.unset(_ROW_LIMIT) if before is None else spark.conf.set(_ROW_LIMIT, before)
-    known = F.col("leaf").isNotNull()
-    return climbed.select(
-        F.col("key").alias(key), "leaf", "subroot", F.when(known, F.col("proof")).alias("proof"),
-        F.when(known, F.col("folded")).alias("folded_root"),
-        (known & F.col("folded").eqNullSafe(F.lit(manifest.root))).alias("verified"),
+    found = _hashed(docs, key, columns).alias("d")
+    leaves = manifest.leaves.withColumnRenamed("siblings", "leaf_siblings").alias("m")
+    joined = found.join(leaves, F.expr("d.key <=> m.key and d.copy = m.copy"), "left").join(
+        climbed, F.col("up") == F.col("start"), "left"
     )
+    folded = F.when(F.col("hash").isNotNull(), F.expr(_FOLD))
+    return joined.select(
+        F.col("d.key").alias(key), F.col("hash").alias("leaf"), "subroot", F.expr(_PROOF).alias("proof"), folded.alias("folded_root")
+    ).withColumn("verified", F.coalesce(F.col("folded_root") == F.lit(manifest.root), F.lit(False)))

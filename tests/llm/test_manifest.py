@@ -59,7 +59,7 @@ def test_trees_and_proofs_match_a_plain_version(spark):
     found = {}
     for r in got:
         if r["doc_id"] != 9999:
-            found.setdefault(r["doc_id"], []).append((r["leaf"], r["subroot"], r["proof"].hex()))
+            found.setdefault(r["doc_id"], []).append((r["leaf"], r["subroot"], b"".join(r["proof"]).hex()))
             assert r["verified"] == (r["folded_root"] == root) == (r["doc_id"] % 7 != 3)
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
 
@@ -68,7 +68,7 @@ def test_one_row_and_no_rows(spark):
     one = spark.createDataFrame([(1, "a", None, None, 1, "n", 3)], SCHEMA)
     manifest = build_manifest(one)
     row = prove_rows(one, manifest).first()
-    assert row["verified"] and row["leaf"] == row["subroot"] == manifest.root and row["proof"] == b""
+    assert row["verified"] and row["leaf"] == row["subroot"] == manifest.root and row["proof"] == []
     nothing = build_manifest(one.filter("false"))
     assert nothing.root is None
     assert prove_rows(one.filter("false"), nothing).count() == 0
