@@ -21,10 +21,11 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, from edges ``a``, ``b``.
 
-    Alternating large-star and small-star steps hang every node under smaller
-    ones until only stars remain. Each step is a minimum per node, combined
-    before the shuffle, and a join; no task ever holds a whole neighbourhood.
-    A node whose only edge is a loop is its own root.
+    Nodes may be numbers or strings, which compare by code points. Alternating
+    large-star and small-star steps hang every node under smaller ones until
+    only stars remain. Each step is a minimum per node, combined before the
+    shuffle, and a join; no task ever holds a whole neighbourhood. A node whose
+    only edge is a loop is its own root.
     """
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     edges = materialize(
