@@ -72,6 +72,8 @@ LONG_CHARS = 200
 SHORT_CHARS = 70
 MANY_LINKS = 0.5
 STOP_SHARE = 0.1
+#: A page with a smaller share of known stop words is in another language.
+FOREIGN_SHARE = 0.02
 
 
 @dataclass
@@ -130,6 +132,7 @@ def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, undecided."""
     blocks, block = [], Block()
     stack: list[Element] = []
+    opened: Counter[str] = Counter()
     at = breaks = links = 0
 
     def end_block() -> None:
@@ -163,6 +166,8 @@ def blocks_of(page: str) -> list[Block]:
         if not tag:
             continue
         closing, attributes = match[1] or match[4], match[3] or match[6] or ""
+        if tag == "svg" and attributes.endswith("/"):
+            continue  # a drawing, unlike a script, may close itself
         if not closing and tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -178,16 +183,17 @@ def blocks_of(page: str) -> list[Block]:
         if tag == "a":
             links = 0 if closing else 1
         if closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
+            while opened[tag]:
+                opened[stack[-1].tag] -= 1
+                if stack.pop().tag == tag:
                     break
         elif tag not in VOID and not attributes.endswith("/"):
             while stack and (stack[-1].tag in CLOSED_BY.get(tag, ()) or stack[-1].tag == "p" and tag in BLOCK):
-                stack.pop()
+                opened[stack.pop().tag] -= 1
             parent = stack[-1] if stack else Element()
-            in_form = tag in ("article", "main") and all(e.tag == "form" or e.tag not in FURNITURE | {"header"} for e in stack)
+            in_form = tag in ("article", "main") and not any(opened[t] for t in FURNITURE | {"header"} if t != "form")
             stack.append(_inside(parent, tag, attributes, at, in_form))
+            opened[tag] += 1
     if at < len(page):
         add(page[at:])
     end_block()
@@ -197,12 +203,15 @@ def blocks_of(page: str) -> list[Block]:
 def main_text(page: str) -> str:
     """The blocks of the main text, one a line; empty for a page without any."""
     blocks = blocks_of(page)
+    words = [w.lower().strip(".,;:!?") for b in blocks for w in b.text.split(" ") if not b.furniture]
+    # in a language whose stop words are not known, length and links have to do
+    foreign = sum(w in STOP_WORDS for w in words) < FOREIGN_SHARE * len(words)
     shares = []
     prose: Counter[int] = Counter()
     for b in blocks:
         words = b.text.split(" ")
         link_share = b.linked / max(1, sum(map(len, b.pieces)))
-        stop_share = sum(w.lower().strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+        stop_share = 1.0 if foreign else sum(w.lower().strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
         shares.append((link_share, stop_share))
         if len(b.text) >= SHORT_CHARS and stop_share >= STOP_SHARE and link_share <= MANY_LINKS:
             prose[b.hint] += len(b.text)
@@ -237,7 +246,10 @@ def main_text(page: str) -> str:
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of each page; a null page gives an empty text."""
+    """``page_id``, ``url`` and the main ``text`` of each page; a null page gives an empty text.
+
+    Repeated rows are answered one by one, and an empty table gives no rows.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in text_groups(batches, column):

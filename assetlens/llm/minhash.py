@@ -8,7 +8,7 @@ prefixes are merged and the long lists of common pairs are skipped; the
 agreement of those that meet is then counted on the signatures.
 
 Sets at the required similarity of 0.85 agree in fewer than 34 of 64
-coordinates with a chance of about 2 in a billion.
+coordinates with a chance of 3 in ten billion.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.llm.batches import text_groups
-from assetlens.llm.components import connected_components
 from assetlens.llm.similarity import set_id, shingle_sets
+from assetlens.operators.components import connected_components
 from assetlens.session import materialize
 
 #: Linked: PERCENT * union <= 100 * intersection.

@@ -1,12 +1,14 @@
 """Finding keys that occur more than once among very many numbers.
 
-Tasks pack their numbers into a few binary rows, dealt by key, and the task
-that receives a part sorts it. This moves and sorts hundreds of millions of
-entries at the cost of their bytes rather than of as many rows.
+Tasks pack their numbers into a few binary rows, dealt by key. Spark brings the
+rows of a part together, and a task sorts one part after the other. This moves
+and sorts hundreds of millions of entries at the cost of their bytes rather
+than of as many rows.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from assetlens.llm.hashing import mix
 
-#: Entries sorted by one task.
-ENTRIES_PER_TASK = 4_000_000
-#: Pieces that make up an average part.
-CUTS = 8
+#: Entries that one task receives; it holds those of one part at a time.
+ENTRIES_PER_TASK = 1_000_000
+#: Parts that one task works through.
+CUTS = 4
 SCHEMA = "part int, entries binary"
 
 
@@ -37,12 +39,11 @@ def repeated_keys(dealt: DataFrame, parts: int, names: list[str]) -> DataFrame:
     width = len(names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for part, entries in zip(batch.column("part").to_pylist(), batch.column("entries")):
-                chunks.setdefault(part, []).append(np.frombuffer(entries.as_buffer(), np.int64).reshape(-1, width))
-        while chunks:
-            entries = np.concatenate(chunks.popitem()[1])
+        rows = ((part, e) for b in batches for part, e in zip(b.column("part").to_pylist(), b.column("entries")))
+        for _, chunks in itertools.groupby(rows, key=lambda row: row[0]):
+            # copies let go of the batches that the rows came in
+            data = b"".join(entries.as_buffer() for _, entries in chunks)
+            entries = np.frombuffer(data, np.int64).reshape(-1, width)
             entries = entries[np.lexsort(entries.T[::-1])]
             entries = entries[np.concatenate(([True], (entries[1:] != entries[:-1]).any(1)))]
             starts = np.flatnonzero(np.concatenate(([True], entries[1:, 0] != entries[:-1, 0])))
@@ -54,4 +55,4 @@ def repeated_keys(dealt: DataFrame, parts: int, names: list[str]) -> DataFrame:
             yield from table.to_batches(max_chunksize=100_000)
 
     schema = ", ".join(f"{name} long" for name in [*names, "among"])
-    return dealt.repartition(parts, "part").mapInArrow(run, schema)
+    return dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(run, schema)

@@ -10,6 +10,8 @@ expression on one row: no shuffle, no Python.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ DAY_HALF = 270
 #: The domain gives back a full stop that ends the sentence; names have at most 127 labels.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}"
 SECRET = (
-    r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,64})(?![0-9A-Za-z])"
+    r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{32,})(?![0-9A-Za-z])"
 )
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 PHONE = r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
@@ -65,13 +67,35 @@ def _power(digits: Column) -> Column:
     return F.pow(F.lit(10), digits).cast("long")
 
 
-def permute_digits(digits: Column, key: str) -> Column:
-    """Another digit string of the same length, 2 to 36 digits."""
+def permute_digits(digits: Column, key: str, cut: Column | None = None, least: tuple[int, int] = (0, 0)) -> Column:
+    """Another digit string of the same length, 2 to 36 digits.
+
+    The string is cut in two, in the middle or after ``cut`` digits. A part
+    whose first digit is at least that in ``least`` keeps such a first digit,
+    and one that starts lower stays lower, so that valid numbers stay valid.
+    """
     n = F.length(digits)
-    half = F.floor(n / 2).cast("int")
-    left, right = digits.substr(F.lit(1), half), digits.substr(half + 1, n)
-    a, b = feistel(left, right, _power(half), _power(n - half), key)
-    return F.concat(F.lpad(a.cast("string"), half, "0"), F.lpad(b.cast("string"), n - half, "0"))
+    half = F.floor(n / 2).cast("int") if cut is None else cut
+    parts = []
+    for part, size, first in ((digits.substr(F.lit(1), half), half, least[0]), (digits.substr(half + 1, n), n - half, least[1])):
+        border = first * _power(size - 1)
+        high = part.cast("long") >= border
+        parts.append((part.cast("long"), size, F.when(high, border).otherwise(0), F.when(high, _power(size) - border).otherwise(border)))
+    (left, left_size, left_low, left_count), (right, right_size, right_low, right_count) = parts
+    a, b = feistel(left - left_low, right - right_low, left_count, right_count, key)
+    return F.concat(
+        F.lpad((a + left_low).cast("string"), left_size, "0"), F.lpad((b + right_low).cast("string"), right_size, "0")
+    )
+
+
+def _social_security(value: Column, key: str) -> Column:
+    """Another valid number: no area 000, 666 or from 900 on, no group 00, no serial 0000."""
+    area, group, serial = (F.split_part(value, F.lit("-"), F.lit(i)).cast("long") for i in (1, 2, 3))
+    a, b = feistel(
+        area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999), key
+    )
+    padded = lambda number, size: F.lpad(number.cast("string"), size, "0")
+    return F.concat_ws("-", padded(a + F.when(a >= 665, 2).otherwise(1), 3), padded(F.floor(b / 9999) + 1, 2), padded(b % 9999 + 1, 4))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -113,11 +137,16 @@ def _card(value: Column, key: str) -> Column:
 def _phone(value: Column, key: str) -> Column:
     """The country code or leading zero stays: what comes before the last ten digits, one digit at least.
 
-    A national number without either changes as a whole, as it does behind a country code.
+    A national number without either changes as a whole, as it does behind a
+    country code. Ten digits whose area code starts with 2 to 9 keep such an
+    area code and exchange; elsewhere the first digit does not become 0.
     """
     digits = _digits(value)
     kept = F.greatest((value.startswith("+") | digits.startswith("0")).cast("int"), F.length(digits) - 10)
-    return _refill(value, F.concat(digits.substr(F.lit(1), kept), permute_digits(digits.substr(kept + 1, F.length(digits)), key)))
+    rest = digits.substr(kept + 1, F.length(digits))
+    american = (F.length(rest) == 10) & (~value.startswith("+") | value.startswith("+1")) & (rest >= "2")
+    other = F.when(american, permute_digits(rest, key, F.lit(3), (2, 2))).otherwise(permute_digits(rest, key, None, (1, 0)))
+    return _refill(value, F.concat(digits.substr(F.lit(1), kept), other))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -146,15 +175,17 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.substring_index(value, "@", 1)
     domain = F.substring_index(value, "@", -1)
     email = F.concat(
-        F.lit("u"), F.substring(digest(name), 1, 10), F.lit("@d"), F.substring(digest(domain), 1, 10), F.lit(".example")
+        F.lit("u"), F.substring(digest(name), 1, 24), F.lit("@d"), F.substring(digest(domain), 1, 24), F.lit(".example")
     )
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    # as many digests as the secret is long
+    secret = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(F.length(value) / 64)), lambda i: digest(F.concat(i.cast("string"), value))), "")
     return (
         F.when(F.contains(value, F.lit("@")), email)
-        .when(whole(SECRET), F.concat(digest(value), digest(F.concat(value, value))).substr(F.lit(1), F.length(value)))
+        .when(whole(SECRET), secret.substr(F.lit(1), F.length(value)))
         .when(whole(IP), _ip(value, key))
         .when(value.startswith("+") | whole(NATIONAL), _phone(value, key))
-        .when(whole(SSN), _refill(value, permute_digits(_digits(value), key)))
+        .when(whole(SSN), _social_security(value, key))
         .when(whole(DATE), _date(value, key))
         .otherwise(_card(value, key))
     )
@@ -170,15 +201,23 @@ def pseudonymize(text: Column, key: str) -> Column:
 
 
 def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
-    """The documents with pseudonyms in ``text``; all other columns pass through unread."""
+    """The documents with pseudonyms in ``text``; all other columns pass through unread.
+
+    Null and empty texts stay as they are. Repeated rows get the same
+    pseudonyms, and an empty table stays empty. Keep ``key`` secret: whoever
+    knows it can undo the permutations.
+    """
     return docs.withColumn("text", pseudonymize(F.col("text"), key))
 
 
-def private_data_job(spark: SparkSession, data_dir: str, key: str = "assetlens") -> DataFrame:
-    """Every document's text with pseudonyms, and whether anything was replaced.
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting ``spark.assetlens.pseudonym.key``, or a random one that links values within this call only."""
+    return spark.conf.get("spark.assetlens.pseudonym.key", None) or secrets.token_hex(32)
 
-    Set ``key`` to a secret: whoever knows it can undo the permutations.
-    """
+
+def private_data_job(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with pseudonyms under ``key`` or the session's, and whether anything was replaced."""
+    key = key or session_key(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     clean = pseudonymize(F.col("text"), key)
     return docs.select("doc_id", F.col("text").alias("before"), clean.alias("text")).select(

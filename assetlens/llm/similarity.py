@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.llm.batches import text_groups
-from assetlens.llm.components import connected_components
 from assetlens.llm.hashing import NOT_BLANK, mix, run_hashes, texts_words
 from assetlens.llm.packed import ENTRIES_PER_TASK, SCHEMA, deal, repeated_keys
+from assetlens.operators.components import connected_components
 from assetlens.session import materialize
 
 WORDS = 5
@@ -36,7 +36,7 @@ FANOUT = 8
 #: Documents compared within one task; larger loose groups are cut into blocks.
 BLOCK = 1500
 #: Text compared within one task, where groups are small.
-BYTES_PER_TASK = 16 << 20
+BYTES_PER_TASK = 8 << 20
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 

@@ -22,7 +22,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered per worker before the cache starts anew; bounds its memory.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 300_000
 
 PLAIN_TEXT = re.compile(r"[\n\x20-\x7e\xa1-\xff]*")
 PLAIN_PIECES = re.compile(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assetlens.llm import decontamination, html_text, packing, pseudonyms, quality_rules, repeats, sharding, similarity
 from assetlens.llm import token_counts, tool_calls
-from assetlens.llm.components import connected_components
+from assetlens.operators.components import connected_components
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -216,7 +216,7 @@ def test_pseudonyms_at_the_end_of_a_sentence_and_for_national_numbers(spark):
     texts = mails + [f"Call {n}." for n in [*numbers, "+1 555 123 4567"]] + plain
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     out = [r[1] for r in df.select("i", pseudonyms.pseudonymize(F.col("t"), "k")).orderBy("i").collect()]
-    mail = r"u[0-9a-f]{10}@d[0-9a-f]{10}\.example"
+    mail = r"u[0-9a-f]{24}@d[0-9a-f]{24}\.example"
     for got, form in zip(out, [rf"Write to {mail}\.", rf"Or {mail}\.\.\. now", rf"{mail}\.5 more"]):
         assert re.fullmatch(form, got)
     calls = slice(len(mails), len(texts) - len(plain))
@@ -364,3 +364,46 @@ def test_tool_calls_without_an_id_of_their_own_all_stay(spark):
         (0, "repeated id", 0, 1, "5"): 1, (0, "no id", 0, 2, None): 2, (3, "repeated id", 1, "${call_0}", None): 2,
         (2, "repeated result", None, None, "6"): 1, (2, "no call", None, None, "7"): 1, (2, "no call", None, None, "8"): 1,
     })
+
+
+def test_pseudonyms_stay_valid_and_long_secrets_go(spark):
+    # every value is made up for this test
+    rng = random.Random(9)
+    areas = [a for a in range(1, 900) if a != 666]
+    numbers = [f"{rng.choice(areas):03}-{rng.randint(1, 99):02}-{rng.randint(1, 9999):04}" for _ in range(500)]
+    phones = [f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(0, 9999):04}" for _ in range(500)]
+    mails = [f"p{i}@example.org" for i in range(200)]
+    secret = "0af3" * 60
+    texts = [" and ".join(row) for row in (numbers, phones, mails)] + [f"key {secret}.", None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymize_documents(docs, "k").orderBy("doc_id").collect()]
+    new = [t.split(" and ") for t in got[:3]]
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in new[0])
+    assert all(re.fullmatch(r"\([2-9]\d\d\) [2-9]\d\d-\d{4}", n) for n in new[1])
+    for before, after in zip((numbers, phones, mails), new):
+        assert len(set(before)) == len(set(after))
+        assert sum(a == b for a, b in zip(before, after)) < 5
+    assert secret not in got[3] and re.fullmatch(r"key [0-9a-f]{240}\.", got[3])
+    assert got[4:] == [None, ""]
+
+
+def test_page_text_keeps_what_follows_a_drawing_and_other_languages():
+    page = '<article><p>Hello <svg class="i"/> world.</p><p>More text</p></article>'
+    assert html_text.main_text(page) == "Hello world.\nMore text"
+    menu = "<ul>" + "".join(f'<li><a href="/{i}">Dział {i}</a></li>' for i in range(5)) + "</ul>"
+    story = "Wczoraj rano mieszkańcy małego miasteczka zobaczyli niezwykłe zjawisko nad rzeką. " * 5
+    page = f"<html><body><nav>{menu}</nav><div><p>{story}</p></div><footer>Kontakt</footer></body></html>"
+    assert html_text.main_text(page) == story.strip()
+    chinese = "昨天早上，小镇的居民在河边看到了一个奇怪的现象。" * 12
+    assert html_text.main_text(f"<nav>{menu}</nav><div><p>{chinese}</p></div>") == chinese
+
+
+def test_stray_closing_tags_cost_nothing():
+    import time
+
+    took = []
+    for n in (20_000, 80_000):
+        begun = time.perf_counter()
+        assert html_text.main_text("<div>" * n + "</b>" * n + "<article><p>Hello world.</p></article>") == "Hello world."
+        took.append(time.perf_counter() - begun)
+    assert took[1] < 12 * took[0]
