@@ -34,9 +34,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with pseudonyms for personal data.
 
-    The key comes from the session setting ``spark.assetlens.pseudonym.key``.
+    The key comes from the session setting ``spark.assetlens.pseudonym.key``;
+    without it each run has a random one, and values stay linked within it.
     """
-    return pseudonyms.pseudonymize_documents(docs, spark.conf.get("spark.assetlens.pseudonym.key", "assetlens"))
+    return pseudonyms.pseudonymize_documents(docs, pseudonyms.session_key(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
