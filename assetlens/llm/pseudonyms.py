@@ -11,6 +11,7 @@ expression on one row: no shuffle, no Python.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,23 +45,27 @@ DATE = r"(?<![\w.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d
 ANY = "|".join((EMAIL, SECRET, IP, PHONE, SSN, DATE, NATIONAL, CARD))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands in there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _noise(key: str, *parts: Column) -> Column:
     """A keyed pseudo-random number below 2 ** 60."""
     text = F.concat_ws(":", F.lit(key), *[p.cast("string") for p in parts])
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
-def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> tuple[Column, Column]:
-    """A keyed permutation of the pairs below ``left_size`` and ``right_size``."""
+def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:
+    """The pair ``a``, ``b`` by a keyed permutation of the pairs below ``left_size`` and ``right_size``."""
     pair = lambda a, b, m, n: F.struct(
         a.cast("long").alias("a"), b.cast("long").alias("b"), m.cast("long").alias("m"), n.cast("long").alias("n")
     )
-    mixed = F.aggregate(
+    return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
         pair(left, right, left_size, right_size),
         lambda s, i: pair(s["b"], F.pmod(s["a"] + _noise(key, i, s["b"], s["m"], s["n"]), s["m"]), s["n"], s["m"]),
     )
-    return mixed["a"], mixed["b"]
 
 
 def _power(digits: Column) -> Column:
@@ -76,26 +81,33 @@ def permute_digits(digits: Column, key: str, cut: Column | None = None, least: t
     """
     n = F.length(digits)
     half = F.floor(n / 2).cast("int") if cut is None else cut
-    parts = []
-    for part, size, first in ((digits.substr(F.lit(1), half), half, least[0]), (digits.substr(half + 1, n), n - half, least[1])):
-        border = first * _power(size - 1)
-        high = part.cast("long") >= border
-        parts.append((part.cast("long"), size, F.when(high, border).otherwise(0), F.when(high, _power(size) - border).otherwise(border)))
-    (left, left_size, left_low, left_count), (right, right_size, right_low, right_count) = parts
-    a, b = feistel(left - left_low, right - right_low, left_count, right_count, key)
-    return F.concat(
-        F.lpad((a + left_low).cast("string"), left_size, "0"), F.lpad((b + right_low).cast("string"), right_size, "0")
+
+    def part(text: Column, size: Column, first: int) -> Column:
+        number, border = text.cast("long"), first * _power(size - 1)
+        low = F.when(number >= border, border).otherwise(0)
+        count = F.when(number >= border, _power(size) - border).otherwise(border)
+        return F.struct((number - low).alias("at"), low.alias("low"), count.alias("count"), size.alias("size"))
+
+    parts = F.struct(
+        part(digits.substr(F.lit(1), half), half, least[0]).alias("l"), part(digits.substr(half + 1, n), n - half, least[1]).alias("r")
     )
+    padded = lambda number, p: F.lpad((number + p["low"]).cast("string"), p["size"], "0")
+    return _let(parts, lambda p: _let(
+        feistel(p["l"]["at"], p["r"]["at"], p["l"]["count"], p["r"]["count"], key),
+        lambda m: F.concat(padded(m["a"], p["l"]), padded(m["b"], p["r"])),
+    ))
 
 
 def _social_security(value: Column, key: str) -> Column:
     """Another valid number: no area 000, 666 or from 900 on, no group 00, no serial 0000."""
     area, group, serial = (F.split_part(value, F.lit("-"), F.lit(i)).cast("long") for i in (1, 2, 3))
-    a, b = feistel(
+    mixed = feistel(
         area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999), key
     )
     padded = lambda number, size: F.lpad(number.cast("string"), size, "0")
-    return F.concat_ws("-", padded(a + F.when(a >= 665, 2).otherwise(1), 3), padded(F.floor(b / 9999) + 1, 2), padded(b % 9999 + 1, 4))
+    return _let(mixed, lambda m: F.concat_ws(
+        "-", padded(m["a"] + F.when(m["a"] >= 665, 2).otherwise(1), 3), padded(F.floor(m["b"] / 9999) + 1, 2), padded(m["b"] % 9999 + 1, 4)
+    ))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -116,22 +128,22 @@ def _digits(value: Column) -> Column:
 def _refill(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced one by one."""
     count = lambda i: F.length(_digits(form.substr(F.lit(1), i)))
-    return F.array_join(
+    sign = lambda i: form.substr(i, F.lit(1))
+    return _let(digits, lambda new: F.array_join(
         F.transform(
             F.sequence(F.lit(1), F.length(form)),
-            lambda i: F.when(form.substr(i, F.lit(1)).rlike(r"\d"), digits.substr(count(i), F.lit(1))).otherwise(
-                form.substr(i, F.lit(1))
-            ),
+            lambda i: F.when(sign(i).rlike(r"\d"), new.substr(count(i), F.lit(1))).otherwise(sign(i)),
         ),
         "",
-    )
+    ))
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    body = permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key)
-    check = F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return F.when(luhn_sum(digits) % 10 == 0, _refill(value, F.concat(body, check))).otherwise(value)
+    check = lambda body: F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
+    other = lambda digits: _let(
+        permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key), lambda body: F.concat(body, check(body))
+    )
+    return _let(_digits(value), lambda d: F.when(luhn_sum(d) % 10 == 0, _refill(value, other(d))).otherwise(value))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -141,20 +153,23 @@ def _phone(value: Column, key: str) -> Column:
     country code. Ten digits whose area code starts with 2 to 9 keep such an
     area code and exchange; elsewhere the first digit does not become 0.
     """
-    digits = _digits(value)
-    kept = F.greatest((value.startswith("+") | digits.startswith("0")).cast("int"), F.length(digits) - 10)
-    rest = digits.substr(kept + 1, F.length(digits))
-    american = (F.length(rest) == 10) & (~value.startswith("+") | value.startswith("+1")) & (rest >= "2")
-    other = F.when(american, permute_digits(rest, key, F.lit(3), (2, 2))).otherwise(permute_digits(rest, key, None, (1, 0)))
-    return _refill(value, F.concat(digits.substr(F.lit(1), kept), other))
+    cut = lambda digits, kept: F.struct(digits.substr(F.lit(1), kept).alias("kept"), digits.substr(kept + 1, F.length(digits)).alias("rest"))
+    kept = lambda digits: F.greatest((value.startswith("+") | digits.startswith("0")).cast("int"), F.length(digits) - 10)
+
+    def other(rest: Column) -> Column:
+        american = (F.length(rest) == 10) & (~value.startswith("+") | value.startswith("+1")) & (rest >= "2")
+        return F.when(american, permute_digits(rest, key, F.lit(3), (2, 2))).otherwise(permute_digits(rest, key, None, (1, 0)))
+
+    parts = _let(_digits(value), lambda digits: cut(digits, kept(digits)))
+    return _refill(value, _let(parts, lambda p: F.concat(p["kept"], other(p["rest"]))))
 
 
 def _ip(value: Column, key: str) -> Column:
     part = lambda i: F.split_part(value, F.lit("."), F.lit(i)).cast("int")
     size = F.lit(65536)
-    a, b = feistel(part(1) * 256 + part(2), part(3) * 256 + part(4), size, size, key)
-    numbers = [F.floor(a / 256), a % 256, F.floor(b / 256), b % 256]
-    return F.concat_ws(".", *[x.cast("string") for x in numbers])
+    numbers = lambda m: [F.floor(m["a"] / 256), m["a"] % 256, F.floor(m["b"] / 256), m["b"] % 256]
+    mixed = feistel(part(1) * 256 + part(2), part(3) * 256 + part(4), size, size, key)
+    return _let(mixed, lambda m: F.concat_ws(".", *[x.cast("string") for x in numbers(m)]))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -163,8 +178,9 @@ def _date(value: Column, key: str) -> Column:
     for mark, form in (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy")):
         day = F.date_diff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         half = F.lit(DAY_HALF)
-        a, b = feistel(F.floor(day / DAY_HALF), day % DAY_HALF, half, half, key)
-        other = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAY_HALF + b).cast("int")), form)
+        mixed = feistel(F.floor(day / DAY_HALF), day % DAY_HALF, half, half, key)
+        days = _let(mixed, lambda m: (m["a"] * DAY_HALF + m["b"]).cast("int"))
+        other = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), days), form)
         moved = F.when(F.contains(value, F.lit(mark)) & day.between(0, DAY_HALF**2 - 1), other).otherwise(moved)
     return moved
 

@@ -207,9 +207,14 @@ def _concerned(docs: DataFrame, texts: DataFrame, wanted: bool) -> DataFrame:
 
 
 def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its bytes, what was removed of them and a checksum of the rest."""
+    """Per document its bytes, what was removed of them, a checksum of the rest and the text that is left.
+
+    Where a removed string began or ended within a character, the text has a
+    replacement sign; the checksum is that of the bytes.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeats(docs).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
