@@ -29,8 +29,8 @@ from assetlens.plans.inputs import (
 from assetlens.plans.profiling import profile_in_batches
 from assetlens.sources.catalog_description import describe_namespace
 from assetlens.sources.datasets import scan_tables
-from assetlens.sources.storage_listing import storage_listing
 from assetlens.sources.snapshots import METADATA, PROFILE, QUALITY, SNAPSHOT_TABLES, VALUE, SnapshotStore
+from assetlens.sources.table_files import namespace_files, with_file_lines
 
 STEPS = ("quality", "value")
 
@@ -73,17 +73,32 @@ def assess_assets(
     return store.read_day(VALUE, day)
 
 
-def assess_namespace(
-    spark: SparkSession, database: str, warehouse: str, store: SnapshotStore, day: str
-) -> DataFrame:
-    """The daily run over a live catalog namespace whose tables sit under ``warehouse``.
+def assess_namespace(spark: SparkSession, database: str, store: SnapshotStore, day: str) -> DataFrame:
+    """The daily run over a live catalog namespace, wherever its tables are stored.
 
-    Describes the namespace's tables, lists their files, profiles them and
-    runs :func:`assess_assets`; the namespace is the project.
+    Lists each table's files from its own location, describes the tables with
+    these statistics, profiles them and runs :func:`assess_assets`; the
+    namespace is the project.
     """
     tables = scan_tables(spark, database)
-    files = storage_listing(spark, warehouse).where(F.col("project_name") == F.lit(database))
-    return assess_assets(store, tables, describe_namespace(spark, database), files, day, project=database)
+    files = namespace_files(spark, database, tables)
+    lines = with_file_lines(describe_namespace(spark, database, tables), files)
+    # reports look for hidden folders below the one named like the table
+    name = F.substring_index("file_path", "/", -1)
+    files = files.withColumn("file_path", F.concat_ws("/", F.lit(""), "table_name", "partition_spec", name))
+    return assess_assets(store, tables, lines, files, day, project=database)
+
+
+def assessed_day(store: SnapshotStore, day: str) -> DataFrame:
+    """All that a day's run found out about each table, in one row."""
+    key = ["project_name", "table_name", "statis_date"]
+    parts = [store.read_day(spec, day) for spec in (METADATA, PROFILE, QUALITY, VALUE)]
+    joined = parts[0].join(parts[1], key).join(parts[2], key).join(parts[3], key)
+    return joined.select(
+        *key[:2], "partitioned", "cols_cnt", "total_num_files", "total_file_size", "last_update_time",
+        "row_cnt", "distinct_cnt", "null_cnt", "null_score", "uniq_score", "stab_score", "time_score",
+        "bvi_score", "ivi_score", "cvi_score", "statis_date",
+    )
 
 
 def daily_assessment_job(

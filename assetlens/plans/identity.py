@@ -19,7 +19,7 @@ from assetlens.operators import identity as I
 from assetlens.plans.inputs import default_store, person_master, person_staging
 from assetlens.sources.snapshots import SnapshotStore, TableSpec, check_date
 
-_PERSON_COLUMNS = (
+PERSON_COLUMNS = (
     ("jmsfzh", "STRING", "national id number, the match key"),
     ("sjhm", "STRING", "mobile number"),
     ("cysjhm", "STRING", "former mobile number"),
@@ -31,10 +31,10 @@ _PERSON_COLUMNS = (
     ("oneid", "STRING", "surrogate person id, decimal digits"),
 )
 
-MASTER = TableSpec("person_master", _PERSON_COLUMNS, partition_by=None)
+MASTER = TableSpec("person_master", PERSON_COLUMNS, partition_by=None)
 MASTER_STEPS = TableSpec(
     "person_master_steps",
-    _PERSON_COLUMNS + (("applied_load_date", "STRING", "last staging load day applied to this master"),),
+    PERSON_COLUMNS + (("applied_load_date", "STRING", "last staging load day applied to this master"),),
     partition_by="applied_load_date",
 )
 

@@ -5,14 +5,14 @@ line per property. This source produces those lines from Spark's own
 catalog with ``DESCRIBE TABLE EXTENDED … AS JSON`` (Spark 4), so the same
 jobs run on a live namespace as on an exported capture. Only table
 metadata passes through the driver (about a dozen short lines per table);
-file counts and sizes are left to the storage listing, which the metadata
-snapshot reads anyway.
+file counts and sizes follow from a listing of the tables' folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,11 +58,11 @@ def describe_lines(spark: SparkSession, database: str, table: str) -> list[str]:
     ]
 
 
-def describe_namespace(spark: SparkSession, database: str) -> DataFrame:
-    """Description lines of every table of ``database``, in the capture's shape."""
+def describe_namespace(spark: SparkSession, database: str, tables: Iterable[str] | None = None) -> DataFrame:
+    """Description lines of ``tables``, by default all of ``database``, in the capture's shape."""
     captured = dt.datetime.now(dt.timezone.utc)
     rows = []
-    for seq, table in enumerate(list_tables(spark, database)):
+    for seq, table in enumerate(list_tables(spark, database) if tables is None else tables):
         for line_no, line in enumerate(describe_lines(spark, database, table), start=1):
             rows.append((seq, line_no, database, line, captured))
     return spark.createDataFrame(rows, LINES_SCHEMA)

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assetlens.plans.identity import MASTER, _PERSON_COLUMNS, apply_steps, last_applied_load_date, load_days
+from assetlens.plans.identity import MASTER, PERSON_COLUMNS, apply_steps, last_applied_load_date, load_days
 from assetlens.sources.snapshots import SnapshotStore, TableSpec
 
 STREAM_STEPS = TableSpec(
     "person_master_stream_steps",
-    _PERSON_COLUMNS + (("step", "STRING", "micro-batch id and load day applied to this master"),),
+    PERSON_COLUMNS + (("step", "STRING", "micro-batch id and load day applied to this master"),),
     partition_by="step",
 )
 

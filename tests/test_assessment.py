@@ -107,32 +107,21 @@ def test_assess_assets_accumulates_history(spark, store):
     assert quality["orders_d"]["time_score"] == pytest.approx(1.0)
 
 
-def test_storage_listing_reads_a_folder(spark, tmp_path):
-    from assetlens.operators.storage import table_storage_stats
-    from assetlens.sources.storage_listing import storage_listing
-
-    root = tmp_path / "warehouse"
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    df.write.parquet(str(root / "sales.db" / "orders_d" / "statis_date=2024-01-01"))
-    df.write.parquet(str(root / "dim_geo"))
-    listing = storage_listing(spark, str(root))
-    rows = listing.collect()
-    assert {(r["project_name"], r["table_name"]) for r in rows} == {("sales", "orders_d"), ("default", "dim_geo")}
-    assert {r["partition_spec"] for r in rows if r["table_name"] == "orders_d"} == {"statis_date=2024-01-01"}
-    assert all(not r["file_path"].rsplit("/", 1)[-1].startswith(("_", ".")) for r in rows)
-    stats = {r["table_name"]: r["total_num_files"] for r in table_storage_stats(listing).collect()}
-    assert stats["orders_d"] == len([r for r in rows if r["table_name"] == "orders_d"])
-
-
-def test_assess_a_live_namespace(spark, store):
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+def test_assess_a_live_namespace(spark, store, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS live_ns")
     spark.sql("CREATE TABLE IF NOT EXISTS live_ns.orders_d (id BIGINT, name STRING) USING parquet")
-    spark.sql("CREATE TABLE IF NOT EXISTS live_ns.dim_geo (code STRING) USING parquet")
+    # stored elsewhere, below a folder that is named like another table
+    elsewhere = tmp_path / "orders_d" / "live_ns.db"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS live_ns.dim_geo (code STRING) USING parquet LOCATION '{elsewhere}'")
+    spark.sql("CREATE TABLE IF NOT EXISTS live_ns.nothing (code STRING) USING parquet")
     spark.sql("INSERT OVERWRITE TABLE live_ns.orders_d VALUES (1, 'a'), (2, NULL), (2, NULL)")
     spark.sql("INSERT OVERWRITE TABLE live_ns.dim_geo VALUES ('x'), ('y')")
-    values = assessment.assess_namespace(spark, "live_ns", warehouse, store, "2024-01-01")
-    assert sorted(r["table_name"] for r in values.collect()) == ["dim_geo", "orders_d"]
+    values = assessment.assess_namespace(spark, "live_ns", store, "2024-01-01")
+    assert sorted(r["table_name"] for r in values.collect()) == ["dim_geo", "nothing", "orders_d"]
+    found = {r["table_name"]: r for r in assessment.assessed_day(store, "2024-01-01").collect()}
+    stored = [f.stat().st_size for f in elsewhere.glob("*.parquet")]
+    assert (found["dim_geo"]["total_num_files"], found["dim_geo"]["total_file_size"]) == (len(stored), sum(stored))
+    assert found["orders_d"]["total_num_files"] > 0 and found["nothing"]["total_num_files"] == 0
     quality = {r["table_name"]: r for r in store.read_day(QUALITY, "2024-01-01").collect()}
     assert quality["orders_d"]["null_score"] == pytest.approx(2 / 6)
     assert quality["orders_d"]["uniq_score"] == pytest.approx(2 / 3)
