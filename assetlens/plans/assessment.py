@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.dates import parse_snapshot_date
 from assetlens.functions.scores import declared_frequency
+from assetlens.operators.alerts import row_count_alerts
 from assetlens.operators import metadata as M
 from assetlens.operators import quality as Q
 from assetlens.operators import valuation as V
@@ -338,3 +339,8 @@ def quality_regressions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean quality scores per table owner and day, over the whole stored history."""
     return Q.owner_quality_summary(profile_history(spark, data_dir), metadata_history(spark, data_dir))
+
+
+def row_count_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored days on which a table's row count breaks with its last 30 days."""
+    return row_count_alerts(profile_history(spark, data_dir))

@@ -119,3 +119,14 @@ def test_estimates_tell_nulls_and_empty_texts_apart(spark):
     )
     assert round(approx_distinct_rows({"x": swapped}).first()["approx_distinct"]) == 4
     assert profile_table(swapped, "x", distinct="fingerprint").first()["distinct_cnt"] == 4
+
+
+def test_other_tables_in_the_folder_are_no_assets(spark, sf0001, tmp_path):
+    import os
+
+    from assetlens.plans.profiling import ASSET_TABLES, row_counts_job
+
+    for name in ASSET_TABLES:
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.range(3).write.parquet(str(tmp_path / "another.parquet"))
+    assert {r["table_name"] for r in row_counts_job(spark, str(tmp_path)).collect()} == set(ASSET_TABLES)
