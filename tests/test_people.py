@@ -19,6 +19,7 @@ JOBS = {
     "person_attribute_history": people.attribute_history_job,
     "master_id_repair": people.master_id_repair_job,
     "customer_value_index": people.customer_value_job,
+    "mistyped_id_matches": people.mistyped_ids_job,
 }
 
 
