@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import fnmatch
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assetlens.sources.snapshots import path_exists
+
 # Names of the tables this library writes; a data set holding them does not
 # profile its own results.
 RESULT_TABLES = (
@@ -25,6 +28,10 @@ RESULT_TABLES = (
 )
 
 
+# Tables opened at the same time. Opening one reads a file footer, so the driver mostly waits.
+OPENERS = 16
+
+
 def _is_path(source: str) -> bool:
     return "/" in source or ":" in source
 
@@ -65,6 +72,14 @@ def list_tables(spark: SparkSession, source: str) -> list[str]:
     return sorted(names)
 
 
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One table of a folder (``name.parquet`` or else ``name``) or of a catalog namespace."""
+    if not _is_path(source):
+        return spark.table(f"{source}.{name}")
+    path = table_path(source, name)
+    return spark.read.parquet(path if path_exists(spark, path) else f"{source.rstrip('/')}/{name}")
+
+
 def scan_tables(
     spark: SparkSession,
     source: str,
@@ -72,29 +87,17 @@ def scan_tables(
     exclude: Iterable[str] = RESULT_TABLES,
     pattern: str = "*",
 ) -> dict[str, DataFrame]:
-    """Open every table of a data set (or the listed ``names``) for a full scan.
+    """Open every table of a data set (or the listed ``names``) for a full scan, several at a time.
 
     ``pattern`` is a shell-style name filter (``"ods_*"``). ``exclude`` keeps
     the library's own result tables out of the set; pass an empty tuple to
     profile everything.
     """
-    chosen = list(names) if names is not None else list_tables(spark, source)
+    listed = list(names) if names is not None else list_tables(spark, source)
     skip = set(exclude)
-    tables: dict[str, DataFrame] = {}
-    for name in chosen:
-        if name in skip or not fnmatch.fnmatchcase(name, pattern):
-            continue
-        if _is_path(source):
-            path = table_path(source, name)
-            jvm = spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-            if not fs.exists(hpath):
-                path = f"{source.rstrip('/')}/{name}"
-            tables[name] = spark.read.parquet(path)
-        else:
-            tables[name] = spark.table(f"{source}.{name}")
-    return tables
+    chosen = [n for n in listed if n not in skip and fnmatch.fnmatchcase(n, pattern)]
+    with ThreadPoolExecutor(OPENERS) as pool:
+        return dict(zip(chosen, pool.map(lambda name: open_table(spark, source, name), chosen)))
 
 
 def tables_of(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Mapping[str, DataFrame]:

@@ -37,6 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the entries of a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f"{path}/{s.getPath().getName()}" for s in fs.listStatus(hpath)]
+
+
 def _check_name(value: str) -> str:
     if not _NAME.fullmatch(value):
         raise ValueError(f"not a plain identifier: {value!r}")
@@ -138,6 +147,7 @@ class SnapshotStore:
         self.spark = spark
         self.database = _check_name(database)
         self.location = location.rstrip("/")
+        self._settled: set[str] = set()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'"
         )
@@ -152,10 +162,17 @@ class SnapshotStore:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def ensure(self, spec: TableSpec) -> str:
-        """Create the table if it is absent, and register days already on storage."""
+        """Create the table if it is absent, register days already on storage, and finish interrupted writes."""
+        table = self.qualified(spec.name)
+        if not self.exists(spec.name):
+            self._create(spec)
+        if spec.partition_by and spec.name not in self._settled:
+            self._settled.add(spec.name)
+            self._finish_writes(spec)
+        return table
+
+    def _create(self, spec: TableSpec) -> None:
         table = self.qualified(spec.name)
-        if self.exists(spec.name):
-            return table
         cols = ", ".join(f"`{c}`" for c in spec.partition_columns)
         partition = f" PARTITIONED BY ({cols})" if cols else ""
         self.spark.sql(
@@ -164,7 +181,6 @@ class SnapshotStore:
         )
         if spec.partition_by and path_exists(self.spark, self.path(spec.name)):
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        return table
 
     def write_day(self, spec: TableSpec, df: DataFrame, day: str) -> None:
         """Replace the rows of ``day`` and leave every other day as it was.
@@ -175,20 +191,51 @@ class SnapshotStore:
         self.write_partition(spec, df, check_date(day))
 
     def write_partition(self, spec: TableSpec, df: DataFrame, value: str) -> None:
-        """Replace one partition (``partition_by = value``) and leave the others."""
+        """Replace one partition (``partition_by = value``) and leave the others.
+
+        The overwrite deletes the old files before the new ones are in place.
+        Until it is through, the new rows lie complete in the store's
+        ``_pending`` folder, from where the next store that opens the table
+        finishes a write that was stopped. One writer at a time is assumed.
+        """
         if not _PARTITION_VALUE.fullmatch(value):
             raise ValueError(f"unsafe partition value: {value!r}")
-        table = self.ensure(spec)
+        self.ensure(spec)
         rows = df.select(*[F.col(c).cast(t) for c, t, _ in spec.columns if c != spec.partition_by])
+        pending = f"{self._pending(spec)}/{value}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(pending)
         # Run through the frame's own session: a micro-batch frame belongs to
         # a clone of the session that started the stream.
-        rows = self._stored_aside(rows, spec.name)
+        self._put_partition(spec, value, rows.sparkSession.read.schema(rows.schema).parquet(pending))
+        self._mark_done(spec, value)
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pending)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+    def _pending(self, spec: TableSpec) -> str:
+        return f"{self.location}/_pending/{spec.name}"
+
+    def _put_partition(self, spec: TableSpec, value: str, rows: DataFrame) -> None:
         rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{spec.partition_by}` = '{value}') "
+            f"INSERT OVERWRITE TABLE {self.qualified(spec.name)} PARTITION (`{spec.partition_by}` = '{value}') "
             "SELECT * FROM {rows}",
             rows=rows,
         )
 
+    def _mark_done(self, spec: TableSpec, value: str) -> None:
+        """Mark every pending copy of a partition as no longer needed, those of failed earlier writes too."""
+        for copy in _folders(self.spark, f"{self._pending(spec)}/{value}"):
+            hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{copy}/_DONE")
+            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+    def _finish_writes(self, spec: TableSpec) -> None:
+        """Put complete pending copies of stopped writes in place."""
+        for folder in _folders(self.spark, self._pending(spec)):
+            value = folder.rsplit("/", 1)[1]
+            for copy in _folders(self.spark, folder):
+                if path_exists(self.spark, f"{copy}/_SUCCESS") and not path_exists(self.spark, f"{copy}/_DONE"):
+                    self._put_partition(spec, value, self.spark.read.parquet(copy))
+                    self._mark_done(spec, value)
+
     def _stored_aside(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` read back from a complete copy.
 

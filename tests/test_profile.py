@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from assetlens.operators import profile as P
 from assetlens.plans import profiling
@@ -130,3 +131,19 @@ def test_other_tables_in_the_folder_are_no_assets(spark, sf0001, tmp_path):
         os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
     spark.range(3).write.parquet(str(tmp_path / "another.parquet"))
     assert {r["table_name"] for r in row_counts_job(spark, str(tmp_path)).collect()} == set(ASSET_TABLES)
+
+
+def test_large_tables_are_counted_alike_by_digest(spark, odd, monkeypatch):
+    tables = scan_tables(spark, odd, names=["person_staging", "profile_history", "embeddings", "conversations"])
+    tables["maps"] = spark.sql("SELECT map('a', i % 2, 'b', 1) AS m, array(NULL, if(i % 2 = 0, -0.0D, 0.0D)) AS x, '' AS s FROM range(9) r(i)")
+    tables["empty"] = spark.sql("SELECT 1 AS a, 'x' AS b").limit(0)
+    counted = lambda: [{tuple(r) for r in f(tables).collect()} for f in (P.profile_tables, P.distinct_row_counts)]
+    direct = counted()
+    monkeypatch.setattr(P, "LARGE_TABLE", 0)
+    assert counted() == direct
+
+
+def test_rows_with_colliding_digests_are_told_apart(spark, monkeypatch):
+    df = spark.range(6).selectExpr("id % 4 AS a", "'x' AS b")
+    monkeypatch.setattr(P, "row_hash", lambda df: F.col("a") % 2)
+    assert P.distinct_by_digest(df).first()[0] == 4

@@ -65,3 +65,24 @@ def test_failed_writes_keep_the_old_rows(spark, store):
     assert [tuple(r) for r in store.read(PEOPLE).collect()] == [("a", 1)]
     store.write_day(PROFILE, rows(spark, 4).filter("false"), "2024-03-01")
     assert store.read_day(PROFILE, "2024-03-01").count() == 0
+
+
+def test_a_day_whose_write_stopped_midway_is_finished_by_the_next_store(spark, store, monkeypatch):
+    rows = lambda n: spark.createDataFrame([("p", f"t{i}", 1, 1, 0) for i in range(n)], "project_name string, table_name string, row_cnt long, distinct_cnt long, null_cnt long")
+    store.write_day(PROFILE, rows(2), "2026-01-01")
+    put = SnapshotStore._put_partition
+
+    def stopped(self, spec, value, new):
+        put(self, spec, value, new.limit(0))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(SnapshotStore, "_put_partition", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        store.write_day(PROFILE, rows(3), "2026-01-01")
+    monkeypatch.undo()
+    assert store.read_day(PROFILE, "2026-01-01").count() == 0
+
+    again = SnapshotStore(spark, store.database, store.location)
+    assert again.read_day(PROFILE, "2026-01-01").count() == 3
+    again.write_day(PROFILE, rows(1), "2026-01-01")
+    assert SnapshotStore(spark, store.database, store.location).read_day(PROFILE, "2026-01-01").count() == 1
