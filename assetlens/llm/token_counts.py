@@ -10,37 +10,84 @@ below it, and only the final counts are remembered.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assetlens.llm.batches import text_groups
 
-#: A word with the space before it, a line feed, or a space that no word follows.
-PRE_TOKENS = re.compile(r" ?[^ \n]+|\n| ")
+#: A word with the space before it, a line feed, or further spaces.
+PRE_TOKENS = re.compile(r" ?[^ \n]+|\n| +(?= [^ \n])| +")
 SPACE = "▁"
 #: Pre-tokens remembered per worker before the memory starts anew.
 CACHE_WORDS = 600_000
 
 
-def piece_scores(path: str) -> dict[str, float]:
-    """Log-probabilities of the pieces of a vocabulary by Zipf's law over their ranks.
+def pre_tokens(text: str) -> list[str]:
+    """The pre-tokens of a text, which starts as if after a space."""
+    return PRE_TOKENS.findall(" " + text) if text else []
 
-    The vocabulary orders its pieces but holds no probabilities. Control pieces,
-    single bytes and pieces outside the order are left out.
+
+@functools.lru_cache(maxsize=2)
+def processor(path: str) -> sentencepiece.SentencePieceProcessor:
+    """The vocabulary of a file, kept for the life of the worker."""
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
+def piece_uses(words: Counter[str], path: str) -> np.ndarray:
+    """How often each piece stands in the vocabulary's own encoding of counted pre-tokens."""
+    vocabulary = processor(path)
+    # encoding puts a space before a text; after a line feed, a word stands without one
+    forms = [w[1:] if w[0] == " " else "\n" + w for w in words]
+    pieces = vocabulary.encode(forms, num_threads=1)
+    pieces = [p if w[0] == " " else p[2:] for w, p in zip(words, pieces)]
+    times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(p) for p in pieces])
+    flat = np.fromiter(itertools.chain.from_iterable(pieces), np.int64, len(times))
+    uses = np.zeros(vocabulary.vocab_size(), np.int64)
+    np.add.at(uses, flat, times)
+    return uses
+
+
+def piece_scores(docs: DataFrame, path: str) -> dict[str, float]:
+    """Log-probabilities of a vocabulary's pieces, from how often the texts of all ``docs`` use them.
+
+    Each distinct pre-token of a task is encoded once. One number for each
+    piece of the vocabulary comes back; a piece counts as used once more than
+    it was, so that none is impossible. Control pieces and single bytes have
+    no score.
     """
-    vocabulary = sentencepiece.SentencePieceProcessor(model_file=path)
-    scores = {}
-    for i in range(vocabulary.vocab_size()):
-        rank = -vocabulary.get_score(i)
-        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i)) and rank < 1e9:
-            scores[vocabulary.id_to_piece(i)] = -math.log(rank + 2)
-    return scores
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[str] = Counter()
+        uses = np.zeros(processor(path).vocab_size(), np.int64)
+        for group in text_groups(batches):
+            for text in group.column("text").to_pylist():
+                words.update(pre_tokens(text))
+            if len(words) > CACHE_WORDS:
+                uses += piece_uses(words, path)
+                words = Counter()
+        if words:
+            uses += piece_uses(words, path)
+        found = uses.nonzero()[0]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(uses[found])], names=["piece", "uses"])
+
+    rows = docs.select("text").mapInArrow(run, "piece long, uses long").groupBy("piece").agg(F.sum("uses")).collect()
+    uses, vocabulary = dict(map(tuple, rows)), processor(path)
+    total = math.log(sum(uses.values()) + vocabulary.vocab_size())
+    return {
+        vocabulary.id_to_piece(i): math.log(uses.get(i, 0) + 1) - total
+        for i in range(vocabulary.vocab_size())
+        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))
+    }
 
 
 class TokenCounter:
@@ -59,7 +106,7 @@ class TokenCounter:
         best, pieces, last = [0.0], [0], ""
         # in sorted order the trie is walked depth first; the lists hold the path to the last leaf
         for word in sorted(words):
-            form = SPACE + word[1:] if word[0] == " " else word
+            form = word.replace(" ", SPACE)
             shared = len(os.path.commonprefix((last, form)))
             del best[shared + 1 :], pieces[shared + 1 :]
             for end in range(shared + 1, len(form) + 1):
@@ -75,25 +122,24 @@ class TokenCounter:
             self.counts[word] = pieces[-1]
 
     def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text. A text starts as if after a space."""
+        """The number of tokens of each text."""
         if len(self.counts) > self.limit:
             self.counts = {}
-        split = [PRE_TOKENS.findall(" " + text) if text else [] for text in texts]
+        split = [pre_tokens(text) for text in texts]
         self.learn(set().union(*split).difference(self.counts))
         return [sum(map(self.counts.__getitem__, words)) for words in split]
 
 
-@functools.lru_cache(maxsize=2)
-def token_counter(path: str) -> TokenCounter:
-    """The counter of a vocabulary file, kept for the life of the worker."""
-    return TokenCounter(piece_scores(path))
-
-
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id`` and ``n_tokens``; null and empty texts have none."""
+    """``doc_id`` and ``n_tokens`` under the pieces of ``vocabulary``, scored by their use in all ``docs``.
+
+    Null and empty texts have none; repeated rows are counted each on their
+    own, and an empty table gives an empty result.
+    """
+    scores = docs.sparkSession.sparkContext.broadcast(piece_scores(docs, vocabulary))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = token_counter(vocabulary)
+        counter = TokenCounter(scores.value)
         for group in text_groups(batches):
             counts = counter.count(group.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([group.column("doc_id"), pa.array(counts, pa.int64())], names=["doc_id", "n_tokens"])

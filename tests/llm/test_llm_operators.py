@@ -322,6 +322,21 @@ def test_token_counts_match_a_search_over_all_segmentations():
     assert counter.count(texts) == [sum(map(best, forms(t))) for t in texts]
 
 
+def test_token_counts_stay_close_to_the_vocabulary_s_own_encoding(spark, sf0001):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    odd_rows = spark.createDataFrame([(-1, None), (-2, ""), (-3, "a"), (-3, "a"), (-4, "   \n\n x")], "doc_id long, text string")
+    rows = docs.unionByName(odd_rows)
+    got = Counter(dict.fromkeys((-1, -2), 0))
+    for row in token_counts.count_tokens(rows, path).collect():
+        got[row["doc_id"]] += row["n_tokens"]
+    encode = token_counts.processor(path).encode
+    own = {r["doc_id"]: len(encode(r["text"] or "")) for r in docs.collect()}
+    assert (got[-1], got[-2], got[-3]) == (0, 0, 2) and got[-4] == len(encode("   \n\n x"))
+    assert abs(sum(got[i] for i in own) / sum(own.values()) - 1) < 0.01
+    assert token_counts.count_tokens(docs.limit(0), path).isEmpty()
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up chat turns
     call = lambda i, name, **arguments: {"id": i, "name": name, "arguments": arguments}
