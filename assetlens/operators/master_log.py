@@ -7,19 +7,20 @@ time to time the changes are folded into a new full master.
 
 A folder holds everything, so a new session can go on where a run stopped::
 
-    full/as_of=<day>/        a whole master; 'start' before the first day
-    changes/load_date=<day>/ the rows that a day removed and added
-    applied/load_date=<day>/ one row: what was applied, written last
+    full/as_of=<day>/                       a whole master; 'start' before the first day
+    changes/upto=<last>/load_date=<day>/    the rows that a day removed and added
+    applied/upto=<last>/                    what was applied, written last
 
-A day counts as applied once its row in ``applied`` is complete. Whatever a
-stopped run left of an unfinished day is written anew.
+Days that wait together can be applied in one pass, which ends with the day
+``last``. They count as applied once their rows in ``applied`` are complete.
+Whatever a stopped run left of an unfinished pass is never read.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetlens.operators import identity as I
@@ -27,21 +28,40 @@ from assetlens.session import materialize
 from assetlens.sources.snapshots import check_date, path_exists
 
 START = "start"
+DAY = "load_date"
 #: Changes are folded into a new full master once they reach this share of its rows.
 FOLD_SHARE = 1.0
 _PERSON = ", ".join(f"{c} string" for c in I.MASTER_COLUMNS)
-_APPLIED = "rows long, changed long, seconds double, top_id string, top_keyed_id string, load_date string"
+_RECORD = "load_date string, rows long, changed long, seconds double, top_id string, top_keyed_id string"
 
 
-def net_changes(rows: DataFrame) -> DataFrame:
+def net_changes(rows: DataFrame, *by: str) -> DataFrame:
     """Rows with the sum of their ``copies`` (negative: removed), without those that cancel out."""
-    return rows.groupBy(*I.MASTER_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    return rows.groupBy(*by, *I.MASTER_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("copies")))).drop("_")
 
 
+def _by_day(values: dict[str, object], kind: str):
+    """The value of each row's day from a small literal map; null for other days."""
+    pairs = [F.lit(x) if i % 2 == 0 else F.lit(x).cast(kind) for pair in values.items() for i, x in enumerate(pair)]
+    return F.try_element_at(F.create_map(*pairs), F.col(DAY)) if pairs else F.lit(None).cast(kind)
+
+
+def daily_states(staging: DataFrame) -> DataFrame:
+    """Per key and day, all values delivered so far as ``now`` and those up to the day before as ``before``.
+
+    Of a day's values the greatest counts; a later one replaces it. ``before``
+    is null on a key's first day.
+    """
+    staged = staging.where(F.col(I.KEY).isNotNull()).groupBy(DAY, I.KEY).agg(*[F.max(a).alias(a) for a in I.ATTRIBUTES])
+    days = Window.partitionBy(I.KEY).orderBy(DAY)
+    now = F.struct(*[F.last(a, ignorenulls=True).over(days).alias(a) for a in I.ATTRIBUTES])
+    return staged.select(DAY, I.KEY, now.alias("now")).withColumn("before", F.lag("now").over(days))
+
+
 class MasterLog:
     """A master in ``folder`` that grows by one day's changes at a time."""
 
@@ -60,110 +80,138 @@ class MasterLog:
         return path_exists(self.spark, self._path(f"{part}/_SUCCESS"))
 
     def applied(self) -> DataFrame:
-        """Each applied day with its staged rows, changed rows, seconds and the ids it reached."""
+        """Each applied day with its staged rows, changed rows, the ids it reached and the seconds its pass took."""
+        schema = f"{_RECORD}, upto string"
         if not path_exists(self.spark, self._path("applied")):
-            return self.spark.createDataFrame([], _APPLIED)
-        return self.spark.read.schema(_APPLIED).parquet(self._path("applied"))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path("applied"))
 
-    def _days(self) -> list[str]:
-        """Applied days, oldest first; one short string for each."""
-        return sorted(r[0] for r in self.applied().select("load_date").collect())
+    def _days(self) -> dict[str, str]:
+        """Applied days, oldest first, with the last day of their pass; two short strings for each."""
+        return dict(sorted(self.applied().select(DAY, "upto").collect()))
 
-    def _base(self, days: list[str]) -> str:
+    def _base(self, days: dict[str, str]) -> str:
         """The newest full master that holds none but the given days."""
         return next((d for d in reversed(days) if self._complete(f"full/as_of={d}")), START)
 
-    def _versions(self, days: list[str]) -> DataFrame:
+    def _changes(self, days: dict[str, str]) -> DataFrame:
+        """Stored changes of the given days, with signed ``copies``."""
+        schema = f"{_PERSON}, copies long, upto string, {DAY} string"
+        if not days:
+            return self.spark.createDataFrame([], schema).drop("upto")
+        stored = self.spark.read.schema(schema).option("basePath", self._path("changes"))
+        stored = stored.parquet(*[self._path(f"changes/upto={u}") for u in sorted(set(days.values()))])
+        return stored.where(F.col(DAY).between(min(days), max(days))).drop("upto")
+
+    def _versions(self, days: dict[str, str]) -> DataFrame:
         """Rows of the newest full master and of the changes since, with signed ``copies``."""
         base = self._base(days)
         full = self.spark.read.schema(_PERSON).parquet(self._path(f"full/as_of={base}")).withColumn("copies", F.lit(1).cast("long"))
-        later = [self._path(f"changes/load_date={d}") for d in days if base == START or d > base]
-        if not later:
-            return full
-        changes = self.spark.read.schema(f"{_PERSON}, copies long").parquet(*later)
-        return full.unionByName(changes)
+        later = {d: u for d, u in days.items() if base == START or d > base}
+        return full.unionByName(self._changes(later).drop(DAY)) if later else full
 
     def master(self, as_of: str | None = None) -> DataFrame:
         """The whole master after the last applied day, or after the last one up to ``as_of``."""
-        days = [d for d in self._days() if as_of is None or d <= as_of]
+        days = {d: u for d, u in self._days().items() if as_of is None or d <= as_of}
         return _repeated(net_changes(self._versions(days))).drop("copies")
 
     def changes(self) -> DataFrame:
         """``load_date``, ``change`` ('removed' or 'added') and the master's columns, a row for each copy."""
-        days = self._days()
-        if not days:
-            return self.spark.createDataFrame([], f"load_date string, change string, {_PERSON}")
-        stored = self.spark.read.schema(f"{_PERSON}, copies long, load_date string").option("basePath", self._path("changes"))
-        rows = stored.parquet(*[self._path(f"changes/load_date={d}") for d in days])
         change = F.when(F.col("copies") < 0, "removed").otherwise("added").alias("change")
-        return _repeated(rows).select("load_date", change, *I.MASTER_COLUMNS)
+        return _repeated(self._changes(self._days())).select(DAY, change, *I.MASTER_COLUMNS)
 
     def fold(self) -> str:
         """Store the master of the last applied day in full; later days then start from it."""
         days = self._days()
-        if days and not self._complete(f"full/as_of={days[-1]}"):
-            self.master().write.mode("overwrite").parquet(self._path(f"full/as_of={days[-1]}"))
-        return self._base(days)
+        last = max(days, default=START)
+        if not self._complete(f"full/as_of={last}"):
+            self.master().write.mode("overwrite").parquet(self._path(f"full/as_of={last}"))
+        return last
 
-    def apply(self, staging: DataFrame, fold_share: float = FOLD_SHARE) -> None:
+    def apply(self, staging: DataFrame, fold_share: float = FOLD_SHARE, days_at_once: int = 1) -> None:
         """Apply every day of ``staging`` that is not applied yet, oldest first, each as a partial refresh.
 
+        Each day is stored before the next begins. With ``days_at_once``, so
+        many waiting days are worked out and stored together, with the same
+        changes for each; a backlog then costs little more than one day.
+
         A day older than one already applied has no place in the order and
         raises an error, as do rows without a day.
         """
-        counts = {r[0]: r[1] for r in staging.groupBy("load_date").count().collect()}
+        counts = {r[0]: r[1] for r in staging.groupBy(DAY).count().collect()}
         if None in counts:
             raise ValueError("staging holds rows without a load_date, which cannot be applied in order")
         done = self._days()
         todo = sorted(check_date(d) for d in set(counts) - set(done))
-        if todo and done and todo[0] < done[-1]:
-            raise ValueError(f"{todo[0]} cannot be applied after {done[-1]}")
+        if todo and done and todo[0] < max(done):
+            raise ValueError(f"{todo[0]} cannot be applied after {max(done)}")
         if not todo:
             return
-        full = self.spark.read.schema(_PERSON).parquet(self._path(f"full/as_of={self._base(done)}"))
+        base = self._base(done)
+        full = self.spark.read.schema(_PERSON).parquet(self._path(f"full/as_of={base}"))
         size = full.count()
-        last = self.applied().orderBy(F.desc("load_date")).first()
+        last = self.applied().orderBy(F.desc(DAY)).first()
         bounds = (int(last["top_id"]), int(last["top_keyed_id"])) if last else I.id_bounds(full)
-        pending = self.applied().where(F.col("load_date") > self._base(done)).agg(F.sum("changed")).first()[0] if done else 0
-        pending = pending or 0
-        for day in todo:
+        pending = sum(r["changed"] for r in self.applied().select(DAY, "changed").collect() if base == START or r[DAY] > base)
+        for first in range(0, len(todo), days_at_once):
             begun = time.monotonic()
-            rows = staging.where(F.col("load_date") == day)
-            bounds = self._apply_day(day, rows, done, bounds)
-            changed = self.spark.read.parquet(self._path(f"changes/load_date={day}")).count()
-            record = (counts[day], changed, time.monotonic() - begun, str(bounds[0]), str(bounds[1]))
-            self.spark.createDataFrame([record], _APPLIED.rsplit(",", 1)[0]).coalesce(1).write.mode("overwrite").parquet(
-                self._path(f"applied/load_date={day}")
+            days = todo[first : first + days_at_once]
+            reached = self._store_changes(days, staging.where(F.col(DAY).between(days[0], days[-1])), done, bounds)
+            now = dict.fromkeys(days, days[-1])
+            changed = {r[0]: r[1] for r in self._changes(now).groupBy(DAY).count().collect()}
+            took = time.monotonic() - begun
+            records = [(d, counts[d], changed.get(d, 0), took, *map(str, reached[d])) for d in days]
+            self.spark.createDataFrame(records, _RECORD).coalesce(1).write.mode("overwrite").parquet(
+                self._path(f"applied/upto={days[-1]}")
             )
-            done, pending = [*done, day], pending + changed
+            bounds, done, pending = reached[days[-1]], done | now, pending + sum(changed.values())
             if pending > fold_share * max(size, 1):
                 self.fold()
                 size, pending = size + pending, 0
 
-    def _apply_day(self, day: str, rows: DataFrame, done: list[str], bounds: tuple[int, int]) -> tuple[int, int]:
-        """Store the changes of one day; returns the largest ids after it.
+    def _store_changes(
+        self, days: list[str], staging: DataFrame, done: dict[str, str], bounds: tuple[int, int]
+    ) -> dict[str, tuple[int, int]]:
+        """Store the changes of waiting days; returns the largest ids after each.
 
         Only master rows of delivered keys, and those without a key, are
         looked at; the rest of the master is neither sorted nor written.
         """
+        states, versions = daily_states(staging), self._versions(done)
+        known = net_changes(versions.join(states.select(I.KEY), I.KEY, "left_semi"))
+        people = materialize(states.join(known, I.KEY, "left"))
+        values = lambda state: [F.coalesce(F.col(f"{state}.{a}"), F.col(a)).alias(a) for a in I.ATTRIBUTES]
+        row = lambda state, sign: [DAY, I.KEY, *values(state), I.ID, (F.lit(sign) * F.col("copies")).alias("copies")]
+
+        new = people.where("copies is null")
+        nameless = staging.where(F.col(I.KEY).isNull()).select(DAY, I.KEY, *I.ATTRIBUTES)
+        fresh = new.where("before is null").select(DAY, I.KEY, *values("now")).unionByName(nameless)
+        fresh = I.number_rows(fresh, [F.col(DAY), *I.id_order()], 0)
+        given = {r[0]: r[1:] for r in fresh.groupBy(DAY).agg(F.count("*"), F.count(I.KEY)).collect()}
+        reached, shifts, numbered = {}, {}, 0
         top, keyed_top = bounds
-        staged = I.stage_entities(rows)
-        versions = self._versions(done)
-        known = net_changes(versions.join(staged.select(I.KEY), I.KEY, "left_semi"))
-        new = staged.select(I.KEY, *[F.col(a).alias(f"_new_{a}") for a in I.ATTRIBUTES])
-        people = materialize(new.join(known, I.KEY, "left"))
-        merged = [F.coalesce(F.col(f"_new_{a}"), F.col(a)).alias(a) for a in I.ATTRIBUTES]
-        old = people.where("copies is not null")
-        fresh = people.where("copies is null").select(I.KEY, *merged).unionByName(
-            rows.where(F.col(I.KEY).isNull()).select(I.KEY, *I.ATTRIBUTES)
-        )
-        fresh, given, keyed = I.assign_ids_counted(fresh, top)
+        for day in days:
+            rows, keyed = given.get(day, (0, 0))
+            shifts[day] = str(top - numbered)
+            numbered += rows
+            top, keyed_top = top + rows if rows else keyed_top, top + keyed if keyed else keyed_top
+            reached[day] = top, keyed_top
+        number = F.col(I.ID).cast("decimal(38,0)") + _by_day(shifts, "decimal(38,0)")
+        fresh = fresh.withColumn(I.ID, number.cast("decimal(38,0)").cast("string")).withColumn("copies", F.lit(1).cast("long"))
+
+        ids = fresh.where(F.col(I.KEY).isNotNull()).select(I.KEY, I.ID, "copies")
+        known = people.where("copies is not null").withColumn("is_new", F.lit(False))
+        moved = known.unionByName(new.drop(I.ID, "copies").join(ids, I.KEY).withColumn("is_new", F.lit(True)))
+        # a day drops the rows without a key that the master held before it
+        nameless = fresh.where(F.col(I.KEY).isNull())
         minus = (-F.col("copies")).alias("copies")
+        dropped = nameless.withColumn(DAY, _by_day(dict(zip(days, days[1:])), "string")).where(F.col(DAY).isNotNull())
+        dropped = dropped.unionByName(versions.where(F.col(I.KEY).isNull()).withColumn(DAY, F.lit(days[0])))
         changes = (
-            old.select(*I.MASTER_COLUMNS, minus)
-            .unionByName(old.select(I.KEY, *merged, I.ID, "copies"))
-            .unionByName(versions.where(F.col(I.KEY).isNull()).select(*I.MASTER_COLUMNS, minus))
-            .unionByName(fresh.withColumn("copies", F.lit(1).cast("long")))
+            moved.select(row("now", 1))
+            .unionByName(moved.where("before is not null or not is_new").select(row("before", -1)))
+            .unionByName(nameless)
+            .unionByName(dropped.select(DAY, *I.MASTER_COLUMNS, minus))
         )
-        net_changes(changes).write.mode("overwrite").parquet(self._path(f"changes/load_date={day}"))
-        return top + given if given else keyed_top, top + keyed if keyed else keyed_top
+        net_changes(changes, DAY).write.mode("overwrite").partitionBy(DAY).parquet(self._path(f"changes/upto={days[-1]}"))
+        return reached

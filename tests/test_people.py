@@ -99,7 +99,8 @@ def test_a_second_repair_changes_nothing(spark, odd, store):
     assert len(ids) == len(set(ids))
 
 
-def test_the_log_gives_every_day_and_goes_on_after_a_stop(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("days_at_once", [1, 3])
+def test_the_log_gives_every_day_and_goes_on_after_a_stop(spark, sf0001, tmp_path, days_at_once):
     staging = spark.read.parquet(f"{sf0001}/person_staging.parquet").where("load_date >= '2026-12-28'").cache()
     initial = spark.read.parquet(f"{sf0001}/person_master.parquet").select(*MASTER_COLUMNS)
     as_rows = lambda df: [tuple(r) for r in df.collect()]
@@ -114,12 +115,12 @@ def test_the_log_gives_every_day_and_goes_on_after_a_stop(spark, sf0001, tmp_pat
         expected[day, "removed"], expected[day, "added"] = before - expected[day], expected[day] - before
 
     log = MasterLog(spark, str(tmp_path / "log"), initial)
-    log.apply(staging.where(f"load_date <= '{days[1]}'"), fold_share=0.0)
+    log.apply(staging.where(f"load_date <= '{days[1]}'"), fold_share=0.0, days_at_once=days_at_once)
     # what a stopped run leaves behind: changes of a day that is not recorded
-    log.master().limit(3).selectExpr("*", "1L as copies").write.parquet(str(tmp_path / "log" / "changes" / f"load_date={days[2]}"))
+    log.master().limit(3).selectExpr("*", "1L as copies").write.parquet(str(tmp_path / "log" / "changes" / f"upto={days[2 if days_at_once == 1 else 3]}" / f"load_date={days[2]}"))
     log = MasterLog(spark, str(tmp_path / "log"))
     assert Counter(as_rows(log.master())) == expected[days[1]]
-    log.apply(staging)
+    log.apply(staging, days_at_once=days_at_once)
     for day in days:
         assert Counter(as_rows(log.master(day))) == expected[day]
     found = defaultdict(Counter)
