@@ -88,38 +88,51 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     conversation's calls in an order that can be replayed. Unreadable JSON in
     ``tool_calls`` counts as no calls.
     """
-    rows = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id").distinct()
     made = F.from_json(F.to_json(F.try_parse_json("tool_calls")), CALLS)
-    calls = (
-        rows.filter(F.col("tool_calls").isNotNull())
+    # calls do not need the message's text; its hash tells messages apart
+    asked = messages.filter(F.col("tool_calls").isNotNull()).select(
+        "conv_id", "turn", "role", "tool_calls", "tool_call_id", F.xxhash64("text").alias("text_hash")
+    )
+    calls = materialize(
+        asked.distinct()
         .select("conv_id", "turn", F.posexplode(made).alias("position", "call"))
         .select("conv_id", F.col("call.id").alias("call_id"), "turn", "position", "call.name", "call.arguments")
         .withColumn("arguments", F.to_json("arguments"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     needs = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), F.lit(1))
-    calls = materialize(calls.withColumn("needs", needs))
+    # who meets whom is settled on short rows, so that arguments and results move only once it is known
+    short = calls.select("row", *KEY, "turn", "position", F.xxhash64("name", "arguments").alias("tie"), needs.alias("needs"))
     uses = (
-        calls.filter("call_id is not null")
+        short.filter("call_id is not null")
         .groupBy(F.col("conv_id").alias("c"), F.col("call_id").alias("i"))
-        .agg(F.min(F.struct("turn", "position", "name", "arguments", "row"))["row"].alias("first_row"), F.count("*").alias("uses"))
+        .agg(F.min(F.struct("turn", "position", "tie", "row"))["row"].alias("first_row"), F.count("*").alias("uses"))
+    )
+    short = short.join(uses, _same(short, uses, {"conv_id": "c", "call_id": "i"}), "left")
+    short = materialize(
+        short.select("row", *KEY, "needs", "uses", F.coalesce(F.col("row") == F.col("first_row"), F.lit(False)).alias("first"))
+    )
+    answers = messages.filter("role = 'tool'").select(
+        "conv_id", "tool_call_id", "turn", "text", F.xxhash64("turn", "text", "tool_calls").alias("answer")
+    )
+    used = answers.filter("tool_call_id is not null").groupBy(F.col("conv_id").alias("c"), F.col("tool_call_id").alias("i")).agg(
+        F.min(F.struct("turn", "answer"))["answer"].alias("answer")
     )
-    calls = calls.join(uses, _same(calls, uses, {"conv_id": "c", "call_id": "i"}), "left").drop("c", "i")
-    calls = materialize(calls.withColumn("first", F.coalesce(F.col("row") == F.col("first_row"), F.lit(False))))
-    calls = calls.join(call_steps(calls), "row", "left")
-    answers = rows.filter("role = 'tool'").select(
-        F.col("conv_id").alias("rc"), F.col("tool_call_id").alias("ri"),
-        F.struct(F.col("turn").alias("result_turn"), F.col("text").alias("result"), "tool_calls").alias("r"),
+    used = materialize(used)
+    firsts = short.filter("first")
+    unasked = used.join(firsts, _same(used, firsts, {"c": "conv_id", "i": "call_id"}), "left_anti")
+    marks = short.join(call_steps(short), "row", "left")
+    marks = marks.join(used, _same(marks, used, {"conv_id": "c", "call_id": "i"}) & F.col("first"), "left")
+    # fields of a key may be null and are equal then; a call without an answer has a key of its own
+    key = lambda conv, call, row: F.struct(F.col(conv).alias("conv_id"), F.col(call).alias("call_id"), "answer", row.alias("row"))
+    none = F.lit(None).cast("long")
+    asking = calls.join(marks.select("row", "uses", "step", "answer"), "row")
+    asking = asking.withColumn("key", key("conv_id", "call_id", F.when(F.col("answer").isNull(), F.col("row"))))
+    asking = asking.drop(*KEY, "answer").unionByName(unasked.select(key("c", "i", none).alias("key")), allowMissingColumns=True)
+    results = answers.groupBy(key("conv_id", "tool_call_id", none).alias("key")).agg(
+        F.first(F.struct(F.col("turn").alias("result_turn"), F.col("text").alias("result"))).alias("r")
     )
-    results = answers.filter("ri is not null").groupBy("rc", "ri").agg(F.min("r").alias("r"), F.count("*").alias("answers"))
-    several = results.filter("answers > 1").select(F.col("rc").alias("c"), F.col("ri").alias("i"), F.col("r").alias("used"))
-    surplus = answers.join(several, _same(answers, several, {"rc": "c", "ri": "i"}) & (answers["r"] != several["used"]))
-    alone = surplus.select("rc", "ri", "r").unionByName(answers.filter("ri is null"))
-    # only one call of each id meets the results, so that no key has many rows in the full join
-    linked = calls.filter("first")
-    linked = linked.join(results, _same(linked, results, {"conv_id": "rc", "call_id": "ri"}), "full")
-    linked = linked.unionByName(calls.filter("not first"), allowMissingColumns=True)
-    linked = linked.unionByName(alone.withColumn("surplus", F.col("ri").isNotNull()), allowMissingColumns=True)
+    linked = asking.withColumn("expected", F.lit(True)).join(results, "key", "full").select("*", "key.conv_id", "key.call_id")
     entry = F.when(F.col("parameter").isNotNull(), F.struct("parameter", F.struct("type", "required")))
     schemas = tools.distinct().groupBy(F.col("name").alias("tool")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("parameters")
@@ -129,7 +142,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "faults", F.when(F.col("tool").isNotNull(), _faults(F.try_parse_json("arguments"), F.col("parameters")))
     )
     status = (
-        F.when(F.col("surplus"), "repeated result")
+        F.when(F.col("expected").isNull() & F.col("call_id").isNotNull(), "repeated result")
         .when(F.col("row").isNull(), "no call")
         .when(F.col("call_id").isNull(), "no id")
         .when(F.col("uses") > 1, "repeated id")
@@ -139,13 +152,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .when(F.col("r").isNull(), "no result")
         .otherwise("ok")
     )
-    call_id = F.when(F.col("row").isNull(), F.col("ri")).otherwise(F.col("call_id"))
     record = F.struct(
-        F.try_parse_json("arguments").alias("arguments"), call_id.alias("id"), F.col("name"), F.col("r.result")
+        F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("name"), F.col("r.result")
     )
     return checked.select(
-        F.when(F.col("row").isNull(), F.col("rc")).otherwise(F.col("conv_id")).alias("conv_id"),
-        F.coalesce("turn", "r.result_turn").alias("turn"), "step", "position", call_id.alias("call_id"), "name",
+        "conv_id", F.coalesce("turn", "r.result_turn").alias("turn"), "step", "position", "call_id", "name",
         status.alias("status"), F.coalesce("faults", F.array().cast("array<string>")).alias("faults"),
         # parsed objects keep their keys in sorted order, so equal calls give equal text
         F.to_json(F.to_variant_object(record)).alias("json"),
