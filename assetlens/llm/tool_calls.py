@@ -17,6 +17,8 @@ from assetlens.session import materialize
 CALLS = "array<struct<id string, name string, arguments variant>>"
 REFERENCE = r"\$\{([^}]+)\}"
 KEY = ["conv_id", "call_id"]
+#: Parameters of all tools up to which their schemas are sent to every task.
+SMALL_CATALOG = 20_000
 #: JSON types by the names that Spark gives the types of parsed values.
 JSON_TYPES = {"BOOLEAN": "boolean", "STRING": "string", "BIGINT": "integer", "DOUBLE": "number", "VOID": "null"}
 
@@ -124,7 +126,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     marks = short.join(call_steps(short), "row", "left")
     marks = marks.join(used, _same(marks, used, {"conv_id": "c", "call_id": "i"}) & F.col("first"), "left")
     # fields of a key may be null and are equal then; a call without an answer has a key of its own
-    key = lambda conv, call, row: F.struct(F.col(conv).alias("conv_id"), F.col(call).alias("call_id"), "answer", row.alias("row"))
+    # one type on both sides lets the join use the order in which the results are grouped
+    conversation = messages.schema["conv_id"].dataType.simpleString()
+    kind = f"struct<conv_id: {conversation}, call_id: string, answer: long, row: long>"
+    key = lambda conv, call, row: F.struct(conv, call, "answer", row).cast(kind)
     none = F.lit(None).cast("long")
     asking = calls.join(marks.select("row", "uses", "step", "answer"), "row")
     asking = asking.withColumn("key", key("conv_id", "call_id", F.when(F.col("answer").isNull(), F.col("row"))))
@@ -137,6 +142,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.distinct().groupBy(F.col("name").alias("tool")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("parameters")
     )
+    if tools.limit(SMALL_CATALOG + 1).count() <= SMALL_CATALOG:
+        # few tools have most calls, which would all meet in their tasks
+        schemas = F.broadcast(schemas)
     linked = linked.join(schemas, linked["name"] == schemas["tool"], "left")
     checked = linked.withColumn(
         "faults", F.when(F.col("tool").isNotNull(), _faults(F.try_parse_json("arguments"), F.col("parameters")))
