@@ -28,19 +28,40 @@ def _cleaned(keys: DataFrame, key: str) -> DataFrame:
     return clean.where((F.length("clean") == ID_LENGTH) & (F.col("clean") != F.repeat(F.substring("clean", 1, 1), ID_LENGTH)))
 
 
-def _with_gaps(text: str) -> Column:
-    """For each position the position and the id without its character there."""
-    return F.expr(f"transform(sequence(1, {ID_LENGTH}), i -> concat(i, ' ', overlay({text} PLACING '' FROM i FOR 1)))")
+def _entries(text: str, swaps: bool = False) -> Column:
+    """Hashes of the id, of the id without each of its characters and, if asked, with each two neighbours swapped.
+
+    Every hash belongs to a place, so that ids meet only if they agree around the same one.
+    """
+    gaps = f"transform(sequence(1, {ID_LENGTH}), i -> xxhash64(i, overlay({text} PLACING '' FROM i FOR 1)))"
+    swapped = f"transform(sequence(1, {ID_LENGTH - 1}), i -> xxhash64(0, overlay({text} PLACING reverse(substr({text}, i, 2)) FROM i)))"
+    return F.expr(f"explode(array_distinct(concat(array(xxhash64(0, {text})), {gaps}{f', {swapped}' if swaps else ''})))")
 
 
-def _with_swaps(text: str) -> Column:
-    """The id once for each pair of different neighbours that changed places."""
+def _slip(a: str, b: str) -> Column:
+    """What tells two ids apart: ``form`` if nothing does, one ``character``, a ``swap`` of neighbours, or NULL."""
+    differ = f"filter(sequence(1, {ID_LENGTH}), i -> substr({a}, i, 1) != substr({b}, i, 1))"
     return F.expr(
-        f"transform(filter(sequence(1, {ID_LENGTH - 1}), i -> substr({text}, i, 1) != substr({text}, i + 1, 1)),"
-        f" i -> overlay({text} PLACING reverse(substr({text}, i, 2)) FROM i))"
+        f"CASE WHEN {a} = {b} THEN 'form' WHEN size({differ}) = 1 THEN 'character'"
+        f" WHEN {b} = overlay({a} PLACING reverse(substr({a}, get({differ}, 0), 2)) FROM get({differ}, 0)) THEN 'swap' END"
     )
 
 
+def similar_ids(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of ``clean`` and ``meant`` ids that a ``slip`` tells apart.
+
+    They are found by equality alone: ids that differ in one place are equal
+    without it. Such a key is shared by as many ids as there are characters for
+    the place, so no join key is common.
+
+    The planner takes the many entries for as small as the ids that they come
+    from and would send them to every task, so a sorted join is asked for.
+    """
+    entries = left.select("clean", _entries("clean", swaps=True).alias("entry"))
+    pairs = entries.join(right.select("meant", _entries("meant").alias("entry")).hint("merge"), "entry")
+    return pairs.withColumn("slip", _slip("clean", "meant")).where("slip is not null").select("clean", "meant", "slip").distinct()
+
+
 def _values(rows: DataFrame, key: str, attrs: Sequence[str], name: str) -> DataFrame:
     """The different attribute values of each key, neither NULL nor ''."""
     cells = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attrs])
@@ -56,25 +77,14 @@ def mistyped_ids(
     character (``character``) or by two neighbours in the wrong order
     (``swap``), and their rows share a value in at least one attribute;
     ``agreeing`` is the number of attributes that do.
-
-    Similar ids are found by equality alone: ids that differ in one place are
-    equal without it. Such a key is shared by as many ids as there are
-    characters for the place, so no join key is common.
     """
     known = master.where(F.col(key).isNotNull())
-    unknown = staging.select(key).distinct().join(known.select(key).distinct(), key, "left_anti")
-    ours, theirs = materialize(_cleaned(unknown, key)), materialize(_cleaned(known.select(key).distinct(), key))
-    left, right = ours.select("clean").distinct(), theirs.select(F.col("clean").alias("meant")).distinct()
-    same = left.join(right, F.col("clean") == F.col("meant")).withColumn("slip", F.lit("form"))
-    swapped = left.select("clean", F.explode(_with_swaps("clean")).alias("meant")).join(right, "meant").withColumn("slip", F.lit("swap"))
-    other = (
-        left.select("clean", F.explode(_with_gaps("clean")).alias("open"))
-        .join(right.select("meant", F.explode(_with_gaps("meant")).alias("open")), "open")
-        .where("clean != meant").select("clean", "meant", F.lit("character").alias("slip"))
-    )
-    pairs = same.unionByName(swapped).unionByName(other)
-    pairs = pairs.join(ours.withColumnRenamed("stored", "staged_key"), "clean").join(
-        theirs.select(F.col("stored").alias("master_key"), F.col("clean").alias("meant")), "meant"
+    known_keys = known.select(key).distinct()
+    unknown = staging.select(key).distinct().join(known_keys.hint("merge"), key, "left_anti")
+    ours, theirs = materialize(_cleaned(unknown, key)), materialize(_cleaned(known_keys, key))
+    pairs = materialize(similar_ids(ours.select("clean").distinct(), theirs.select(F.col("clean").alias("meant")).distinct()))
+    pairs = pairs.join(ours.withColumnRenamed("stored", "staged_key").hint("merge"), "clean").join(
+        theirs.select(F.col("stored").alias("master_key"), F.col("clean").alias("meant")).hint("merge"), "meant"
     )
     pairs = materialize(pairs.select("staged_key", "master_key", "slip"))
     # only rows of matched keys take part from here on

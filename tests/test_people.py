@@ -10,6 +10,7 @@ from brute import refresh
 
 from assetlens.operators.identity import ATTRIBUTES, MASTER_COLUMNS
 from assetlens.operators.master_log import MasterLog
+from assetlens.operators.mistyped import similar_ids
 from assetlens.operators.people import IDENTIFIERS, attribute_history, link_identifiers, repair_master_ids
 from assetlens.plans import people
 from assetlens.plans.identity import MASTER
@@ -30,6 +31,14 @@ def test_jobs_match_reference_sql(spark, sf0001, odd, name, folder):
     assert diff(JOBS[name](spark, data_dir), people.people_sql()[name], data_dir) is None
 
 
+def test_similar_ids_meet_without_sending_a_table_to_every_task(spark):
+    # ids made up for the test
+    mine, known = "ABCDEFGHIJKLMNOPQR", ["ABCDEFGHIJKLMNOPQR", "BACDEFGHIJKLMNOPQR", "ABCDEFGHIJKLMNOPQX", "BACDEFGHIJKLMNOPQX", "CBADEFGHIJKLMNOPQR"]
+    pairs = similar_ids(spark.createDataFrame([(mine,)], "clean string"), spark.createDataFrame([(k,) for k in known], "meant string"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["meant"], r["slip"]) for r in pairs.collect()) == [(known[0], "form"), (known[2], "character"), (known[1], "swap")]
+
+
 def plain_links(records):
     """Identifier groups by union-find; ``records`` are (identifiers, oneid)."""
     parent = {}
