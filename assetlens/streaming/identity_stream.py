@@ -3,11 +3,11 @@
 Each micro-batch is split by load day and its days are applied oldest
 first, each as a partial refresh (known people take non-NULL incoming
 values and keep their ids, new keys get the next ids, NULL-key rows after
-them). Every applied day is stored as a step named ``<batch id>_<load day>``
-before the next; a batch replayed after a restart skips the steps already
-stored, so rows are never applied twice, and the stream's checkpoint makes
-sure no batch is skipped. After each batch the master table is replaced by
-the newest step.
+them). What each day changes is stored in a log as the step ``<batch id>_<load
+day>`` before the next; a batch replayed after a restart skips the steps already
+stored, so rows are never applied twice, and the stream's checkpoint makes sure
+no batch is skipped. After each batch the master table is replaced by the master
+of the newest step.
 
 Newer values must not be overwritten by older ones, so a batch with a load day
 before the newest day of earlier batches stops the stream with an error and
@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assetlens.plans.identity import MASTER, PERSON_COLUMNS, apply_steps, last_applied_load_date, load_days
-from assetlens.sources.snapshots import SnapshotStore, TableSpec
+from assetlens.operators.master_log import MasterLog, applied_days, last_applied
+from assetlens.plans.identity import MASTER, load_days
+from assetlens.sources.snapshots import SnapshotStore
 
-STREAM_STEPS = TableSpec(
-    "person_master_stream_steps",
-    PERSON_COLUMNS + (("step", "STRING", "micro-batch id and load day applied to this master"),),
-    partition_by="step",
-)
+#: Folder of the store with the log of applied steps.
+STREAM_LOG = "person_master_stream_log"
 
 
 def step_name(batch_id: int, day: str) -> str:
@@ -37,7 +35,8 @@ def step_name(batch_id: int, day: str) -> str:
 
 def check_in_order(store: SnapshotStore, batch_id: int, days: list[str]) -> None:
     """Raise an error if a day of this batch is older than a day that an earlier batch applied."""
-    earlier = [s.split("_", 1)[1] for s in store.partition_values(STREAM_STEPS) if s < step_name(batch_id, "")]
+    steps = [r[0] for r in applied_days(store.spark, store.path(STREAM_LOG)).select("load_date").collect()]
+    earlier = [s.split("_", 1)[1] for s in steps if s < step_name(batch_id, "")]
     late = [day for day in days if day < max(earlier, default="")]
     if late:
         raise ValueError(f"load days {', '.join(late)} arrived after {max(earlier)} had been applied")
@@ -53,16 +52,12 @@ def start_identity_upserts(
     """Start upserting staged rows into the store's master table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            days = load_days(batch)
-            check_in_order(store, batch_id, days)
-            deliveries = [(step_name(batch_id, day), batch.where(F.col("load_date") == day)) for day in days]
-            if deliveries:
-                newest = apply_steps(store, deliveries, initial_master, STREAM_STEPS)
-                store.replace(MASTER, newest)
-        finally:
-            batch.unpersist()
+        days = load_days(batch)
+        check_in_order(store, batch_id, days)
+        if days:
+            log = MasterLog(store.spark, store.path(STREAM_LOG), initial_master)
+            log.apply(batch.withColumn("load_date", F.concat(F.lit(step_name(batch_id, "")), "load_date")))
+            store.replace(MASTER, log.master())
 
     writer = staging.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,7 +66,6 @@ def start_identity_upserts(
 
 def current_master(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """The master as the newest stored step left it."""
-    last = last_applied_load_date(store, STREAM_STEPS)
-    if last is None:
+    if last_applied(spark, store.path(STREAM_LOG)) is None:
         return store.read(MASTER)
-    return store.read_partition_files(STREAM_STEPS, last)
+    return MasterLog(spark, store.path(STREAM_LOG)).master()
