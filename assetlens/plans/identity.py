@@ -5,9 +5,9 @@ new master is written in full to a new folder before the table is pointed at
 it, so a stop at any point leaves either the old or the new master, and a
 rerun after a stop before the replace computes the same master again.
 
-Applying deliveries one load day at a time keeps every step's master as a
-partition of a step table (``applied_load_date``); the newest partition
-records the last applied day, so a stopped run resumes with the next day.
+Applying deliveries one load day at a time keeps a log of what each day changed
+(:mod:`assetlens.operators.master_log`) instead of a whole master for each; the
+log records every applied day, so a stopped run resumes with the next one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators import identity as I
+from assetlens.operators.master_log import MasterLog, last_applied
 from assetlens.plans.inputs import default_store, person_master, person_staging
 from assetlens.sources.snapshots import SnapshotStore, TableSpec, check_date
 
@@ -32,11 +33,8 @@ PERSON_COLUMNS = (
 )
 
 MASTER = TableSpec("person_master", PERSON_COLUMNS, partition_by=None)
-MASTER_STEPS = TableSpec(
-    "person_master_steps",
-    PERSON_COLUMNS + (("applied_load_date", "STRING", "last staging load day applied to this master"),),
-    partition_by="applied_load_date",
-)
+#: Folder of the store with the log of applied load days.
+MASTER_LOG = "person_master_log"
 
 _STAGING_COLUMNS = (
     ("jmsfzh", "STRING", "national id number as delivered"),
@@ -86,43 +84,9 @@ def refresh_keep_absent_job(spark: SparkSession, data_dir: str, store: SnapshotS
     return _refresh_job(spark, data_dir, True, store)
 
 
-def last_applied_load_date(store: SnapshotStore, steps: TableSpec = MASTER_STEPS) -> str | None:
-    """The newest stored step, read from the partition list alone."""
-    done = store.partition_values(steps)
-    return done[-1] if done else None
-
-
-def apply_steps(
-    store: SnapshotStore,
-    deliveries: list[tuple[str, DataFrame]],
-    initial_master: DataFrame,
-    steps: TableSpec = MASTER_STEPS,
-) -> DataFrame:
-    """Apply ``(step, rows)`` deliveries in order, each as a partial refresh.
-
-    Step names sort in application order. Each step reads the previous
-    step's stored master (or ``initial_master`` before the first), refreshes
-    it with its rows and stores the result as the step's partition before the
-    next step starts; steps already stored are skipped, so a stopped run
-    resumes with the first missing step.
-    """
-    done = last_applied_load_date(store, steps)
-    current = (
-        initial_master.select(*I.MASTER_COLUMNS)
-        if done is None
-        else store.read_partition_files(steps, done).select(*I.MASTER_COLUMNS)
-    )
-    # The id bounds are read from the starting master once, then carried
-    # from step to step.
-    bounds = I.id_bounds(current)
-    for step, rows in deliveries:
-        if done is not None and step <= done:
-            continue
-        refreshed, bounds = I.refresh_step(rows, current, bounds)
-        store.write_partition(steps, refreshed, step)
-        current = store.read_partition_files(steps, step).select(*I.MASTER_COLUMNS)
-        done = step
-    return current
+def last_applied_load_date(store: SnapshotStore) -> str | None:
+    """The newest applied load day of the store's log."""
+    return last_applied(store.spark, store.path(MASTER_LOG))
 
 
 def load_days(staging: DataFrame) -> list[str]:
@@ -137,13 +101,16 @@ def load_days(staging: DataFrame) -> list[str]:
 
 
 def apply_load_dates(store: SnapshotStore, staging: DataFrame, initial_master: DataFrame) -> DataFrame:
-    """Apply staging one load day at a time, oldest first, each a partial refresh.
+    """Apply staging one load day at a time, oldest first, each a partial refresh; returns the master after the last.
 
-    The stored step of each day is the partition ``applied_load_date = day``,
-    so the newest partition records the last applied day.
+    Each day's changes are stored in the store's log before the next day's.
+    Days up to the last applied one are skipped.
     """
-    deliveries = [(day, staging.where(F.col("load_date") == day)) for day in load_days(staging)]
-    return apply_steps(store, deliveries, initial_master)
+    load_days(staging)
+    done = last_applied_load_date(store)
+    log = MasterLog(store.spark, store.path(MASTER_LOG), initial_master)
+    log.apply(staging if done is None else staging.where(F.col("load_date") > done))
+    return log.master()
 
 
 def refresh_by_load_date_job(spark: SparkSession, data_dir: str, store: SnapshotStore | None = None) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 
 from assetlens.operators import identity as I
 from assetlens.plans import identity as J
 from assetlens.plans.inputs import person_master, person_staging
-from assetlens.plans.streams import identity_upsert_stream_job
+from assetlens.plans.streams import STAGING_SCHEMA, identity_upsert_stream_job
+from assetlens.streaming.identity_stream import current_master, start_identity_upserts
 from brute import refresh, refresh_by_load_date
 
 COLS = ["jmsfzh", "sjhm", "cysjhm", "xm", "cyxm", "hzhm", "jkkh", "jkdabh", "oneid"]
@@ -86,3 +90,25 @@ def test_rows_without_a_load_day_are_refused(spark):
     staging = spark.createDataFrame([("2026-01-01",), (None,)], "load_date string")
     with pytest.raises(ValueError, match="without a load_date"):
         J.load_days(staging)
+
+
+def stored_bytes(store):
+    folder = store.location.removeprefix("file:")
+    return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_day_stores_what_it_changes_and_not_the_whole_master(spark, store, tmp_path, streamed):
+    master = spark.range(20000).selectExpr("sha2(string(id), 256) as jmsfzh", *["string(null) as " + c for c in COLS[1:-1]], "string(id + 1) as oneid")
+    rows = [("k", None, None, f"name {d}", None, None, None, None, f"2026-01-{d:02d}", "s") for d in range(1, 7)]
+    spark.createDataFrame(rows, STAGING_SCHEMA).write.parquet(str(tmp_path / "staging"))
+    if streamed:
+        staging = spark.readStream.schema(STAGING_SCHEMA).parquet(str(tmp_path / "staging"))
+        start_identity_upserts(staging, store, master, str(tmp_path / "checkpoint")).awaitTermination()
+        result = current_master(spark, store)
+    else:
+        result = J.apply_load_dates(store, spark.read.parquet(str(tmp_path / "staging")), master)
+    assert result.where("jmsfzh = 'k'").select("xm", "oneid").collect() == [("name 6", "20001")] and result.count() == 20001
+    master.write.parquet(str(tmp_path / "master"))
+    once = sum(os.path.getsize(f) for f in glob.glob(str(tmp_path / "master" / "*.parquet")))
+    assert stored_bytes(store) < 3 * once
