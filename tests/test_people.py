@@ -65,6 +65,18 @@ def usable(value):
     return value is not None and value.isascii() and value.isalnum() and len(set(value)) > 1
 
 
+def test_identifiers_are_linked_by_numbers_unless_two_share_one(spark, monkeypatch):
+    # identifiers made up for the test
+    rows = spark.createDataFrame([("A1", "P1", None, None), ("A2", "P1", None, None), ("A3", None, None, None)], ", ".join(f"{c} string" for c in IDENTIFIERS))
+    kinds, follow = [], people.P.connected_components
+    monkeypatch.setattr(people.P, "connected_components", lambda edges: kinds.append(edges.schema["a"].dataType.simpleString()) or follow(edges))
+    links = lambda: sorted((r["id_value"], r["group_id"]) for r in link_identifiers(rows, rows.selectExpr("*", "'1' as oneid").limit(0)).collect())
+    expected = [("A1", "hzhm:P1"), ("A2", "hzhm:P1"), ("A3", "jmsfzh:A3"), ("P1", "hzhm:P1")]
+    assert links() == expected and kinds == ["bigint"]
+    monkeypatch.setattr(people.P.F, "xxhash64", lambda c: people.P.F.lit(1).cast("long"))
+    assert links() == expected and kinds == ["bigint", "bigint", "string"]
+
+
 def test_identifier_links_match_union_find(spark, odd):
     tables = [duckdb.sql(f"SELECT * FROM '{odd}/{t}.parquet'").df().astype(object) for t in ("person_master", "person_staging")]
     records = []
