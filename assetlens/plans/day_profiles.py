@@ -74,8 +74,9 @@ def refresh_day_counts(
             continue
         current = known.where(~ours).unionByName(known.where(ours).join(marks, [*DAY_KEY, "files"], "left_semi"))
         if days:
+            # counted one by one: a task that ended the counts of several tables would hold memory for each of them
             counted = reduce(DataFrame.unionByName, [
-                profile_days(spark.table(f"`{database}`.`{t}`").where(quoted(tables[t]).isin(found)), t, tables[t])
+                materialize(profile_days(spark.table(f"`{database}`.`{t}`").where(quoted(tables[t]).isin(found)), t, tables[t]))
                 for t, found in days.items()
             ])
             # a partition without rows is stored with zeros, so that it isn't read again

@@ -6,7 +6,10 @@ import uuid
 
 import pytest
 
-from assetlens.operators.profile import profile_table
+from pyspark.sql import functions as F
+
+from assetlens.operators import profile
+from assetlens.operators.profile import profile_days, profile_table
 from assetlens.plans.day_profiles import day_profiles, refresh_day_counts
 
 SCHEMA = "a int, b string, day string"
@@ -56,3 +59,17 @@ def test_tables_are_kept_apart_and_the_order_of_deliveries_does_not_matter(spark
     result = day_profiles(spark, database, {"once": "day", "often": "day"}, store)
     once, often = ({tuple(r)[2:] for r in result.where(f"table_name = '{t}'").collect()} for t in ("once", "often"))
     assert once == often and len(once) == 4
+
+
+def test_whole_rows_are_only_held_where_digests_repeat(spark, monkeypatch):
+    rows = [(1, "x", "d1"), (1, "x", "d1"), (2, None, "d1"), (1, "x", "d2"), (None, "", None), (None, "", None), (3, "", None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    expected = {("t", "d1", 3, 2, 1), ("t", "d2", 1, 1, 0), ("t", None, 3, 2, 8)}
+    counts = profile_days(df, "t", "day")
+    assert {tuple(r) for r in counts.collect()} == expected
+    plan = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole = [i for i, line in enumerate(plan) if "Aggregate" in line and "row#" in line]
+    assert whole and any("LeftSemi" in line for line in plan[whole[-1] :])
+
+    monkeypatch.setattr(profile, "row_hash", lambda df: F.lit(7).cast("long"))
+    assert {tuple(r) for r in profile_days(df, "t", "day").collect()} == expected
