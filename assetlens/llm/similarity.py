@@ -6,6 +6,10 @@ those, at least one is rare enough to stand early in both when ordered by
 frequency. Documents that share such a shingle form loose groups, which one
 task, or a few for a large group, can compare exactly.
 
+Phrases that many short documents share by chance can chain them into a loose
+group that grows faster than the corpus. The members of large groups are
+therefore ordered by all their shingles, which parts those that merely touch.
+
 Within a task the documents hang in a signature tree: each node holds the
 OR-combined bitmap of the shingles below it and their range of set sizes. Two
 nodes are compared top down, and pairs whose largest possible overlap is too
@@ -14,7 +18,7 @@ small are left out with all that hangs below them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +91,12 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _entries(parts: int):
-    """The prefix of every set as entries of hash and node."""
+def _entries(parts: int, length: Callable[[int], int]):
+    """The ``length`` smallest hashes of every set as entries of hash and node."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in text_groups(batches):
-            prefixes = {set_id(s): s[: prefix_length(len(s))] for s in shingle_sets(group.column("text").to_pylist()) if len(s)}
+            prefixes = {set_id(s): s[: length(len(s))] for s in shingle_sets(group.column("text").to_pylist()) if len(s)}
             if prefixes:
                 nodes = np.repeat(np.array(list(prefixes), np.int64), [len(p) for p in prefixes.values()])
                 yield deal(np.concatenate(list(prefixes.values())), [nodes], parts)
@@ -195,6 +199,46 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
+def _loose_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of sets that meet in one of their rarest entries, directly or through others.
+
+    ``sets`` has the ``length`` of each node's entries and how many of them, the
+    rarest first, are ``enough`` to meet every similar set. ``shared`` holds
+    those that are not alone.
+    """
+    rarest = (
+        shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("among", "hash"))).alias("entries"))
+        .join(sets.select("node", "length", "enough"), "node")
+        .withColumn("take", (F.col("enough") - (F.col("length") - F.size("entries"))).cast("int"))
+        .filter("take > 0")
+        .select("node", F.explode(F.slice("entries", F.lit(1), F.col("take"))).alias("entry"))
+        .select("node", "entry.hash")
+    )
+    rarest = materialize(rarest)
+    first = rarest.groupBy("hash").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return connected_components(rarest.join(first, "hash").select(F.col("node").alias("a"), "b").distinct())
+
+
+def _part_large_groups(loose: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``loose`` with each group of more than ``BLOCK`` sets parted by the rarest of all their shingles.
+
+    Similar sets miss at most a fifth of each other's shingles, so they meet in
+    one of the rarest fifth and one more. Sets that meet no other drop out.
+    """
+    large = loose.groupBy("root").count().filter(F.col("count") > BLOCK).select("root")
+    members = materialize(loose.join(large, "root").join(sets, "node").select("node", "n", "copy"))
+    total = members.agg(F.sum("n")).first()[0]
+    if not total:
+        return loose
+    parts = max(1, -(-total // ENTRIES_PER_TASK))
+    entries = texts_of(members).select("text").mapInArrow(_entries(parts, int), SCHEMA)
+    enough = F.floor(F.col("n") * (100 - PERCENT) / 100) + 1
+    finer = _loose_groups(
+        repeated_keys(entries, parts, ["hash", "node"]), members.select("node", F.col("n").alias("length"), enough.alias("enough"))
+    )
+    return materialize(loose.join(members, "node", "left_anti").unionByName(finer))
+
+
 def similar_groups(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keys`` with ``n_shingles`` and ``root``, equal for documents that links connect.
 
@@ -214,7 +258,7 @@ def similar_groups(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> Data
     )
     total = sets.agg(F.sum("n")).first()[0] or 0
     parts = max(1, -(-int(prefix_length(total)) // ENTRIES_PER_TASK))
-    entries = docs.select("text").mapInArrow(_entries(parts), SCHEMA)
+    entries = docs.select("text").mapInArrow(_entries(parts, prefix_length), SCHEMA)
     shared = repeated_keys(entries, parts, ["hash", "node"])
 
     # of a prefix, this many rarest entries are enough to meet every similar set
@@ -222,35 +266,33 @@ def similar_groups(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> Data
     tenth = lambda n: F.floor(n * (100 - PERCENT) / 100)
     extra = lambda n: F.greatest(F.lit(1), tenth(n))
     length = F.least(F.col("n"), tenth(F.col("n")) + extra(F.col("n")))
-    enough = length - extra(fewest) + 1
-    rarest = (
-        shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("among", "hash"))).alias("entries"))
-        .join(sets.select("node", "n"), "node")
-        .withColumn("take", (enough - (length - F.size("entries"))).cast("int"))
-        .filter("take > 0")
-        .select("node", F.explode(F.slice("entries", F.lit(1), F.col("take"))).alias("entry"))
-        .select("node", "entry.hash")
-    )
-    rarest = materialize(rarest)
-    first = rarest.groupBy("hash").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    loose = connected_components(rarest.join(first, "hash").select(F.col("node").alias("a"), "b").distinct())
+    prefixes = sets.select("node", length.alias("length"), (length - extra(fewest) + 1).alias("enough"))
+
+    def texts_of(members: DataFrame) -> DataFrame:
+        """``members`` with the text of their ``copy``."""
+        members = members.select(
+            *[F.col(f"copy.{k}").alias(f"_{k}") for k in keys], F.col("copy.text_hash").alias("_hash"), *members.drop("copy").columns
+        )
+        same = keyed["text_hash"] == members["_hash"]
+        for k in keys:
+            same = same & keyed[k].eqNullSafe(members[f"_{k}"])
+        return keyed.join(members, same)
+
+    loose = _part_large_groups(materialize(_loose_groups(shared, prefixes)), sets, texts_of)
 
     sizes = loose.groupBy("root").count().filter("count > 1").select("root", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    members = loose.join(sizes, "root").join(sets, "node").select("node", "n", "root", "blocks", "copy.*")
+    members = loose.join(sizes, "root").join(sets, "node").select("node", "n", "root", "blocks", "copy")
     text_size = materialize(members).agg(F.sum("n")).first()[0] or 0
     tasks = max(1, -(-text_size * 8 // BYTES_PER_TASK))
     # a large group meets itself block by block: every pair of blocks is one task
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.withColumn("block", block).withColumn("other", other).select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.col("text_hash").alias("_hash"), "node", F.col("root").alias("loose"),
+        "copy", "node", F.col("root").alias("loose"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks)))
         .otherwise(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))).alias("task"),
     )
-    same = keyed["text_hash"] == dealt["_hash"]
-    for k in keys:
-        same = same & keyed[k].eqNullSafe(dealt[f"_{k}"])
-    texts = keyed.join(dealt, same).select("task", "loose", "node", "text")
+    texts = texts_of(dealt).select("task", "loose", "node", "text")
     links = texts.groupBy("task").applyInArrow(_compare, "a long, b long")
     groups = connected_components(materialize(links))
     return measured.join(groups, "node", "left").select(*keys, "text_hash", "n_shingles", F.coalesce("root", "node").alias("root"))

@@ -101,6 +101,22 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, block):
     assert Counter(map(tuple, similarity.similar_documents(docs).collect())) == brute_components(rows_of(docs))
 
 
+def test_texts_that_only_share_a_phrase_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 4)
+    compared, components = [], similarity.connected_components
+
+    def counted(edges):
+        compared.append(edges.count())
+        return components(edges)
+
+    monkeypatch.setattr(similarity, "connected_components", counted)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    texts = [(i, f"{phrase} a{i} b{i} c{i} d{i}") for i in range(40)]
+    got = similarity.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter((i, 12, i) for i in range(40))
+    assert compared[0] > 20 and compared[-1] == 0
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = similarity.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
