@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from assetlens.llm.batches import text_groups
 from assetlens.llm.hashing import NOT_BLANK, mix, run_hashes, texts_words
+from assetlens.llm.membership import rows_among
 from assetlens.llm.packed import ENTRIES_PER_TASK, SCHEMA, deal, repeated_keys
 from assetlens.operators.components import connected_components
 from assetlens.session import materialize
@@ -216,7 +217,7 @@ def _loose_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
     )
     rarest = materialize(rarest)
     first = rarest.groupBy("hash").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return connected_components(rarest.join(first, "hash").select(F.col("node").alias("a"), "b").distinct())
+    return connected_components(materialize(rarest.join(first, "hash").select(F.col("node").alias("a"), "b").distinct()))
 
 
 def _part_large_groups(loose: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -269,20 +270,23 @@ def similar_groups(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> Data
     prefixes = sets.select("node", length.alias("length"), (length - extra(fewest) + 1).alias("enough"))
 
     def texts_of(members: DataFrame) -> DataFrame:
-        """``members`` with the text of their ``copy``."""
+        """``members`` with the text of their ``copy``; only texts that may be asked for are moved."""
         members = members.select(
             *[F.col(f"copy.{k}").alias(f"_{k}") for k in keys], F.col("copy.text_hash").alias("_hash"), *members.drop("copy").columns
         )
-        same = keyed["text_hash"] == members["_hash"]
+        # copies of a text differ in their keys, and one of them is enough
+        wanted = members.select(F.xxhash64(*[f"_{k}" for k in keys], "_hash").alias("row_hash"))
+        found = rows_among(keyed.withColumn("row_hash", F.xxhash64(*keys, "text_hash")), wanted, "row_hash").drop("row_hash")
+        same = found["text_hash"] == members["_hash"]
         for k in keys:
-            same = same & keyed[k].eqNullSafe(members[f"_{k}"])
-        return keyed.join(members, same)
+            same = same & found[k].eqNullSafe(members[f"_{k}"])
+        return found.join(members, same)
 
     loose = _part_large_groups(materialize(_loose_groups(shared, prefixes)), sets, texts_of)
 
     sizes = loose.groupBy("root").count().filter("count > 1").select("root", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    members = loose.join(sizes, "root").join(sets, "node").select("node", "n", "root", "blocks", "copy")
-    text_size = materialize(members).agg(F.sum("n")).first()[0] or 0
+    members = materialize(loose.join(sizes, "root").join(sets, "node").select("node", "n", "root", "blocks", "copy"))
+    text_size = members.agg(F.sum("n")).first()[0] or 0
     tasks = max(1, -(-text_size * 8 // BYTES_PER_TASK))
     # a large group meets itself block by block: every pair of blocks is one task
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))

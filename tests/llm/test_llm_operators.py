@@ -117,6 +117,22 @@ def test_texts_that_only_share_a_phrase_are_not_compared(spark, monkeypatch):
     assert compared[0] > 20 and compared[-1] == 0
 
 
+def test_only_texts_that_are_compared_are_moved(spark, monkeypatch):
+    moved, rows_among = [], similarity.rows_among
+
+    def counted(*args):
+        found = rows_among(*args)
+        moved.extend(r["doc_id"] for r in found.collect())
+        return found
+
+    monkeypatch.setattr(similarity, "rows_among", counted)
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(40)) for i in range(60)}
+    texts |= {60: texts[7] + " more", **dict.fromkeys(range(61, 80), texts[7])}
+    got = similarity.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i if i < 60 else 7 for i in texts}
+    assert sorted(moved) == [7, 60]
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = similarity.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
